@@ -1,0 +1,25 @@
+"""Silver loads and the daily summary against DuckDB reference SQL."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+from oracle import assert_same, duck
+
+from waterlens import queries as Q
+from waterlens.plans.silver import LOAD_PIEZO_OBSERVATIONS_SQL, LOAD_STATIONS_SQL
+from waterlens.plans.timeseries import DAILY_SUMMARY_SQL
+
+CASES = [
+    ("load_piezo_observations", Q.load_piezo_observations, LOAD_PIEZO_OBSERVATIONS_SQL),
+    ("load_stations", Q.load_stations, LOAD_STATIONS_SQL),
+    ("daily_summary", Q.daily_summary, DAILY_SUMMARY_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql(spark, data_dir, folder, name, job, sql):
+    root = os.path.join(data_dir, folder)
+    assert_same(job(spark, root), duck(root), sql)

@@ -189,3 +189,46 @@ def load_stations(stations: DataFrame) -> DataFrame:
 def located_stations(stations: DataFrame) -> DataFrame:
     """Merged stations whose coordinates are valid: the points of every spatial job."""
     return load_stations(stations).filter("valid_coordinates")
+
+
+# DuckDB reference SQL for the groundwater load, over the landed tables as views.
+LOAD_PIEZO_OBSERVATIONS_SQL = """
+WITH first_in_landing AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY landed_day, endpoint, code_bss, substr(date_mesure, 1, 10) ORDER BY page, pos) AS rn
+  FROM level_records WHERE code_bss IS NOT NULL AND date_mesure IS NOT NULL
+), kept AS (
+  SELECT *,
+    CASE WHEN length(upper(regexp_replace(code_bss, '^\\s+|\\s+$', '', 'g'))) >= 3
+         THEN upper(regexp_replace(code_bss, '^\\s+|\\s+$', '', 'g')) END AS station_id,
+    CAST(TRY_CAST(date_mesure AS TIMESTAMPTZ) AS TIMESTAMP) AS ts
+  FROM first_in_landing WHERE rn = 1
+), latest AS (
+  SELECT *, row_number() OVER (PARTITION BY station_id, ts
+      ORDER BY landed_day DESC, page DESC, pos DESC, endpoint DESC) AS rn2
+  FROM kept WHERE station_id IS NOT NULL AND ts IS NOT NULL
+)
+SELECT station_id, ts AS "timestamp", CAST(ts AS DATE) AS day, niveau_eau_ngf AS water_level,
+       mode_obtention AS measurement_method, qualification AS quality_code, landed_day
+FROM latest WHERE rn2 = 1
+"""
+
+# DuckDB reference SQL for the merged station table.
+LOAD_STATIONS_SQL = """
+WITH s AS (
+  SELECT *, CASE WHEN length(upper(regexp_replace(station_code, '^\\s+|\\s+$', '', 'g'))) >= 3
+                 THEN upper(regexp_replace(station_code, '^\\s+|\\s+$', '', 'g')) END AS station_id
+  FROM stations
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY source, station_id
+      ORDER BY landed_day DESC, date_maj DESC NULLS LAST, station_code ASC, station_name ASC NULLS LAST) AS rn,
+    min(landed_day) OVER (PARTITION BY source, station_id) AS first_landed,
+    max(landed_day) OVER (PARTITION BY source, station_id) AS last_landed
+  FROM s WHERE station_id IS NOT NULL
+)
+SELECT source, station_id, station_name, longitude, latitude, altitude, water_course, aquifer_name, manager,
+       depth_m, CAST(date_maj AS TIMESTAMP) AS date_maj,
+       coalesce(longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90, false) AS valid_coordinates,
+       first_landed, last_landed
+FROM r WHERE rn = 1
+"""

@@ -214,3 +214,40 @@ def approx_level_quantiles(piezo: DataFrame, accuracy: int = 100_000) -> DataFra
     return (rows.groupBy("station_id").agg(F.count(F.lit(1)).alias("n"), q.alias("__q"))
             .select("station_id", "n", F.col("__q")[0].alias("p10"), F.col("__q")[1].alias("p50"),
                     F.col("__q")[2].alias("p90")))
+
+
+def _silver_sql(table: str, code: str, date: str, ts_expr: str, part_extra: str = "", key_extra: str = "",
+                endpoint: str = "'x'", source: str = "") -> str:
+    norm = (f"CASE WHEN length(upper(regexp_replace({code}, '^\\\\s+|\\\\s+$', '', 'g'))) >= 3 "
+            f"THEN upper(regexp_replace({code}, '^\\\\s+|\\\\s+$', '', 'g')) END")
+    return f"""
+  SELECT {source} station_id, ts FROM (
+    SELECT *, row_number() OVER (PARTITION BY {key_extra} station_id, ts
+        ORDER BY landed_day DESC, page DESC, pos DESC, {endpoint} DESC) AS rn2
+    FROM (SELECT *, {norm} AS station_id, {ts_expr} AS ts FROM (
+        SELECT *, row_number() OVER (PARTITION BY landed_day, {endpoint}, {code}, {part_extra} {date}
+            ORDER BY page, pos) AS rn
+        FROM {table} WHERE {code} IS NOT NULL AND {date} IS NOT NULL) WHERE rn = 1)
+    WHERE station_id IS NOT NULL AND ts IS NOT NULL) WHERE rn2 = 1"""
+
+
+# DuckDB reference SQL: stations and observations per day and source over the silver loads.
+DAILY_SUMMARY_SQL = f"""
+WITH obs AS (
+  SELECT 'piezo' AS source, * FROM ({_silver_sql('level_records', 'code_bss', 'substr(date_mesure, 1, 10)',
+      'CAST(TRY_CAST(date_mesure AS TIMESTAMPTZ) AS TIMESTAMP)', endpoint='endpoint')})
+  UNION ALL
+  SELECT 'hydro', * FROM ({_silver_sql('flow_records', 'code_station', 'substr(date_obs, 1, 10)',
+      'CAST(TRY_CAST(date_obs AS TIMESTAMPTZ) AS TIMESTAMP)')})
+  UNION ALL
+  SELECT 'temperature', * FROM ({_silver_sql('temp_records', 'code_station', 'date_mesure_temp',
+      "TRY_CAST(date_mesure_temp || ' ' || coalesce(heure_mesure_temp, '00:00:00') AS TIMESTAMP)")})
+  UNION ALL
+  SELECT * FROM ({_silver_sql('(SELECT *, trim(code_parametre) AS pc FROM lab_results)', 'station_code',
+      'substr(date_prelevement, 1, 10)', 'CAST(TRY_CAST(date_prelevement AS TIMESTAMPTZ) AS TIMESTAMP)',
+      part_extra='code_parametre,', key_extra='source, pc,', endpoint='endpoint', source='source,')})
+)
+SELECT CAST(ts AS DATE) AS date, source, count(DISTINCT station_id) AS stations_count,
+       count(*) AS observations_count
+FROM obs GROUP BY 1, 2 ORDER BY 1 DESC, 2
+"""

@@ -12,11 +12,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waterlens.plans import bronze as B
 from waterlens.plans import measures as M
+from waterlens.plans import quality as DQ
+from waterlens.plans import reports as R
 from waterlens.plans import silver as S
 from waterlens.plans import timeseries as T
 from waterlens.session import ensure_utc
-from waterlens.sources.feeds import Tables
+from waterlens.sources.feeds import FEEDS, MEASUREMENT_FEEDS, Tables
 
 # ---------------------------------------------------------------- inputs
 
@@ -152,3 +155,83 @@ def convert_units(spark: SparkSession, root: str) -> DataFrame:
 def enrich_measures(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return M.enrich_measures(M.quality_measures(t.lab_results), t.code_lists)
+
+
+def threshold_exceedances(spark: SparkSession, root: str) -> DataFrame:
+    return R.threshold_exceedances(convert_units(spark, root), _t(spark, root).code_lists)
+
+
+def quality_classes(spark: SparkSession, root: str) -> DataFrame:
+    return R.quality_classes(convert_units(spark, root), _t(spark, root).code_lists)
+
+
+def laboratory_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return R.laboratory_comparison(load_quality_analyses(spark, root), convert_units(spark, root))
+
+
+# ---------------------------------------------------------------- reports
+
+
+def campaign_summary(spark: SparkSession, root: str) -> DataFrame:
+    return R.campaign_summary(load_flow_surveys(spark, root))
+
+
+def bio_index_summary(spark: SparkSession, root: str) -> DataFrame:
+    return R.bio_index_summary(load_bio_indices(spark, root))
+
+
+def withdrawal_totals(spark: SparkSession, root: str, grain: str = "year") -> DataFrame:
+    return R.withdrawal_totals(load_withdrawals(spark, root), grain)
+
+
+# ---------------------------------------------------------------- data quality and landing
+
+
+def _feeds(spark: SparkSession, root: str, names=tuple(FEEDS)) -> dict[str, DataFrame]:
+    t = _t(spark, root)
+    return {n: t[n] for n in names}
+
+
+def valid_station_coordinates(spark: SparkSession, root: str) -> DataFrame:
+    return DQ.valid_station_coordinates(_t(spark, root).stations)
+
+
+def normalize_station_codes(spark: SparkSession, root: str) -> DataFrame:
+    return DQ.normalize_station_codes(_feeds(spark, root, tuple(DQ.CODE_COLUMNS)))
+
+
+def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    return DQ.constraint_violations(_t(spark, root).stations)
+
+
+def orphan_station_keys(spark: SparkSession, root: str) -> DataFrame:
+    return DQ.orphan_station_keys(_t(spark, root).stations, _feeds(spark, root, DQ.ORPHAN_FEEDS))
+
+
+def run_health(spark: SparkSession, root: str, target: float = 0.98) -> DataFrame:
+    return DQ.run_health(_t(spark, root).fetch_log, target)
+
+
+def missing_partitions(spark: SparkSession, root: str, start: dt.date = dt.date(2024, 9, 1),
+                       as_of: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
+    return DQ.missing_partitions(_feeds(spark, root), start, as_of)
+
+
+def backfill_missing_days(spark: SparkSession, root: str, as_of: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
+    return DQ.backfill_missing_days(_t(spark, root).fetch_log, as_of)
+
+
+def lookback_window(spark: SparkSession, root: str, day: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
+    return DQ.lookback_window(_feeds(spark, root), day)
+
+
+def quarantine_missing_fields(spark: SparkSession, root: str) -> DataFrame:
+    return B.quarantine_missing_fields(_feeds(spark, root))
+
+
+def land_api_pages(spark: SparkSession, root: str) -> DataFrame:
+    return B.landing_report(_feeds(spark, root))
+
+
+def ingest_code_lists(spark: SparkSession, root: str) -> DataFrame:
+    return B.ingest_code_lists(_t(spark, root).code_lists)

@@ -24,5 +24,5 @@ def spark():
         "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
     spark.sparkContext.setLogLevel("ERROR")
     if not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
-        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="waterlens-ckpt-", dir="/tmp"))
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="waterlens-ckpt-", dir="/tmp"))
     yield spark

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waterlens.plans import bronze as B
+from waterlens.plans import geo as GEO
+from waterlens.plans import graphs as GR
 from waterlens.plans import measures as M
 from waterlens.plans import quality as DQ
 from waterlens.plans import reports as R
@@ -235,3 +237,114 @@ def land_api_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_code_lists(spark: SparkSession, root: str) -> DataFrame:
     return B.ingest_code_lists(_t(spark, root).code_lists)
+
+
+# ---------------------------------------------------------------- spatial
+
+
+def located(spark: SparkSession, root: str) -> DataFrame:
+    return S.located_stations(_t(spark, root).stations)
+
+
+def georef(spark: SparkSession, root: str) -> DataFrame:
+    return GEO.georeference_stations(located(spark, root), _t(spark, root).areas)
+
+
+def parse_layer_features(spark: SparkSession, root: str) -> DataFrame:
+    return GEO.parse_layer_features(_t(spark, root).areas)
+
+
+def layer_areas(spark: SparkSession, root: str) -> DataFrame:
+    return GEO.layer_areas(_t(spark, root).areas)
+
+
+def georeference_stations(spark: SparkSession, root: str) -> DataFrame:
+    return georef(spark, root)
+
+
+def water_bodies_at_stations(spark: SparkSession, root: str) -> DataFrame:
+    return GEO.water_bodies_at_stations(located(spark, root), _t(spark, root).areas)
+
+
+def reverse_geocode_stations(spark: SparkSession, root: str) -> DataFrame:
+    return GEO.reverse_geocode_stations(located(spark, root), _t(spark, root).areas)
+
+
+def station_density(spark: SparkSession, root: str) -> DataFrame:
+    return GEO.station_density(located(spark, root), _t(spark, root).areas)
+
+
+def formations_near_stations(spark: SparkSession, root: str, radius_km: float = 5.0) -> DataFrame:
+    return GEO.formations_near_stations(located(spark, root), _t(spark, root).areas, radius_km)
+
+
+def piezometer_formation_proximity(spark: SparkSession, root: str, max_m: float = 1000.0) -> DataFrame:
+    return GEO.piezometer_formation_proximity(located(spark, root), _t(spark, root).areas, max_m)
+
+
+def stations_near_points(spark: SparkSession, root: str, radius_km: float = 10.0,
+                         source_filter: str | None = None) -> DataFrame:
+    return GEO.stations_near_points(located(spark, root), georef(spark, root), _t(spark, root).areas,
+                                    radius_km, source_filter)
+
+
+def station_clusters(spark: SparkSession, root: str, source: str = "piezo", radius_km: float = 5.0) -> DataFrame:
+    return GEO.station_clusters(located(spark, root), source, radius_km)
+
+
+def basin_stats(spark: SparkSession, root: str) -> DataFrame:
+    return GEO.basin_stats(_t(spark, root).areas)
+
+
+def formations_by_age(spark: SparkSession, root: str) -> DataFrame:
+    return GEO.formations_by_age(_t(spark, root).areas)
+
+
+def water_body_summary(spark: SparkSession, root: str) -> DataFrame:
+    return GEO.water_body_summary(_t(spark, root).areas)
+
+
+def body_formation_overlap(spark: SparkSession, root: str) -> DataFrame:
+    return GEO.body_formation_overlap(_t(spark, root).areas)
+
+
+def withdrawal_pressure_by_water_body(spark: SparkSession, root: str) -> DataFrame:
+    return GEO.withdrawal_pressure_by_water_body(load_withdrawals(spark, root), _t(spark, root).areas)
+
+
+def low_flow_watch(spark: SparkSession, root: str) -> DataFrame:
+    return GEO.low_flow_watch(load_flow_surveys(spark, root), located(spark, root), _t(spark, root).areas)
+
+
+def exceedances_by_commune(spark: SparkSession, root: str) -> DataFrame:
+    return GEO.exceedances_by_commune(threshold_exceedances(spark, root), reverse_geocode_stations(spark, root))
+
+
+# ---------------------------------------------------------------- graphs
+
+
+def thesaurus_graph(spark: SparkSession, root: str) -> DataFrame:
+    return GR.thesaurus_edges(_t(spark, root).code_lists)
+
+
+def graph_counts(spark: SparkSession, root: str) -> DataFrame:
+    cl = _t(spark, root).code_lists
+    return GR.graph_counts(GR.thesaurus_vertices(cl), GR.thesaurus_edges(cl))
+
+
+def graph_metrics(spark: SparkSession, root: str) -> DataFrame:
+    cl = _t(spark, root).code_lists
+    return GR.graph_metrics(GR.thesaurus_vertices(cl), GR.thesaurus_edges(cl))
+
+
+def hierarchy_closure(spark: SparkSession, root: str, max_depth: int = 10) -> DataFrame:
+    return GR.hierarchy_closure(_t(spark, root).code_lists, max_depth)
+
+
+def sensor_graph(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return GR.sensor_graph(located(spark, root), georef(spark, root), measures(spark, root), t.areas, t.code_lists)
+
+
+def observation_graph(spark: SparkSession, root: str) -> DataFrame:
+    return GR.observation_graph(measures(spark, root), located(spark, root), georef(spark, root))

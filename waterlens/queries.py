@@ -19,6 +19,7 @@ from waterlens.plans import measures as M
 from waterlens.plans import quality as DQ
 from waterlens.plans import reports as R
 from waterlens.plans import silver as S
+from waterlens.plans import stations as ST
 from waterlens.plans import timeseries as T
 from waterlens.session import ensure_utc
 from waterlens.sources.feeds import FEEDS, MEASUREMENT_FEEDS, Tables
@@ -348,3 +349,52 @@ def sensor_graph(spark: SparkSession, root: str) -> DataFrame:
 
 def observation_graph(spark: SparkSession, root: str) -> DataFrame:
     return GR.observation_graph(measures(spark, root), located(spark, root), georef(spark, root))
+
+
+# ---------------------------------------------------------------- station analytics
+
+
+def spatial_correlation(spark: SparkSession, root: str, theme: str = "piezo", parameter: str = "level",
+                        radius_km: float = 20.0, min_days: int = 3) -> DataFrame:
+    return ST.spatial_correlation(measures(spark, root), located(spark, root), theme, parameter, radius_km, min_days)
+
+
+def coverage_metrics(spark: SparkSession, root: str, start: dt.date = dt.date(2024, 9, 1),
+                     end: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
+    from waterlens.operators.spatial_join import points_in_polygons
+
+    t = _t(spark, root)
+    loc = located(spark, root)
+    hits = points_in_polygons(GEO.station_points(loc), GEO.communes(t.areas).select(
+        "area_id", "geom", "min_x", "min_y", "max_x", "max_y")).select("source", F.col("area_id").alias("commune_id"))
+    return ST.coverage_metrics(measures(spark, root), load_stations(spark, root), loc,
+                               GEO.station_density(loc, t.areas), hits, start, end)
+
+
+def basin_aggregates(spark: SparkSession, root: str) -> DataFrame:
+    return ST.basin_aggregates(measures(spark, root), convert_units(spark, root), located(spark, root),
+                               georef(spark, root), _t(spark, root).areas)
+
+
+def similar_stations(spark: SparkSession, root: str, station: str | None = None) -> DataFrame:
+    return ST.similar_stations(load_quality_analyses(spark, root), georef(spark, root), station)
+
+
+def station_summary(spark: SparkSession, root: str, as_of: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    return ST.station_summary(measures(spark, root), located(spark, root), georef(spark, root),
+                              similar_stations(spark, root), as_of)
+
+
+def station_profiles(spark: SparkSession, root: str, as_of: dt.date = dt.date(2025, 1, 1), days: int = 30,
+                     radius_km: float = 10.0) -> DataFrame:
+    return ST.station_profiles(measures(spark, root), located(spark, root), as_of, days, radius_km)
+
+
+def groundwater_body_status(spark: SparkSession, root: str) -> DataFrame:
+    return ST.groundwater_body_status(located(spark, root), georef(spark, root), level_trends(spark, root),
+                                      threshold_exceedances(spark, root))
+
+
+def level_forecast(spark: SparkSession, root: str, as_of: dt.date = dt.date(2025, 1, 1),
+                   horizon_weeks: int = 4) -> DataFrame:
+    return ST.level_forecast(measures(spark, root), located(spark, root), as_of, horizon_weeks)

@@ -62,23 +62,43 @@ def _quarantine(df: DataFrame, feed: Feed, required, kept_unreadable: DataFrame)
     return missing.unionByName(bad_time)
 
 
+def stage(df: DataFrame, feed: Feed, time_expr: Column, time_name: str, required=None) -> DataFrame:
+    """Records a landing keeps, with normalised station_id and parsed time (unusable rows removed)."""
+    req = feed.required if required is None else required
+    kept = first_in_landing(df, feed, req).withColumn("__t", time_expr)
+    staged = kept.filter(F.col("__t").isNotNull()).withColumn("station_id", normalize_code(feed.code))
+    return staged.filter(F.col("station_id").isNotNull()).withColumnRenamed("__t", time_name)
+
+
 def _load(df: DataFrame, feed: Feed, time_expr: Column, time_name: str, key: list[str],
           columns: list[Column], required=None, tiebreak=()) -> LoadResult:
     req = feed.required if required is None else required
     kept = first_in_landing(df, feed, req).withColumn("__t", time_expr)
-    staged = kept.filter(F.col("__t").isNotNull()).withColumn("station_id", normalize_code(feed.code))
-    staged = staged.filter(F.col("station_id").isNotNull()).withColumnRenamed("__t", time_name)
-    latest = keep_latest(staged, key, tiebreak)
+    latest = keep_latest(stage(df, feed, time_expr, time_name, required), key, tiebreak)
     return LoadResult(latest.select(*columns), _quarantine(df, feed, req, kept.filter(F.col("__t").isNull())))
 
 
+def piezo_stage(level_records: DataFrame) -> DataFrame:
+    """Kept groundwater records of each landing in silver shape, with their arrival position."""
+    feed = FEEDS["level_records"]
+    return stage(level_records, feed, parse_utc(feed.date), "timestamp").select(*PIEZO_COLUMNS, "page", "pos",
+                                                                                  "endpoint")
+
+
+PIEZO_KEY = ["station_id", "timestamp"]
+
+
+PIEZO_COLUMNS = [
+    F.col("station_id"), F.col("timestamp"), utc_day("timestamp").alias("day"),
+    F.col("niveau_eau_ngf").alias("water_level"), F.col("mode_obtention").alias("measurement_method"),
+    F.col("qualification").alias("quality_code"), F.col("landed_day")]
+
+
 def load_piezo(level_records: DataFrame) -> LoadResult:
     """Groundwater levels keyed by (station_id, timestamp), partitioned by UTC day."""
     feed = FEEDS["level_records"]
-    return _load(level_records, feed, parse_utc(feed.date), "timestamp", ["station_id", "timestamp"], [
-        F.col("station_id"), F.col("timestamp"), utc_day("timestamp").alias("day"),
-        F.col("niveau_eau_ngf").alias("water_level"), F.col("mode_obtention").alias("measurement_method"),
-        F.col("qualification").alias("quality_code"), F.col("landed_day")], tiebreak=("endpoint",))
+    return _load(level_records, feed, parse_utc(feed.date), "timestamp", PIEZO_KEY, PIEZO_COLUMNS,
+                 tiebreak=("endpoint",))
 
 
 def load_hydro(flow_records: DataFrame) -> LoadResult:

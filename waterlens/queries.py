@@ -398,3 +398,97 @@ def groundwater_body_status(spark: SparkSession, root: str) -> DataFrame:
 def level_forecast(spark: SparkSession, root: str, as_of: dt.date = dt.date(2025, 1, 1),
                    horizon_weeks: int = 4) -> DataFrame:
     return ST.level_forecast(measures(spark, root), located(spark, root), as_of, horizon_weeks)
+
+
+# ---------------------------------------------------------------- lake jobs
+
+
+def daily_ingestion_run(spark: SparkSession, root: str, day: dt.date = dt.date(2024, 12, 31),
+                        lake_root: str | None = None) -> DataFrame:
+    """Land day D from every feed, merge it into silver for the event days it touches, report.
+
+    Bronze goes to ``lake_root/bronze`` (one JSON partition per api, day and
+    endpoint, replaced on re-run) and silver state to ``lake_root/silver``.
+    Re-running a day overwrites exactly what the first run wrote.
+    """
+    from waterlens.session import job_dir
+    from waterlens.streaming import incremental as I
+
+    lake = lake_root or job_dir(spark, "daily-run")
+    feeds = {n: df.filter(F.col("landed_day") == F.lit(day)) for n, df in _feeds(spark, root).items()}
+    kept = None
+    for name, df in feeds.items():
+        k = B.landed_records(df, name)
+        k = k.select(F.to_json(F.struct(*[c for c in k.columns if c not in ("api", "endpoint")])).alias("record"),
+                     "api", "endpoint", "landed_day")
+        kept = k if kept is None else kept.unionByName(k)
+    B.write_bronze(kept, f"{lake}/bronze")
+    batch_id = int(day.strftime("%Y%m%d"))
+    specs = {"level_records": I.piezo_spec(), "flow_records": I.silver_spec("hydro"),
+             "temp_records": I.silver_spec("temperature"), "lab_results": I.silver_spec("quality")}
+    for name, spec in specs.items():
+        I.IncrementalTable(spark, f"{lake}/silver/{name}", spec).process(feeds[name], batch_id)
+    return B.landing_report(feeds).filter(F.col("landed_day") == F.lit(day))
+
+
+def compact_silver(spark: SparkSession, root: str, as_of: dt.date = dt.date(2025, 1, 1),
+                   silver_root: str | None = None) -> DataFrame:
+    """Write the groundwater silver table by day, then regroup days older than a week by station."""
+    from waterlens.plans import lake as L
+    from waterlens.session import job_dir
+
+    path = silver_root or f"{job_dir(spark, 'compact')}/level"
+    L.write_timeseries(load_piezo_observations(spark, root), path)
+    out = L.compact(spark, path, as_of)
+    return out.select("station_id", "timestamp", "day", "water_level", "measurement_method", "quality_code",
+                      "landed_day")
+
+
+# Retention: bronze keeps 24 months by landing day, silver 120 months by event day.
+BRONZE_KEEP_MONTHS = 24
+SILVER_KEEP_MONTHS = 120
+
+
+def apply_retention(spark: SparkSession, root: str, as_of: dt.date = dt.date(2025, 1, 1),
+                    out_root: str | None = None) -> DataFrame:
+    """Manifest of the bronze and silver partitions that expire before ``as_of``."""
+    from waterlens.plans import lake as L
+
+    tables = {n: (df, "landed_day", BRONZE_KEEP_MONTHS) for n, df in _feeds(spark, root).items()}
+    tables.update({
+        "load_piezo_observations": (load_piezo_observations(spark, root), "day", SILVER_KEEP_MONTHS),
+        "load_hydro_observations": (load_hydro_observations(spark, root), "day", SILVER_KEEP_MONTHS),
+        "load_temperature_observations": (load_temperature_observations(spark, root), "day", SILVER_KEEP_MONTHS),
+        "load_quality_analyses": (load_quality_analyses(spark, root), "day", SILVER_KEEP_MONTHS),
+        "load_flow_surveys": (load_flow_surveys(spark, root), "obs_date", SILVER_KEEP_MONTHS),
+        "load_bio_indices": (load_bio_indices(spark, root), "operation_date", SILVER_KEEP_MONTHS),
+        "load_withdrawals": (load_withdrawals(spark, root), "period_start", SILVER_KEEP_MONTHS),
+    })
+    return L.apply_retention(tables, as_of, out_root)
+
+
+def materialize_geo_views(spark: SparkSession, root: str, snapshot_root: str | None = None) -> DataFrame:
+    """Snapshot basin_stats, formations_by_age and station_density and register them for SQL."""
+    from waterlens.plans import lake as L
+    from waterlens.session import job_dir
+
+    snap = snapshot_root or job_dir(spark, "geo-views")
+    return L.materialize(spark, {"basin_stats": basin_stats(spark, root),
+                                 "formations_by_age": formations_by_age(spark, root),
+                                 "station_density": station_density(spark, root)}, snap)
+
+
+def register_sql_views(spark: SparkSession, root: str) -> DataFrame:
+    """Register silver tables, summary views and spatial table functions for SQL sessions."""
+    from waterlens.plans import lake as L
+
+    s = silver_by_source(spark, root)
+    views = {
+        "stations": load_stations(spark, root), "located_stations": located(spark, root),
+        "piezo_observations": s["piezo"], "hydro_observations": s["hydro"],
+        "temperature_observations": s["temperature"], "quality_analyses": s["quality_surface"],
+        "measures": measures(spark, root), "daily_summary": daily_summary(spark, root),
+        "stations_last_observation": stations_last_observation(spark, root),
+        "water_body_polygons": GEO.polygons(_t(spark, root).areas, "water_body"),
+    }
+    return L.register_sql(spark, views)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,14 +35,18 @@ def ensure_utc(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for lineage cuts and job state (``spark.checkpoint.dir``)."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    """The cluster-wide folder for lineage cuts and job state (``spark.checkpoint.dir``).
+
+    On a cluster the setting is required. A local-mode session without it (a
+    developer machine or a test) gets a fresh scratch folder of its own.
+    """
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for this job")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder for this job")
+        path = tempfile.mkdtemp(prefix="waterlens-", dir="/tmp")
     spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+    return spark.sparkContext.getCheckpointDir().rstrip("/") if spark.sparkContext.getCheckpointDir() else path
 
 
 def job_dir(spark: SparkSession, job: str) -> str:

@@ -81,23 +81,24 @@ def _load(df: DataFrame, feed: Feed, time_expr: Column, time_name: str, key: lis
 def piezo_stage(level_records: DataFrame) -> DataFrame:
     """Kept groundwater records of each landing in silver shape, with their arrival position."""
     feed = FEEDS["level_records"]
-    return stage(level_records, feed, parse_utc(feed.date), "timestamp").select(*PIEZO_COLUMNS, "page", "pos",
+    return stage(level_records, feed, parse_utc(feed.date), "timestamp").select(*piezo_columns(), "page", "pos",
                                                                                   "endpoint")
 
 
 PIEZO_KEY = ["station_id", "timestamp"]
 
 
-PIEZO_COLUMNS = [
-    F.col("station_id"), F.col("timestamp"), utc_day("timestamp").alias("day"),
-    F.col("niveau_eau_ngf").alias("water_level"), F.col("mode_obtention").alias("measurement_method"),
-    F.col("qualification").alias("quality_code"), F.col("landed_day")]
+def piezo_columns() -> list[Column]:
+    """Silver groundwater columns from a staged level record."""
+    return [F.col("station_id"), F.col("timestamp"), utc_day("timestamp").alias("day"),
+            F.col("niveau_eau_ngf").alias("water_level"), F.col("mode_obtention").alias("measurement_method"),
+            F.col("qualification").alias("quality_code"), F.col("landed_day")]
 
 
 def load_piezo(level_records: DataFrame) -> LoadResult:
     """Groundwater levels keyed by (station_id, timestamp), partitioned by UTC day."""
     feed = FEEDS["level_records"]
-    return _load(level_records, feed, parse_utc(feed.date), "timestamp", PIEZO_KEY, PIEZO_COLUMNS,
+    return _load(level_records, feed, parse_utc(feed.date), "timestamp", PIEZO_KEY, piezo_columns(),
                  tiebreak=("endpoint",))
 
 

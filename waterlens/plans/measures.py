@@ -163,3 +163,90 @@ def enrich_measures(measures: DataFrame, code_lists: DataFrame) -> DataFrame:
     return q.join(e, "parameter", "left").select(
         "theme", "station_code", "parameter", "ts", "value", "parameter_label", "default_unit",
         "method_label", "fraction_label", F.coalesce(F.col("__m"), F.lit(False)).alias("matched"))
+
+
+def _canonical_cte() -> str:
+    from waterlens.functions.sqltext import date_and_clock, norm, trim_ws, utc
+
+    level_ts = f"coalesce({utc('date_mesure')}, CASE WHEN date_mesure IS NULL THEN epoch_ms(timestamp_mesure) END)"
+    return f"""canonical AS (
+  SELECT theme, station_code, parameter, ts, value, unit, quality, landed_day FROM (
+    SELECT 'piezo' AS theme, {norm('code_bss')} AS station_code, 'level' AS parameter, {level_ts} AS ts,
+           niveau_eau_ngf AS value, 'm' AS unit, qualification AS quality, landed_day, page, pos, endpoint AS ep
+    FROM level_records
+    UNION ALL
+    SELECT 'hydro', {norm('code_station')}, 'flow', {utc('date_obs')}, debit / 1000.0, 'm3/s', qualite_obs,
+           landed_day, page, pos, 'observations_tr' FROM flow_records
+    UNION ALL
+    SELECT 'hydro', {norm('code_station')}, 'height', {utc('date_obs')}, hauteur_eau / 1000.0, 'm', qualite_obs,
+           landed_day, page, pos, 'observations_tr' FROM flow_records
+    UNION ALL
+    SELECT 'temperature', {norm('code_station')}, 'temperature',
+           {date_and_clock('date_mesure_temp', 'heure_mesure_temp')}, resultat, trim(symbole_unite),
+           code_qualification, landed_day, page, pos, 'chronique' FROM temp_records
+    UNION ALL
+    SELECT source, {norm('station_code')}, {trim_ws('code_parametre')}, {utc('date_prelevement')}, resultat,
+           symbole_unite, code_qualification, landed_day, page, pos, endpoint FROM lab_results
+  ) WHERE value IS NOT NULL AND station_code IS NOT NULL AND ts IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY theme, station_code, parameter, ts
+                             ORDER BY landed_day DESC, page DESC, pos DESC, ep DESC) = 1
+)"""
+
+
+def _converted_cte() -> str:
+    from waterlens.functions.sqltext import trim_ws
+
+    return f"""params AS (
+  SELECT {trim_ws('code')} AS parameter, min({trim_ws('unite')}) AS unit_code, max(limit_value) AS limit_value
+  FROM code_lists WHERE list_name = 'parametres' GROUP BY 1
+), units AS (
+  SELECT {trim_ws('code')} AS unit_code, min(symbole) AS target_unit FROM code_lists
+  WHERE list_name = 'unites' GROUP BY 1
+), factors AS (
+  SELECT trim(symbole) AS sym, min(factor) AS factor FROM code_lists
+  WHERE list_name = 'unites' AND factor IS NOT NULL AND symbole IS NOT NULL GROUP BY 1
+), converted AS (
+  SELECT c.theme, c.station_code, c.parameter, c.ts, c.value, c.unit, u.target_unit,
+    CASE WHEN trim(c.unit) = trim(u.target_unit) THEN c.value
+         WHEN fu.factor IS NOT NULL AND ft.factor IS NOT NULL AND ft.factor <> 0 THEN c.value * fu.factor / ft.factor
+    END AS converted_value,
+    CASE WHEN trim(c.unit) = trim(u.target_unit) THEN 'same'
+         WHEN fu.factor IS NOT NULL AND ft.factor IS NOT NULL AND ft.factor <> 0 THEN 'converted'
+         ELSE 'unknown' END AS status,
+    p.limit_value
+  FROM canonical c
+  LEFT JOIN params p ON p.parameter = c.parameter
+  LEFT JOIN units u ON u.unit_code = p.unit_code
+  LEFT JOIN factors fu ON fu.sym = trim(c.unit)
+  LEFT JOIN factors ft ON ft.sym = trim(u.target_unit)
+  WHERE c.theme IN ('quality_surface', 'quality_groundwater')
+)"""
+
+
+# DuckDB reference SQL: the canonical long-form measure table.
+CANONICAL_MEASURES_SQL = f"WITH {_canonical_cte()} SELECT * FROM canonical"
+
+# DuckDB reference SQL: laboratory results in their parameter's reference unit.
+CONVERT_UNITS_SQL = (f"WITH {_canonical_cte()}, {_converted_cte()} SELECT theme, station_code, parameter, ts, "
+                     "value, unit, target_unit, converted_value, status FROM converted")
+
+def _enrich_sql() -> str:
+    from waterlens.functions.sqltext import trim_ws
+
+    return f"""WITH {_canonical_cte()}, cl AS (SELECT *, {trim_ws('code')} AS c FROM code_lists),
+p AS (SELECT c AS parameter, arg_min(libelle, libelle) AS parameter_label,
+             arg_min({trim_ws('unite')}, libelle) AS unit_code, arg_min({trim_ws('method_code')}, libelle) AS mc,
+             arg_min({trim_ws('fraction_code')}, libelle) AS fc
+      FROM cl WHERE list_name = 'parametres' GROUP BY c),
+u AS (SELECT c, min(symbole) AS s FROM cl WHERE list_name = 'unites' GROUP BY c),
+m AS (SELECT c, min(libelle) AS l FROM cl WHERE list_name = 'methodes' GROUP BY c),
+f AS (SELECT c, min(libelle) AS l FROM cl WHERE list_name = 'fractions' GROUP BY c)
+SELECT k.theme, k.station_code, k.parameter, k.ts, k.value, p.parameter_label, u.s AS default_unit,
+       m.l AS method_label, f.l AS fraction_label, p.parameter IS NOT NULL AS matched
+FROM canonical k LEFT JOIN p ON p.parameter = k.parameter LEFT JOIN u ON u.c = p.unit_code
+LEFT JOIN m ON m.c = p.mc LEFT JOIN f ON f.c = p.fc
+WHERE k.theme IN ('quality_surface', 'quality_groundwater')"""
+
+
+# DuckDB reference SQL: laboratory results with their code-list labels.
+ENRICH_MEASURES_SQL = _enrich_sql()

@@ -253,3 +253,75 @@ SELECT source, station_id, station_name, longitude, latitude, altitude, water_co
        first_landed, last_landed
 FROM r WHERE rn = 1
 """
+
+
+def _silver_sql(table: str, code: str, date_key: str, required: str, time_expr: str, time_name: str, key: str,
+                select: str, endpoint: str = "'-'", extra: str = "", tiebreak: str = "") -> str:
+    from waterlens.functions.sqltext import first_in_landing, norm
+
+    return f"""SELECT {select} FROM (
+  SELECT *, {norm(code)} AS station_id, {time_expr} AS {time_name}
+  FROM {first_in_landing(table, code, date_key, required, endpoint, extra)})
+WHERE station_id IS NOT NULL AND {time_name} IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY landed_day DESC, page DESC, pos DESC{tiebreak}) = 1"""
+
+
+def _reference_sql() -> dict[str, str]:
+    from waterlens.functions.sqltext import as_date, date_and_clock, trim_ws, utc
+
+    return {
+        "hydro": _silver_sql(
+            "flow_records", "code_station", "substr(date_obs, 1, 10)",
+            "code_station IS NOT NULL AND date_obs IS NOT NULL", utc("date_obs"), '"timestamp"',
+            'station_id, "timestamp"',
+            'station_id, "timestamp", CAST("timestamp" AS DATE) AS day, debit / 1000.0 AS flow_rate, '
+            "hauteur_eau / 1000.0 AS water_height, qualite_obs AS quality_code, landed_day"),
+        "temperature": _silver_sql(
+            "temp_records", "code_station", "date_mesure_temp",
+            "code_station IS NOT NULL AND date_mesure_temp IS NOT NULL",
+            date_and_clock("date_mesure_temp", "heure_mesure_temp"), '"timestamp"', 'station_id, "timestamp"',
+            'station_id, "timestamp", CAST("timestamp" AS DATE) AS day, resultat AS temperature, '
+            "code_qualification AS quality_code, landed_day"),
+        "quality": _silver_sql(
+            f"(SELECT *, {trim_ws('code_parametre')} AS parameter_code FROM lab_results)", "station_code",
+            "substr(date_prelevement, 1, 10)", "station_code IS NOT NULL AND date_prelevement IS NOT NULL",
+            utc("date_prelevement"), '"timestamp"', 'source, station_id, "timestamp", parameter_code',
+            'source, station_id, "timestamp", CAST("timestamp" AS DATE) AS day, parameter_code, '
+            "libelle_parametre AS parameter_name, resultat AS value, symbole_unite AS unit, "
+            "code_remarque AS remark_code, limite_quantification AS quantification_limit, "
+            "limite_detection AS detection_limit, code_methode AS method_code, nom_laboratoire AS laboratory, "
+            "code_qualification AS quality_code, landed_day",
+            endpoint="endpoint", extra="code_parametre,", tiebreak=", endpoint DESC"),
+        "flow_surveys": _silver_sql(
+            "flow_surveys", "code_station", "substr(date_obs, 1, 10)",
+            "code_station IS NOT NULL AND date_obs IS NOT NULL", as_date("date_obs"), "obs_date",
+            "station_id, obs_date",
+            "station_id, obs_date, code_campagne AS campaign_code, type_campagne AS campaign_type, "
+            "CASE WHEN trim(code_ecoulement) IN ('1', '2', '3', '4') THEN trim(code_ecoulement) END AS flow_code, "
+            "libelle_ecoulement AS flow_label, landed_day"),
+        "bio": _silver_sql(
+            f"(SELECT *, {trim_ws('code_indice')} AS index_code FROM bio_indices)", "code_station",
+            "substr(date_operation, 1, 10)",
+            "code_station IS NOT NULL AND code_indice IS NOT NULL AND date_operation IS NOT NULL",
+            as_date("date_operation"), "operation_date", "station_id, index_code, operation_date",
+            "station_id, index_code, operation_date, code_operation AS operation_code, "
+            "libelle_indice AS index_label, resultat_indice AS value, code_qualification AS quality_code, landed_day",
+            extra="code_indice,"),
+        "withdrawals": _silver_sql(
+            "withdrawals", "code_point_prelevement", "date_debut_periode",
+            "code_point_prelevement IS NOT NULL AND date_debut_periode IS NOT NULL",
+            as_date("date_debut_periode"), "period_start", "station_id, period_start",
+            f"station_id AS point_id, period_start, {as_date('date_fin_periode')} AS period_end, "
+            "CAST(annee AS INTEGER) AS year, volume AS volume_m3, code_usage AS usage_code, "
+            "code_type_milieu AS environment, longitude, latitude, landed_day"),
+    }
+
+
+_REF = _reference_sql()
+# DuckDB reference SQL for the other silver loads.
+LOAD_HYDRO_OBSERVATIONS_SQL = _REF["hydro"]
+LOAD_TEMPERATURE_OBSERVATIONS_SQL = _REF["temperature"]
+LOAD_QUALITY_ANALYSES_SQL = _REF["quality"]
+LOAD_FLOW_SURVEYS_SQL = _REF["flow_surveys"]
+LOAD_BIO_INDICES_SQL = _REF["bio"]
+LOAD_WITHDRAWALS_SQL = _REF["withdrawals"]

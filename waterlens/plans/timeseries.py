@@ -251,3 +251,95 @@ SELECT CAST(ts AS DATE) AS date, source, count(DISTINCT station_id) AS stations_
        count(*) AS observations_count
 FROM obs GROUP BY 1, 2 ORDER BY 1 DESC, 2
 """
+
+
+def _canonical() -> str:
+    from waterlens.plans.measures import _canonical_cte
+
+    return _canonical_cte()
+
+
+# DuckDB reference SQL: z-score flags per series.
+FLAG_OUTLIERS_SQL = f"""WITH {_canonical()}, s AS (
+  SELECT *, count(*) OVER w AS n, avg(value) OVER w AS mu, stddev_samp(value) OVER w AS sd FROM canonical
+  WINDOW w AS (PARTITION BY theme, station_code, parameter))
+SELECT theme, station_code, parameter, ts, value,
+  CASE WHEN n >= 2 AND sd > 0 THEN (value - mu) / sd END AS z,
+  CASE WHEN n >= 2 AND sd > 0 AND abs((value - mu) / sd) > 3 THEN 'outlier' ELSE 'normal' END AS flag_type
+FROM s"""
+
+# DuckDB reference SQL: monthly profile of every series.
+SEASONAL_PROFILE_SQL = f"""WITH {_canonical()}, p AS (
+  SELECT theme, station_code, parameter, CAST(month(ts) AS INTEGER) AS period_value, count(*) AS n,
+         avg(value) AS mean_value FROM canonical GROUP BY 1, 2, 3, 4),
+m AS (SELECT theme, station_code, parameter, avg(value) AS series_mean FROM canonical GROUP BY 1, 2, 3)
+SELECT p.theme, p.station_code, p.parameter, period_value, n, mean_value, mean_value - series_mean AS deviation
+FROM p JOIN m USING (theme, station_code, parameter)"""
+
+# DuckDB reference SQL: daily statistics of groundwater levels over the year before 2025-01-01.
+DAILY_BUCKET_STATS_SQL = f"""WITH {_canonical()}
+SELECT station_code, CAST(ts AS DATE) AS day, count(*) AS n, avg(value) AS mean_value, min(value) AS min_value,
+       max(value) AS max_value
+FROM canonical WHERE theme = 'piezo' AND parameter = 'level'
+  AND ts >= TIMESTAMP '2024-01-02' AND ts < TIMESTAMP '2025-01-01'
+GROUP BY 1, 2 ORDER BY day DESC, station_code"""
+
+# DuckDB reference SQL: 30-day level trends before 2025-01-01.
+LEVEL_TRENDS_SQL = f"""WITH {_canonical()}, w AS (
+  SELECT station_code, value, (epoch(ts) - epoch(TIMESTAMP '2025-01-01')) / 86400.0 AS x, ts FROM canonical
+  WHERE theme = 'piezo' AND parameter = 'level' AND ts >= TIMESTAMP '2024-12-02' AND ts < TIMESTAMP '2025-01-01'),
+g AS (SELECT station_code, count(*) AS n, regr_slope(value, x) AS s, corr(x, value) AS c,
+             count(DISTINCT ts) AS k FROM w GROUP BY 1)
+SELECT station_code, n, CASE WHEN k >= 2 THEN s END AS slope_per_day,
+  CASE WHEN k >= 2 AND NOT isnan(c) THEN c * c END AS r2,
+  CASE WHEN k < 2 OR s IS NULL THEN 'insufficient' WHEN s > 0.01 THEN 'rising' WHEN s < -0.01 THEN 'falling'
+       ELSE 'stable' END AS trend
+FROM g"""
+
+# DuckDB reference SQL: silences longer than 48 hours.
+DATA_GAPS_SQL = f"""WITH {_canonical()}, l AS (
+  SELECT theme, station_code, parameter, lag(ts) OVER (PARTITION BY theme, station_code, parameter ORDER BY ts)
+         AS gap_start, ts AS gap_end FROM canonical)
+SELECT theme, station_code, parameter, gap_start, gap_end, (epoch(gap_end) - epoch(gap_start)) / 3600.0 AS gap_hours
+FROM l WHERE gap_start IS NOT NULL AND (epoch(gap_end) - epoch(gap_start)) / 3600.0 > 48"""
+
+# DuckDB reference SQL: day alignment of groundwater levels and groundwater analyses.
+TEMPORAL_ALIGNMENT_SQL = f"""WITH {_canonical()},
+l AS (SELECT DISTINCT station_code, CAST(ts AS DATE) AS d FROM canonical WHERE theme = 'piezo'),
+r AS (SELECT DISTINCT station_code, CAST(ts AS DATE) AS d FROM canonical WHERE theme = 'quality_groundwater'),
+codes AS (SELECT station_code FROM l INTERSECT SELECT station_code FROM r)
+SELECT c.station_code,
+  (SELECT count(*) FROM l WHERE l.station_code = c.station_code) AS left_days,
+  (SELECT count(*) FROM r WHERE r.station_code = c.station_code) AS right_days,
+  (SELECT count(*) FROM l JOIN r USING (station_code, d) WHERE l.station_code = c.station_code) AS shared_days,
+  (SELECT count(*) FROM l JOIN r USING (station_code, d) WHERE l.station_code = c.station_code) /
+  (SELECT count(*) FROM (SELECT d FROM l WHERE l.station_code = c.station_code UNION
+                         SELECT d FROM r WHERE r.station_code = c.station_code)) AS score
+FROM codes c"""
+
+
+def _last_obs_sql(as_of: str | None) -> str:
+    from waterlens.plans.silver import (LOAD_HYDRO_OBSERVATIONS_SQL, LOAD_PIEZO_OBSERVATIONS_SQL,
+                                        LOAD_STATIONS_SQL, LOAD_TEMPERATURE_OBSERVATIONS_SQL)
+
+    cut = f'WHERE "timestamp" <= TIMESTAMP \'{as_of}\'' if as_of else ""
+    return f"""WITH st AS ({LOAD_STATIONS_SQL}),
+obs AS (
+  SELECT 'piezo' AS source, station_id, max("timestamp") AS t FROM ({LOAD_PIEZO_OBSERVATIONS_SQL}) {cut} GROUP BY 2
+  UNION ALL
+  SELECT 'hydro', station_id, max("timestamp") FROM ({LOAD_HYDRO_OBSERVATIONS_SQL}) {cut} GROUP BY 2
+  UNION ALL
+  SELECT 'temperature', station_id, max("timestamp") FROM ({LOAD_TEMPERATURE_OBSERVATIONS_SQL}) {cut} GROUP BY 2)
+SELECT st.source, st.station_id, st.station_name, st.latitude, st.longitude, obs.t AS last_observation
+FROM st LEFT JOIN obs USING (source, station_id) WHERE st.source IN ('piezo', 'hydro', 'temperature')"""
+
+
+# DuckDB reference SQL: latest observation of every station, silent ones included.
+STATIONS_LAST_OBSERVATION_SQL = _last_obs_sql(None)
+
+# DuckDB reference SQL: hours since the last observation at 2025-01-01 and the 24-hour stale flag.
+STATION_FRESHNESS_SQL = f"""WITH x AS ({_last_obs_sql('2025-01-01 00:00:00')})
+SELECT source, station_id, last_observation,
+  (epoch(TIMESTAMP '2025-01-01') - epoch(last_observation)) / 3600.0 AS hours_since,
+  last_observation IS NULL OR (epoch(TIMESTAMP '2025-01-01') - epoch(last_observation)) / 3600.0 > 24 AS stale
+FROM x"""

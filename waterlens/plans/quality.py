@@ -156,3 +156,118 @@ def lookback_window(feeds: dict[str, DataFrame], day: dt.date = dt.date(2024, 12
                      F.count_if(d.isNull()).alias("unreadable")))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def _norm(code: str) -> str:
+    from waterlens.functions.sqltext import norm
+
+    return norm(code)
+
+
+# DuckDB reference SQL: coordinate validity per station source.
+VALID_STATION_COORDINATES_SQL = """
+SELECT source, count(*) AS rows,
+  count(*) FILTER (WHERE longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90) AS valid,
+  count(*) FILTER (WHERE longitude IS NULL OR latitude IS NULL) AS null_coordinates,
+  count(*) FILTER (WHERE longitude IS NOT NULL AND latitude IS NOT NULL
+                   AND NOT (longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90)) AS out_of_range
+FROM stations GROUP BY source"""
+
+# DuckDB reference SQL: every raw code with its normalised form.
+NORMALIZE_STATION_CODES_SQL = f"""
+SELECT raw_code, {_norm('raw_code')} AS code FROM (
+  SELECT station_code AS raw_code FROM stations UNION SELECT code_bss FROM level_records
+  UNION SELECT code_station FROM flow_records UNION SELECT code_station FROM temp_records
+  UNION SELECT station_code FROM lab_results UNION SELECT code_station FROM flow_surveys
+  UNION SELECT code_station FROM bio_indices UNION SELECT code_point_prelevement FROM withdrawals)
+WHERE raw_code IS NOT NULL"""
+
+# DuckDB reference SQL: feed codes no station of the matching source declares.
+ORPHAN_STATION_KEYS_SQL = f"""WITH declared AS (
+  SELECT DISTINCT source, {_norm('station_code')} AS code FROM stations),
+used AS (
+  SELECT 'level_records' AS source_table, 'piezo' AS source, {_norm('code_bss')} AS code FROM level_records
+  UNION ALL SELECT 'flow_records', 'hydro', {_norm('code_station')} FROM flow_records
+  UNION ALL SELECT 'temp_records', 'temperature', {_norm('code_station')} FROM temp_records
+  UNION ALL SELECT 'lab_results', source, {_norm('station_code')} FROM lab_results
+  UNION ALL SELECT 'flow_surveys', 'onde', {_norm('code_station')} FROM flow_surveys
+  UNION ALL SELECT 'bio_indices', 'hydrobio', {_norm('code_station')} FROM bio_indices)
+SELECT source_table, code AS station_code, count(*) AS rows FROM used
+WHERE code IS NOT NULL AND NOT EXISTS (SELECT 1 FROM declared d WHERE d.source = used.source AND d.code = used.code)
+GROUP BY 1, 2"""
+
+# DuckDB reference SQL: fetch success per API and its failing-day streaks.
+RUN_HEALTH_SQL = """WITH per_api AS (
+  SELECT api, count(*) AS requests, count(*) FILTER (WHERE http_status IN (200, 206)) AS successes
+  FROM fetch_log GROUP BY api),
+ep_day AS (
+  SELECT api, endpoint, partition_day, count(*) FILTER (WHERE http_status IN (200, 206)) AS ok
+  FROM fetch_log GROUP BY 1, 2, 3),
+failing AS (SELECT DISTINCT api, partition_day FROM ep_day WHERE ok = 0),
+runs AS (
+  SELECT api, partition_day - CAST(row_number() OVER (PARTITION BY api ORDER BY partition_day) AS INTEGER) AS g
+  FROM failing),
+streak AS (SELECT api, max(c) AS m FROM (SELECT api, g, count(*) AS c FROM runs GROUP BY 1, 2) GROUP BY api),
+nfail AS (SELECT api, count(*) AS f FROM failing GROUP BY api)
+SELECT p.api, requests, successes, successes / requests AS success_rate, successes / requests >= 0.98 AS meets_target,
+       coalesce(f, 0) AS failing_days, coalesce(m, 0) AS max_consecutive_failing
+FROM per_api p LEFT JOIN nfail USING (api) LEFT JOIN streak USING (api)"""
+
+FEED_TABLES = ("level_records", "flow_records", "temp_records", "lab_results", "flow_surveys", "bio_indices",
+               "withdrawals")
+
+# DuckDB reference SQL: landing days without rows per feed, 2024-09-01 to 2024-12-31.
+MISSING_PARTITIONS_SQL = "WITH cal AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2024-09-01', " \
+    "DATE '2025-01-01', INTERVAL 1 DAY) t(d))\n" + "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS source_table, day FROM cal WHERE day NOT IN "
+        f"(SELECT landed_day FROM {t} WHERE landed_day IS NOT NULL)" for t in FEED_TABLES)
+
+# DuckDB reference SQL: api-endpoint days without a successful fetch.
+BACKFILL_MISSING_DAYS_SQL = """WITH cal AS (
+  SELECT CAST(d AS DATE) AS day FROM range(DATE '2024-09-01', DATE '2025-01-01', INTERVAL 1 DAY) t(d)),
+pairs AS (SELECT DISTINCT api, endpoint FROM fetch_log),
+per AS (SELECT api, endpoint, partition_day AS day, count(*) AS requests,
+               count(*) FILTER (WHERE http_status IN (200, 206)) AS ok FROM fetch_log GROUP BY 1, 2, 3)
+SELECT p.api, p.endpoint, c.day, CASE WHEN per.requests IS NULL THEN 'absent' ELSE 'failed' END AS reason,
+       coalesce(per.requests, 0) AS requests
+FROM pairs p CROSS JOIN cal c LEFT JOIN per ON per.api = p.api AND per.endpoint = p.endpoint AND per.day = c.day
+WHERE coalesce(per.ok, 0) = 0"""
+
+
+def _lookback_sql() -> str:
+    from waterlens.functions.sqltext import as_date
+
+    parts = []
+    for name, feed in FEEDS.items():
+        ep = f"'{feed.endpoint}'" if feed.endpoint else "endpoint"
+        lb = "CASE " + " ".join(f"WHEN {ep} = '{k}' THEN {v}" for k, v in feed.lookback.items()) + " END"
+        d = as_date(f"substr({feed.date}, 1, 10)")
+        parts.append(f"""SELECT '{name}' AS source_table, {ep} AS endpoint,
+  count(*) FILTER (WHERE {d} BETWEEN DATE '2024-12-31' - CAST({lb} AS INTEGER) AND DATE '2024-12-31') AS inside,
+  count(*) FILTER (WHERE {d} IS NOT NULL AND NOT ({d} BETWEEN DATE '2024-12-31' - CAST({lb} AS INTEGER)
+                                               AND DATE '2024-12-31')) AS outside,
+  count(*) FILTER (WHERE {d} IS NULL) AS unreadable
+FROM {name} WHERE landed_day = DATE '2024-12-31' GROUP BY 2""")
+    return "\nUNION ALL\n".join(parts)
+
+
+# DuckDB reference SQL: lookback position of the records landed on 2024-12-31.
+LOOKBACK_WINDOW_SQL = _lookback_sql()
+
+# DuckDB reference SQL: key, not-null and length rule violations of station records.
+CONSTRAINT_VIOLATIONS_SQL = f"""WITH s AS (SELECT *, {_norm('station_code')} AS station_id FROM stations),
+k AS (SELECT *, coalesce(station_id, station_code) AS station_key FROM s),
+v AS (
+  SELECT 'id_null' AS rule, source, station_key FROM k WHERE station_id IS NULL
+  UNION ALL SELECT 'id_length', source, station_key FROM k WHERE length(station_id) > 50
+  UNION ALL SELECT 'name_null', source, station_key FROM k WHERE station_name IS NULL
+  UNION ALL SELECT 'name_length', source, station_key FROM k WHERE length(station_name) > 200
+  UNION ALL SELECT 'water_course_length', source, station_key FROM k WHERE length(water_course) > 200
+  UNION ALL SELECT 'aquifer_length', source, station_key FROM k WHERE length(aquifer_name) > 200
+  UNION ALL SELECT 'manager_length', source, station_key FROM k WHERE length(manager) > 100
+  UNION ALL
+  SELECT 'duplicate_key', source, station_id FROM (
+    SELECT *, count(DISTINCT (station_code, station_name, longitude, latitude, altitude, water_course, aquifer_name,
+                              manager, depth_m, date_maj)) OVER (PARTITION BY landed_day, source, station_id) AS kinds
+    FROM s WHERE station_id IS NOT NULL) WHERE kinds > 1)
+SELECT rule, source, station_key, count(*) AS rows FROM v GROUP BY 1, 2, 3"""

@@ -174,3 +174,47 @@ def observation_graph(measures: DataFrame, located: DataFrame, georef: DataFrame
         F.col("src").alias("dst"), F.lit(None).cast("double").alias("value"), F.lit(None).cast("string").alias("unit"),
         F.lit(None).cast("string").alias("quality")).distinct())
     return main.unionByName(contains)
+
+
+def _graph_sql() -> dict[str, str]:
+    from waterlens.functions.sqltext import trim_ws
+
+    label = "CASE list_name " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in THESAURUS_LABELS.items()) + " END"
+    v = (f"v AS (SELECT DISTINCT {label} AS label, {trim_ws('code')} AS code FROM code_lists "
+         f"WHERE list_name IN ({', '.join(repr(k) for k in THESAURUS_LABELS)}) AND code IS NOT NULL)")
+    edges = "\nUNION\n".join(
+        f"SELECT '{THESAURUS_LABELS[s]}' AS src_label, {trim_ws('code')} AS src_code, '{t}' AS type, "
+        f"'{THESAURUS_LABELS[d]}' AS dst_label, {trim_ws(link)} AS dst_code FROM code_lists WHERE list_name = '{s}'"
+        for t, s, link, d in THESAURUS_EDGES)
+    e = (f"e AS (SELECT DISTINCT x.* FROM ({edges}) x "
+         "JOIN v a ON a.label = x.src_label AND a.code = x.src_code "
+         "JOIN v b ON b.label = x.dst_label AND b.code = x.dst_code)")
+    closure = f"""WITH RECURSIVE cl AS (SELECT list_name, {trim_ws('code')} AS code, {trim_ws('parent_code')} AS parent
+                                   FROM code_lists),
+edges AS (
+  SELECT DISTINCT c.list_name AS child_list, c.code AS child, p.list_name AS parent_list, p.code AS parent
+  FROM cl c JOIN cl p ON p.code = c.parent
+   AND ((c.list_name = 'parametres' AND p.list_name = 'familles') OR (c.list_name = 'familles' AND p.list_name = 'domaines'))),
+walk(node_list, node_code, ancestor_list, ancestor_code, depth) AS (
+  SELECT child_list, child, parent_list, parent, 1 FROM edges
+  UNION
+  SELECT w.node_list, w.node_code, e.parent_list, e.parent, w.depth + 1 FROM walk w
+  JOIN edges e ON e.child_list = w.ancestor_list AND e.child = w.ancestor_code WHERE w.depth < 10)
+SELECT node_list, node_code, ancestor_list, ancestor_code, CAST(min(depth) AS INTEGER) AS depth FROM walk
+WHERE NOT (node_list = ancestor_list AND node_code = ancestor_code) GROUP BY 1, 2, 3, 4"""
+    return {
+        "thesaurus": f"WITH {v}, {e} SELECT src_label, src_code, type, dst_label, dst_code FROM e",
+        "counts": f"""WITH {v}, {e}
+SELECT 'vertex' AS kind, label AS name, count(*) AS count FROM v GROUP BY label
+UNION ALL SELECT 'vertex', NULL, count(*) FROM v
+UNION ALL SELECT 'edge', type, count(*) FROM e GROUP BY type
+UNION ALL SELECT 'edge', NULL, count(*) FROM e""",
+        "closure": closure,
+    }
+
+
+_GRAPH_SQL = _graph_sql()
+# DuckDB reference SQL: the code-list graph's edges, its counts, and the hierarchy closure.
+THESAURUS_GRAPH_SQL = _GRAPH_SQL["thesaurus"]
+GRAPH_COUNTS_SQL = _GRAPH_SQL["counts"]
+HIERARCHY_CLOSURE_SQL = _GRAPH_SQL["closure"]

@@ -28,16 +28,21 @@ def undirected(edges: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(id, component) where component is the smallest id of the node's connected component.
 
-    Min-label propagation: each round every node takes the smallest label among
-    itself and its neighbours, until no label changes.
+    Min-label propagation with pointer jumping: each round every node takes the
+    smallest label among itself and its neighbours, then the label of that
+    label (labels always name a node of the same component). Jumping halves
+    label chains, so a long path of stations needs about log2(length) rounds
+    instead of its length.
     """
     adj = _cut(undirected(edges).join(nodes.select(F.col("id").alias("src")), "src", "left_semi"))
     labels = _cut(nodes.select("id", F.col("id").alias("component")).distinct())
     for _ in range(max_rounds):
         msgs = (adj.join(labels.withColumnRenamed("id", "src"), "src")
                 .select(F.col("dst").alias("id"), "component"))
-        new = labels.unionByName(msgs).groupBy("id").agg(F.min("component").alias("component"))
-        new = _cut(new)
+        prop = labels.unionByName(msgs).groupBy("id").agg(F.min("component").alias("component"))
+        hop = prop.select(F.col("id").alias("component"), F.col("component").alias("__via"))
+        new = _cut(prop.join(hop, "component", "left").select(
+            "id", F.least("component", F.coalesce("__via", "component")).alias("component")))
         changed = new.join(labels.withColumnRenamed("component", "__old"), "id").filter(
             F.col("component") != F.col("__old")).limit(1).count()
         labels = new

@@ -124,21 +124,24 @@ def station_summary(measures: DataFrame, located: DataFrame, georef: DataFrame,
                     as_of: dt.date = dt.date(2025, 1, 1), radius_km: float = 10.0) -> DataFrame:
     """One line per located station: last value, 7-day trend, aquifer, neighbours, properties, similar."""
     m = station_measures(measures, located).filter(F.col("ts") < F.lit(as_of).cast("timestamp"))
-    main = m.filter(F.col("parameter") == _main_parameter(F.col("theme")))
-    last = main.groupBy("theme", "station_code").agg(
-        F.max_by(F.struct("ts", "value"), "ts").alias("__l"))
-    week = main.filter(F.col("ts") >= F.lit(as_of - dt.timedelta(days=7)).cast("timestamp"))
-    trend = linear_trend(week, ["theme", "station_code"], as_of).select(
-        "theme", "station_code", F.col("slope_per_day").alias("trend_7d"))
-    props = m.groupBy("theme", "station_code").agg(F.countDistinct("parameter").alias("properties"))
+    # one pass over the station's measures: last main value, 7-day main trend, distinct parameters
+    main = F.col("parameter") == _main_parameter(F.col("theme"))
+    week = main & (F.col("ts") >= F.lit(as_of - dt.timedelta(days=7)).cast("timestamp"))
+    x = (F.unix_micros("ts") - F.unix_micros(F.lit(as_of).cast("timestamp"))) / 8.64e10
+    agg = m.groupBy("theme", "station_code").agg(
+        F.max_by(F.when(main, F.struct("ts", "value")), F.when(main, F.col("ts"))).alias("__l"),
+        F.regr_slope(F.when(week, F.col("value")), F.when(week, x)).alias("__slope"),
+        (F.min(F.when(week, F.col("ts"))) < F.max(F.when(week, F.col("ts")))).alias("__two"),
+        F.size(F.collect_set("parameter")).cast("bigint").alias("properties"))
+    per_station = _keyed(agg.select("theme", "station_code", "__l", "properties",
+                                    F.when(F.col("__two"), F.col("__slope")).alias("trend_7d")))
     nb = (station_pairs(located, radius_km).groupBy("source_a", "station_a").agg(F.count(F.lit(1)).alias("neighbours"))
           .select(F.col("source_a").alias("source"), F.col("station_a").alias("station_id"), "neighbours"))
     sim = (similar.groupBy("station_a").agg(F.count(F.lit(1)).alias("similar"))
            .select(F.lit("quality_groundwater").alias("source"), F.col("station_a").alias("station_id"), "similar"))
     base = located.select("source", "station_id").join(georef.select("source", "station_id", "water_body_id"),
                                                          ["source", "station_id"], "left")
-    j = (base.join(_keyed(last), ["source", "station_id"], "left").join(_keyed(trend), ["source", "station_id"], "left")
-         .join(_keyed(props), ["source", "station_id"], "left").join(nb, ["source", "station_id"], "left")
+    j = (base.join(per_station, ["source", "station_id"], "left").join(nb, ["source", "station_id"], "left")
          .join(sim, ["source", "station_id"], "left"))
     return j.select("source", "station_id", F.col("__l.ts").alias("last_ts"), F.col("__l.value").alias("last_value"),
                     "trend_7d", F.col("water_body_id").alias("aquifer_id"),

@@ -176,3 +176,60 @@ def test_stations_near_points(spark, world):
                 want[(p["station_id"], s["source"], s["station_id"])] = d
     assert set(got) == set(want) and want
     assert all(math.isclose(got[k], want[k], rel_tol=1e-9) for k in want)
+
+
+def test_spatial_correlation_and_clusters(spark, world):
+    root, _, located = world
+    from pyspark.sql import functions as F
+
+    radius = 150.0
+    got = {(r.station_a, r.station_b): r for r in Q.spatial_correlation(spark, root, radius_km=radius).collect()}
+    daily = {}
+    rows = (Q.measures(spark, root).filter("theme = 'piezo' AND parameter = 'level'")
+            .groupBy("station_code", F.to_date("ts").alias("d")).agg(F.avg("value").alias("v")).collect())
+    for r in rows:
+        daily.setdefault(r.station_code, {})[r.d] = r.v
+    piezo = [s for s in located if s["source"] == "piezo"]
+    want = {}
+    for a in piezo:
+        for b in piezo:
+            if a["station_id"] >= b["station_id"]:
+                continue
+            d = hav((a["longitude"], a["latitude"]), (b["longitude"], b["latitude"]))
+            da, db = daily.get(a["station_id"], {}), daily.get(b["station_id"], {})
+            days = sorted(set(da) & set(db))
+            if d <= radius and len(days) >= 3:
+                xs, ys = [da[k] for k in days], [db[k] for k in days]
+                mx, my = sum(xs) / len(xs), sum(ys) / len(ys)
+                sxx = sum((x - mx) ** 2 for x in xs)
+                syy = sum((y - my) ** 2 for y in ys)
+                sxy = sum((x - mx) * (y - my) for x, y in zip(xs, ys))
+                corr = sxy / math.sqrt(sxx * syy) if sxx > 0 and syy > 0 else None
+                want[(a["station_id"], b["station_id"])] = (d, len(days), corr)
+    assert set(got) == set(want) and want
+    for k, (d, n, c) in want.items():
+        g = got[k]
+        assert math.isclose(g.distance_km, d, rel_tol=1e-9) and g.shared_days == n
+        assert g.band_km == math.floor(d / 5) * 5
+        assert (c is None and g.correlation is None) or math.isclose(g.correlation, c, rel_tol=1e-6, abs_tol=1e-9)
+
+    clusters = {r.station_id: (r.cluster_id, r.cluster_size) for r in
+                Q.station_clusters(spark, root, radius_km=radius).collect()}
+    parent = {s["station_id"]: s["station_id"] for s in piezo}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for a in piezo:
+        for b in piezo:
+            if hav((a["longitude"], a["latitude"]), (b["longitude"], b["latitude"])) <= radius:
+                ra, rb = find(a["station_id"]), find(b["station_id"])
+                if ra != rb:
+                    parent[max(ra, rb)] = min(ra, rb)
+    groups = {}
+    for s in parent:
+        groups.setdefault(find(s), []).append(s)
+    want_c = {s: (min(g), len(g)) for g in groups.values() for s in g}
+    assert clusters == want_c

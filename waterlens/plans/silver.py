@@ -15,6 +15,7 @@ many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -78,16 +79,6 @@ def _load(df: DataFrame, feed: Feed, time_expr: Column, time_name: str, key: lis
     return LoadResult(latest.select(*columns), _quarantine(df, feed, req, kept.filter(F.col("__t").isNull())))
 
 
-def piezo_stage(level_records: DataFrame) -> DataFrame:
-    """Kept groundwater records of each landing in silver shape, with their arrival position."""
-    feed = FEEDS["level_records"]
-    return stage(level_records, feed, parse_utc(feed.date), "timestamp").select(*piezo_columns(), "page", "pos",
-                                                                                  "endpoint")
-
-
-PIEZO_KEY = ["station_id", "timestamp"]
-
-
 def piezo_columns() -> list[Column]:
     """Silver groundwater columns from a staged level record."""
     return [F.col("station_id"), F.col("timestamp"), utc_day("timestamp").alias("day"),
@@ -95,46 +86,91 @@ def piezo_columns() -> list[Column]:
             F.col("qualification").alias("quality_code"), F.col("landed_day")]
 
 
+@dataclass(frozen=True)
+class SilverTable:
+    """How one observation feed becomes its silver table."""
+
+    feed: str
+    time: Callable[[], Column]
+    key: tuple
+    columns: Callable[[], list]
+    tiebreak: tuple = ()
+    prepare: Callable[[DataFrame], DataFrame] = staticmethod(lambda df: df)
+
+    def load(self, df: DataFrame) -> LoadResult:
+        return _load(self.prepare(df), FEEDS[self.feed], self.time(), "timestamp", list(self.key), self.columns(),
+                     tiebreak=self.tiebreak)
+
+    def staged(self, df: DataFrame) -> DataFrame:
+        """Kept records of whole landings in silver shape, with their arrival position for merging."""
+        st = stage(self.prepare(df), FEEDS[self.feed], self.time(), "timestamp")
+        return st.select(*self.columns(), "page", "pos", *self.tiebreak)
+
+
+def _hydro_columns() -> list[Column]:
+    return [F.col("station_id"), F.col("timestamp"), utc_day("timestamp").alias("day"),
+            (F.col("debit") / 1000.0).alias("flow_rate"), (F.col("hauteur_eau") / 1000.0).alias("water_height"),
+            F.col("qualite_obs").alias("quality_code"), F.col("landed_day")]
+
+
+def _temperature_columns() -> list[Column]:
+    return [F.col("station_id"), F.col("timestamp"), utc_day("timestamp").alias("day"),
+            F.col("resultat").alias("temperature"), F.col("code_qualification").alias("quality_code"),
+            F.col("landed_day")]
+
+
+def _quality_columns() -> list[Column]:
+    return [F.col("source"), F.col("station_id"), F.col("timestamp"), utc_day("timestamp").alias("day"),
+            F.col("parameter_code"), F.col("libelle_parametre").alias("parameter_name"),
+            F.col("resultat").alias("value"), F.col("symbole_unite").alias("unit"),
+            F.col("code_remarque").alias("remark_code"),
+            F.col("limite_quantification").alias("quantification_limit"),
+            F.col("limite_detection").alias("detection_limit"), F.col("code_methode").alias("method_code"),
+            F.col("nom_laboratoire").alias("laboratory"), F.col("code_qualification").alias("quality_code"),
+            F.col("landed_day")]
+
+
+SILVER_TABLES = {
+    "piezo": SilverTable("level_records", lambda: parse_utc("date_mesure"), ("station_id", "timestamp"),
+                         piezo_columns, ("endpoint",)),
+    "hydro": SilverTable("flow_records", lambda: parse_utc("date_obs"), ("station_id", "timestamp"),
+                         _hydro_columns),
+    "temperature": SilverTable("temp_records", lambda: parse_date_and_clock("date_mesure_temp", "heure_mesure_temp"),
+                               ("station_id", "timestamp"), _temperature_columns),
+    "quality": SilverTable("lab_results", lambda: parse_utc("date_prelevement"),
+                           ("source", "station_id", "timestamp", "parameter_code"), _quality_columns, ("endpoint",),
+                           lambda df: df.withColumn("parameter_code", trim_all("code_parametre"))),
+}
+
+# Output column names of each silver observation table.
+SILVER_COLUMNS = {
+    "piezo": ["station_id", "timestamp", "day", "water_level", "measurement_method", "quality_code", "landed_day"],
+    "hydro": ["station_id", "timestamp", "day", "flow_rate", "water_height", "quality_code", "landed_day"],
+    "temperature": ["station_id", "timestamp", "day", "temperature", "quality_code", "landed_day"],
+    "quality": ["source", "station_id", "timestamp", "day", "parameter_code", "parameter_name", "value", "unit",
+                "remark_code", "quantification_limit", "detection_limit", "method_code", "laboratory",
+                "quality_code", "landed_day"],
+}
+
+
 def load_piezo(level_records: DataFrame) -> LoadResult:
     """Groundwater levels keyed by (station_id, timestamp), partitioned by UTC day."""
-    feed = FEEDS["level_records"]
-    return _load(level_records, feed, parse_utc(feed.date), "timestamp", PIEZO_KEY, piezo_columns(),
-                 tiebreak=("endpoint",))
+    return SILVER_TABLES["piezo"].load(level_records)
 
 
 def load_hydro(flow_records: DataFrame) -> LoadResult:
     """River gauges: height mm -> m, flow L/s -> m3/s, keyed by (station_id, timestamp)."""
-    feed = FEEDS["flow_records"]
-    return _load(flow_records, feed, parse_utc(feed.date), "timestamp", ["station_id", "timestamp"], [
-        F.col("station_id"), F.col("timestamp"), utc_day("timestamp").alias("day"),
-        (F.col("debit") / 1000.0).alias("flow_rate"), (F.col("hauteur_eau") / 1000.0).alias("water_height"),
-        F.col("qualite_obs").alias("quality_code"), F.col("landed_day")])
+    return SILVER_TABLES["hydro"].load(flow_records)
 
 
 def load_temperature(temp_records: DataFrame) -> LoadResult:
     """Water temperature: the date and hour fields joined into one UTC timestamp."""
-    feed = FEEDS["temp_records"]
-    ts = parse_date_and_clock("date_mesure_temp", "heure_mesure_temp")
-    return _load(temp_records, feed, ts, "timestamp", ["station_id", "timestamp"], [
-        F.col("station_id"), F.col("timestamp"), utc_day("timestamp").alias("day"),
-        F.col("resultat").alias("temperature"), F.col("code_qualification").alias("quality_code"),
-        F.col("landed_day")])
+    return SILVER_TABLES["temperature"].load(temp_records)
 
 
 def load_quality(lab_results: DataFrame) -> LoadResult:
     """Surface and groundwater analyses keyed by (source, station_id, timestamp, parameter_code)."""
-    feed = FEEDS["lab_results"]
-    df = lab_results.withColumn("parameter_code", trim_all("code_parametre"))
-    return _load(df, feed, parse_utc(feed.date), "timestamp",
-                 ["source", "station_id", "timestamp", "parameter_code"], [
-        F.col("source"), F.col("station_id"), F.col("timestamp"), utc_day("timestamp").alias("day"),
-        F.col("parameter_code"), F.col("libelle_parametre").alias("parameter_name"),
-        F.col("resultat").alias("value"), F.col("symbole_unite").alias("unit"),
-        F.col("code_remarque").alias("remark_code"),
-        F.col("limite_quantification").alias("quantification_limit"),
-        F.col("limite_detection").alias("detection_limit"), F.col("code_methode").alias("method_code"),
-        F.col("nom_laboratoire").alias("laboratory"), F.col("code_qualification").alias("quality_code"),
-        F.col("landed_day")], tiebreak=("endpoint",))
+    return SILVER_TABLES["quality"].load(lab_results)
 
 
 FLOW_CODES = ("1", "2", "3", "4")  # visible flow, no visible flow, dry, not observable

@@ -424,10 +424,9 @@ def daily_ingestion_run(spark: SparkSession, root: str, day: dt.date = dt.date(2
         kept = k if kept is None else kept.unionByName(k)
     B.write_bronze(kept, f"{lake}/bronze")
     batch_id = int(day.strftime("%Y%m%d"))
-    specs = {"level_records": I.piezo_spec(), "flow_records": I.silver_spec("hydro"),
-             "temp_records": I.silver_spec("temperature"), "lab_results": I.silver_spec("quality")}
-    for name, spec in specs.items():
-        I.IncrementalTable(spark, f"{lake}/silver/{name}", spec).process(feeds[name], batch_id)
+    for name, feed in (("piezo", "level_records"), ("hydro", "flow_records"), ("temperature", "temp_records"),
+                       ("quality", "lab_results")):
+        I.IncrementalTable(spark, f"{lake}/silver/{name}", I.silver_table_spec(name)).process(feeds[feed], batch_id)
     return B.landing_report(feeds).filter(F.col("landed_day") == F.lit(day))
 
 

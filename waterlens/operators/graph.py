@@ -1,9 +1,10 @@
 """Iterative graph operators on vertex and edge DataFrames.
 
-Each round is a join plus an aggregate; lineage is cut every round with a
-reliable checkpoint in the cluster's shared checkpoint folder, so a lost
-executor recomputes one round, not the whole loop. Loops stop when nothing
-changes and fail loudly if the round limit is reached first.
+Each round is a join plus an aggregate. Round results are persisted, and
+lineage is cut every few rounds with a reliable checkpoint in the cluster's
+shared checkpoint folder, so a lost executor recomputes at most a few rounds,
+never the whole loop. Loops stop when nothing changes and fail loudly if the
+round limit is reached first.
 """
 
 from __future__ import annotations
@@ -14,11 +15,27 @@ from pyspark.sql import functions as F
 from waterlens.session import shared_dir
 
 
+CUT_EVERY = 3  # rounds between reliable checkpoints
+
+
 def _cut(df: DataFrame) -> DataFrame:
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+BROADCAST_MAX_ROWS = 2_000_000  # adjacency rows up to which joins broadcast it
+
+
+def _sized(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast a materialised frame when its counted size is under the bound, else leave it shuffled."""
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def _keep(df: DataFrame, round_no: int) -> DataFrame:
+    """Persist a round's result; every CUT_EVERY rounds also checkpoint it to the shared folder."""
+    return _cut(df) if round_no % CUT_EVERY == 0 else df.persist()
+
+
 def undirected(edges: DataFrame) -> DataFrame:
     """Both directions of every edge (src, dst), self-loops and duplicates removed."""
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -34,15 +51,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     label chains, so a long path of stations needs about log2(length) rounds
     instead of its length.
     """
-    adj = _cut(undirected(edges).join(nodes.select(F.col("id").alias("src")), "src", "left_semi"))
+    adj = _sized(_cut(undirected(edges).join(nodes.select(F.col("id").alias("src")), "src", "left_semi")))
     labels = _cut(nodes.select("id", F.col("id").alias("component")).distinct())
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         msgs = (adj.join(labels.withColumnRenamed("id", "src"), "src")
                 .select(F.col("dst").alias("id"), "component"))
         prop = labels.unionByName(msgs).groupBy("id").agg(F.min("component").alias("component"))
         hop = prop.select(F.col("id").alias("component"), F.col("component").alias("__via"))
-        new = _cut(prop.join(hop, "component", "left").select(
-            "id", F.least("component", F.coalesce("__via", "component")).alias("component")))
+        new = _keep(prop.join(hop, "component", "left").select(
+            "id", F.least("component", F.coalesce("__via", "component")).alias("component")), round_no)
         changed = new.join(labels.withColumnRenamed("component", "__old"), "id").filter(
             F.col("component") != F.col("__old")).limit(1).count()
         labels = new
@@ -57,7 +74,7 @@ def transitive_closure(edges: DataFrame, max_depth: int) -> DataFrame:
     ``edges`` holds (child, parent). A node never becomes its own ancestor.
     """
     step = edges.select(F.col("child"), F.col("parent")).filter(F.col("child") != F.col("parent")).distinct()
-    step = _cut(step)
+    step = _sized(_cut(step))
     paths = step.select(F.col("child").alias("node"), F.col("parent").alias("ancestor"), F.lit(1).alias("depth"))
     frontier = paths
     paths = _cut(paths)
@@ -66,10 +83,10 @@ def transitive_closure(edges: DataFrame, max_depth: int) -> DataFrame:
                .select("node", F.col("parent").alias("ancestor"), F.lit(depth).alias("depth"))
                .filter(F.col("node") != F.col("ancestor")).distinct()
                .join(paths.select("node", "ancestor"), ["node", "ancestor"], "left_anti"))
-        nxt = _cut(nxt)
+        nxt = _keep(nxt, depth)
         if nxt.limit(1).count() == 0:
             break
-        paths = _cut(paths.unionByName(nxt))
+        paths = _keep(paths.unionByName(nxt), depth)
         frontier = nxt
     return paths
 
@@ -80,7 +97,7 @@ def shortest_path_lengths(vertices: DataFrame, edges: DataFrame, max_rounds: int
     All sources advance together: each round extends the frontier by one hop
     and drops pairs already reached.
     """
-    adj = _cut(undirected(edges))
+    adj = _sized(_cut(undirected(edges)))
     seen = _cut(vertices.select(F.col("id").alias("source"), F.col("id").alias("target"), F.lit(0).alias("dist")))
     frontier = seen
     for d in range(1, max_rounds + 1):
@@ -88,17 +105,17 @@ def shortest_path_lengths(vertices: DataFrame, edges: DataFrame, max_rounds: int
                .select("source", F.col("dst").alias("target")).distinct()
                .join(seen.select("source", "target"), ["source", "target"], "left_anti")
                .withColumn("dist", F.lit(d)))
-        nxt = _cut(nxt)
+        nxt = _keep(nxt, d)
         if nxt.limit(1).count() == 0:
             return seen.filter(F.col("dist") > 0)
-        seen = _cut(seen.unionByName(nxt))
+        seen = _keep(seen.unionByName(nxt), d)
         frontier = nxt
     raise RuntimeError(f"shortest paths did not converge in {max_rounds} rounds")
 
 
 def triangle_count(edges: DataFrame) -> DataFrame:
     """One-row frame with the number of triangles of the simple undirected graph."""
-    e = undirected(edges).filter(F.col("src") < F.col("dst"))
+    e = _sized(_cut(undirected(edges).filter(F.col("src") < F.col("dst"))))
     uv = e.select(F.col("src").alias("u"), F.col("dst").alias("v"))
     vw = e.select(F.col("src").alias("v"), F.col("dst").alias("w"))
     uw = e.select(F.col("src").alias("u"), F.col("dst").alias("w"))

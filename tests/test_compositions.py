@@ -221,3 +221,61 @@ def test_graph_metrics(spark, root):
     assert (g.vertices, g.edges, g.components) == (v, e, comps)
     assert _close(g.density, 2 * e / (v * (v - 1))) and _close(g.transitivity, 3 * tri / triples if triples else 0.0)
     assert _close(g.mean_path_length, dist_sum / pairs)
+
+
+def test_station_summary_and_profiles(spark, root):
+    import datetime as dt
+
+    from test_spatial_jobs import hav
+
+    located = Q.located(spark, root).collect()
+    georef = {(r.source, r.station_id): r.water_body_id for r in Q.georeference_stations(spark, root).collect()}
+    similar = defaultdict(int)
+    for r in Q.similar_stations(spark, root).collect():
+        similar[r.station_a] += 1
+    main = {"piezo": "level", "hydro": "flow", "temperature": "temperature", "quality_surface": "7340",
+            "quality_groundwater": "7340"}
+    keys = {(s.source, s.station_id) for s in located}
+    ms = defaultdict(list)
+    for m in Q.measures(spark, root).collect():
+        if (m.theme, m.station_code) in keys:
+            ms[(m.theme, m.station_code)].append(m)
+    as_of, week = dt.datetime(2025, 1, 1), dt.datetime(2024, 12, 25)
+    got = {(r.source, r.station_id): r for r in Q.station_summary(spark, root).collect()}
+    assert set(got) == keys
+    for s in located:
+        k = (s.source, s.station_id)
+        rows = [m for m in ms[k] if m.ts < as_of]
+        mains = [m for m in rows if m.parameter == main.get(s.source)]
+        g = got[k]
+        last = max(mains, key=lambda m: m.ts) if mains else None
+        assert (g.last_ts, g.last_value) == ((last.ts, last.value) if last else (None, None))
+        wk = [m for m in mains if m.ts >= week]
+        if len({m.ts for m in wk}) >= 2:
+            xs = [(m.ts - as_of).total_seconds() / 86400 for m in wk]
+            ys = [m.value for m in wk]
+            mx, my = sum(xs) / len(xs), sum(ys) / len(ys)
+            slope = sum((x - mx) * (y - my) for x, y in zip(xs, ys)) / sum((x - mx) ** 2 for x in xs)
+            assert math.isclose(g.trend_7d, slope, rel_tol=1e-6, abs_tol=1e-9)
+        else:
+            assert g.trend_7d is None
+        assert g.aquifer_id == georef.get(k)
+        assert g.properties == (len({m.parameter for m in rows}) if rows else None)
+        assert g.similar == (similar.get(s.station_id, 0) if s.source == "quality_groundwater" else 0)
+        nb = sum(1 for o in located if (o.source, o.station_id) != k
+                 and hav((s.longitude, s.latitude), (o.longitude, o.latitude)) <= 10.0)
+        assert g.neighbours == nb
+
+    prof = {(r.source, r.station_id): r for r in Q.station_profiles(spark, root).collect()}
+    assert set(prof) == keys
+    lo = dt.datetime(2024, 12, 2)
+    for s in located:
+        k = (s.source, s.station_id)
+        p = prof[k]
+        recent = sorted((m.ts, m.parameter, m.value) for m in ms[k] if lo <= m.ts < as_of)
+        assert [(x.ts, x.parameter, x.value) for x in p.recent] == recent
+        assert list(p.properties) == sorted({m.parameter for m in ms[k]})
+        nbs = sorted((hav((s.longitude, s.latitude), (o.longitude, o.latitude)), o.source, o.station_id)
+                     for o in located if (o.source, o.station_id) != k)
+        nbs = [(src, sid) for d, src, sid in nbs if d <= 10.0]
+        assert [(x.source, x.station_id) for x in p.neighbours] == nbs

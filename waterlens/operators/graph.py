@@ -31,9 +31,22 @@ def _sized(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def _keep(df: DataFrame, round_no: int) -> DataFrame:
-    """Persist a round's result; every CUT_EVERY rounds also checkpoint it to the shared folder."""
-    return _cut(df) if round_no % CUT_EVERY == 0 else df.persist()
+def _keep(df: DataFrame, round_no: int, *replaced: DataFrame) -> DataFrame:
+    """Materialise a round's result and release the frames it replaces.
+
+    Every CUT_EVERY rounds the result is checkpointed to the shared folder,
+    otherwise it is persisted and counted, so it is complete before the
+    replaced frames are unpersisted and cached data never grows with the
+    number of rounds.
+    """
+    if round_no % CUT_EVERY == 0:
+        kept = _cut(df)
+    else:
+        kept = df.persist()
+        kept.count()
+    for old in replaced:
+        old.unpersist()
+    return kept
 
 
 def undirected(edges: DataFrame) -> DataFrame:
@@ -62,6 +75,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             "id", F.least("component", F.coalesce("__via", "component")).alias("component")), round_no)
         changed = new.join(labels.withColumnRenamed("component", "__old"), "id").filter(
             F.col("component") != F.col("__old")).limit(1).count()
+        labels.unpersist()
         labels = new
         if changed == 0:
             return labels
@@ -86,7 +100,7 @@ def transitive_closure(edges: DataFrame, max_depth: int) -> DataFrame:
         nxt = _keep(nxt, depth)
         if nxt.limit(1).count() == 0:
             break
-        paths = _keep(paths.unionByName(nxt), depth)
+        paths = _keep(paths.unionByName(nxt), depth, paths, frontier)
         frontier = nxt
     return paths
 
@@ -108,7 +122,7 @@ def shortest_path_lengths(vertices: DataFrame, edges: DataFrame, max_rounds: int
         nxt = _keep(nxt, d)
         if nxt.limit(1).count() == 0:
             return seen.filter(F.col("dist") > 0)
-        seen = _keep(seen.unionByName(nxt), d)
+        seen = _keep(seen.unionByName(nxt), d, seen, frontier)
         frontier = nxt
     raise RuntimeError(f"shortest paths did not converge in {max_rounds} rounds")
 

@@ -1,6 +1,6 @@
 """Union and intersection areas on the real layers against numerical integration.
 
-The reference integrates membership over a fine lon/lat grid with numpy (cell
+The check integrates membership over a fine lon/lat grid with numpy (cell
 area R²·Δλ·Δsin φ). Its regions have straight lon/lat edges while the job
 measures great-circle edges between the result's vertices, so the two agree to
 about a percent on shapes spanning degrees.

@@ -1,6 +1,6 @@
 """Spatial jobs against an independent pure-Python computation on the small tables.
 
-The reference side parses WKT with a regular expression, tests containment
+The independent side parses WKT with a regular expression, tests containment
 with the even-odd rule, measures point-to-edge distance by dense sampling of
 each edge, and measures areas by fan triangulation with signed spherical
 triangles, so it shares no code with the Spark expressions.

@@ -42,13 +42,15 @@ def shared_dir(spark: SparkSession) -> str:
     On a cluster the setting is required. A local-mode session without it (a
     developer machine or a test) gets a fresh scratch folder of its own.
     """
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder for this job")
-        path = tempfile.mkdtemp(prefix="waterlens-", dir="/tmp")
-    spark.sparkContext.setCheckpointDir(path)
-    return spark.sparkContext.getCheckpointDir().rstrip("/") if spark.sparkContext.getCheckpointDir() else path
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        path = spark.conf.get("spark.checkpoint.dir", None)
+        if not path:
+            if not context.master.startswith("local"):
+                raise RuntimeError("spark.checkpoint.dir must name a shared folder for this job")
+            path = tempfile.mkdtemp(prefix="waterlens-", dir="/tmp")
+        context.setCheckpointDir(path)
+    return context.getCheckpointDir().rstrip("/")
 
 
 def job_dir(spark: SparkSession, job: str) -> str:

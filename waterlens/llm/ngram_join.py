@@ -14,21 +14,27 @@ groups are compared in full.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waterlens.llm.components import connected_components
 from waterlens.llm.store import stored
 from waterlens.llm.text import mix, shingle_sets, text_pieces
 
-#: A token is frequent when it is in this share of the documents. The frequent tokens are then at most the
-#: mean set size divided by this share, whatever the size of the corpus, and are sent to every task.
+#: Words and shingles are counted in this many slots by hash. The counts only order the tokens, so tokens that
+#: share a slot cost a little time and never a link. The tables sent to the tasks have this size for any corpus.
+SLOT_BITS = 20
+#: A shingle is frequent when its slot is met in more than this share of the documents.
 FREQUENT_SHARE = 0.002
+#: Words below this share of all words (as a power of two) count as rare.
+RARE_WORD_BITS = 16
 
 SIDE_LARGER, SIDE_SMALLER = 1, 2
+FREQUENT = np.uint64(1 << 63)
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -46,41 +52,46 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     scanned = stored(docs.mapInArrow(
         lambda batches: _scan(batches, words),
-        "doc_id long, n_shingles long, set_a long, set_b long, token long, documents long"), "shingle-sets")
+        "doc_id long, n_shingles long, set_a long, set_b long, spread binary, kind int, slot int, met long"), "shingle-sets")
     sets = scanned.where("doc_id is not null").select("doc_id", "n_shingles", "set_a", "set_b")
-    frequent = _frequent_tokens(scanned, sets.count())
     classes = sets.where("n_shingles > 0").groupBy("n_shingles", "set_a", "set_b").agg(F.min("doc_id").alias("leader"))
 
-    shipped = docs.sparkSession.sparkContext.broadcast(frequent)
+    order = docs.sparkSession.sparkContext.broadcast(RareFirst(*_slot_tables(scanned)))
     keys = docs.mapInArrow(
-        lambda batches: _index(batches, words, percent, shipped.value),
+        lambda batches: _index(batches, words, percent, order.value),
         "doc_id long, size int, rare int, keys array<long>")
     keys = keys.join(classes.select(F.col("leader").alias("doc_id")).distinct(), "doc_id", "left_semi")
     keys = keys.dropDuplicates(["doc_id", "size", "rare"]).select("doc_id", "size", "rare", F.explode("keys").alias("key"))
-    keys = keys.select("doc_id", "size", "rare", F.shiftright("key", 2).alias("key"), F.expr("key & 3").alias("sides"))
-
-    together = Window.partitionBy("key")
-    hub = F.min(F.struct("rare", "doc_id", "size", "sides")).over(together)
-    met = stored(keys.select("*", hub.alias("hub"), F.max("doc_id").over(together).alias("last"),
-                             F.min("doc_id").over(together).alias("first"))
-                 .where("first < last").drop("first", "last"), "index")
-    members = stored(docs.join(met.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
-        lambda batches: _tokens(batches, words), "doc_id long, tokens binary"), "tokens")
-    members = members.dropDuplicates(["doc_id"])
-
-    with_hub = met.where("doc_id != hub.doc_id").where(_may_link("", "hub.", percent))
-    links = _verified(with_hub.select(F.col("hub.doc_id").alias("a"), F.col("doc_id").alias("b")), members, percent)
-    links = stored(links, "links")
-    groups = connected_components(links)
-
-    labelled = met.drop("hub").join(groups, F.col("doc_id") == F.col("vertex"), "left")
+    keys = keys.select("doc_id", "size", "rare", F.shiftright("key", 2).alias("key"), F.expr("cast(key & 3 as int)").alias("sides"))
+
+    met = stored(keys.repartition("key").mapInArrow(
+        _meet, "key long, doc_id long, size int, sides int, hub long, hub_size int, hub_sides int"), "index")
+    spreads = scanned.where("n_shingles > 0").select("doc_id", "spread").join(
+        met.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    spreads = stored(spreads, "spreads")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) that reach the similarity: an upper bound first, then the exact count."""
+        pairs = _joined(pairs.distinct(), spreads, "spread").mapInArrow(
+            lambda batches: _may_reach(batches, percent), "a long, b long")
+        pairs = stored(pairs, "candidates")
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        tokens = docs.join(ids, "doc_id", "left_semi").mapInArrow(
+            lambda batches: _tokens(batches, words), "doc_id long, tokens binary").dropDuplicates(["doc_id"])
+        return stored(_joined(pairs, stored(tokens, "tokens"), "tokens").mapInArrow(
+            lambda batches: _reach(batches, percent), "a long, b long"), "links")
+
+    with_hub = met.where("doc_id != hub").where(_may_link("", "hub_", percent))
+    links = linked(with_hub.select(F.col("hub").alias("a"), F.col("doc_id").alias("b")))
+
+    labelled = met.join(connected_components(links), F.col("doc_id") == F.col("vertex"), "left")
     labelled = labelled.select("key", "doc_id", "size", "sides", F.coalesce("component", "doc_id").alias("component"))
     mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     labelled = labelled.join(mixed.where("low < high").select("key"), "key")
-    left, right = (labelled.select("key", F.struct("doc_id", "size", "sides", "component").alias(side)) for side in "xy")
-    apart = left.join(right, "key").where("x.component < y.component").where(_may_link("x.", "y.", percent))
-    apart = apart.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-    more = _verified(apart, members, percent)
+    left, right = (labelled.select("key", *(F.col(c).alias(f"{side}_{c}") for c in ("doc_id", "size", "sides", "component")))
+                   for side in "xy")
+    apart = left.join(right, "key").where("x_component < y_component").where(_may_link("x_", "y_", percent))
+    more = linked(apart.select(F.least("x_doc_id", "y_doc_id").alias("a"), F.greatest("x_doc_id", "y_doc_id").alias("b")))
 
     groups = connected_components(links.union(more))
     classes = classes.join(groups, F.col("leader") == F.col("vertex"), "left").select(
@@ -89,69 +100,125 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def _joined(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
+    """Add ``column`` of both documents of each pair."""
+    for side in "ab":
+        pairs = pairs.join(table.select(F.col("doc_id").alias(side), F.col(column).alias(f"{column}_{side}")), side)
+    return pairs.select("a", "b", f"{column}_a", f"{column}_b")
+
+
 def _may_link(x: str, y: str, percent: int) -> str:
     """The smaller set must have the key on its smaller side, the larger one on its larger side."""
     fits = "({0}size <= {1}size and {0}size * 100 >= {1}size * {2} and {0}sides & 2 != 0 and {1}sides & 1 != 0)"
     return f"{fits.format(x, y, percent)} or {fits.format(y, x, percent)}"
 
 
-def _verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets reach the similarity, counted exactly."""
-    pairs = pairs.distinct()
-    for side in "ab":
-        pairs = pairs.join(members.select(F.col("doc_id").alias(side), F.col("tokens").alias(f"tokens_{side}")), side)
-    return pairs.select("a", "b", "tokens_a", "tokens_b").mapInArrow(
-        lambda batches: _compare(batches, percent), "a long, b long")
+def _may_reach(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Keep pairs whose tokens, counted in 64 ranges of the hash, could still overlap enough."""
+    for batch in batches:
+        x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, 64) for c in ("spread_a", "spread_b"))
+        shared = np.minimum(x, y).sum(1, dtype=np.int64)
+        total = x.sum(1, dtype=np.int64) + y.sum(1, dtype=np.int64)
+        yield batch.select(["a", "b"]).filter(pa.array(100 * shared >= percent * (total - shared)))
 
 
-def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+def _reach(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Keep pairs whose sets reach the similarity."""
     for batch in batches:
         keep = []
         for x, y in zip(batch.column("tokens_a"), batch.column("tokens_b")):
-            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-            both = np.concatenate((x, y))
-            both.sort(kind="stable")
+            both = np.frombuffer(x.as_buffer().to_pybytes() + y.as_buffer().to_pybytes(), np.uint64)
+            both = np.sort(both)
             shared = int(np.count_nonzero(both[1:] == both[:-1]))
             keep.append(100 * shared >= percent * (len(both) - shared))
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of one partition by key, the rows whose key several documents have, each with the key's hub.
+
+    The hub is the document with the fewest rare tokens: in a family of edited copies, that is the original.
+    """
+    batches = list(batches)
+    if not batches:
+        return
+    table = pa.Table.from_batches(batches)
+    key, doc, size, rare, sides = (table.column(c).to_numpy() for c in ("key", "doc_id", "size", "rare", "sides"))
+    order = np.lexsort((doc, rare, key))
+    key = key[order]
+    starts = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
+    lengths = np.diff(np.append(starts, len(key)))
+    hub, several = np.repeat(order[starts], lengths), np.repeat(lengths > 1, lengths)
+    order, hub, key = order[several], hub[several], key[several]
+    columns = [key, doc[order], size[order], sides[order], doc[hub], size[hub], sides[hub]]
+    yield from pa.table(columns, ["key", "doc_id", "size", "sides", "hub", "hub_size", "hub_sides"]).to_batches(1 << 16)
+
+
 def _scan(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """Size and 128-bit identity of every set, then the tokens that are frequent in this partition."""
-    names = ["doc_id", "n_shingles", "set_a", "set_b", "token", "documents"]
-    counts = (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-    seen = 0
+    """Size and 128-bit identity of every set, then the slots that are often met in this partition."""
+    names = ["doc_id", "n_shingles", "set_a", "set_b", "spread", "kind", "slot", "met"]
+    slots = 1 << SLOT_BITS
+    word_counts, shingle_counts, documents = np.zeros(slots, np.int64), np.zeros(slots, np.int64), 0
+
+    def count(joined, hashes):
+        np.add.at(word_counts, _slot(hashes), 1)
+        return joined
+
     for batch in batches:
-        ids = batch.column("doc_id")
         for first, offsets, data in text_pieces(batch.column("text")):
-            sets = shingle_sets(data, offsets, words)
+            sets = shingle_sets(data, offsets, words, count)
             identity = np.array([[len(s), np.bitwise_xor.reduce(mix(s)), s.sum(dtype=np.uint64)] for s in sets],
-                                np.uint64).view(np.int64)
+                                np.uint64).view(np.int64).T.copy()
+            np.add.at(shingle_counts, _slot(np.concatenate(sets)), 1)
+            spread = pa.array([np.bincount(s >> np.uint64(58), minlength=64).astype(np.uint32).tobytes() for s in sets])
+            documents += len(sets)
             none = pa.nulls(len(sets), pa.int64())
-            yield pa.RecordBatch.from_arrays([ids.slice(first, len(sets)), *(pa.array(c) for c in identity.T.copy()),
-                                              none, none], names)
-            seen += len(sets)
-            counts = _add_counts(counts, np.concatenate(sets), int(seen * FREQUENT_SHARE / 4))
-    frequent = counts[1] >= max(2, seen * FREQUENT_SHARE / 2)
-    none = pa.nulls(int(frequent.sum()), pa.int64())
-    yield pa.RecordBatch.from_arrays([none, none, none, none, pa.array(counts[0][frequent].view(np.int64)),
-                                      pa.array(counts[1][frequent])], names)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, len(sets)), *map(pa.array, identity),
+                                              spread, none.cast(pa.int32()), none.cast(pa.int32()), none], names)
+    total = int(word_counts.sum())
+    for kind, counts, least in ((WORDS, word_counts, total >> RARE_WORD_BITS),
+                                (SHINGLES, shingle_counts, documents * FREQUENT_SHARE / 2)):
+        often = np.flatnonzero(counts > max(1, least))
+        slot = np.append(often, -1).astype(np.int32)
+        met = np.append(counts[often], total if kind == WORDS else documents)
+        none = pa.nulls(len(slot), pa.int64())
+        yield pa.RecordBatch.from_arrays([none, none, none, none, pa.nulls(len(slot), pa.binary()), pa.array(np.full(len(slot), kind, np.int32)),
+                                          pa.array(slot), pa.array(met)], names)
+
+
+WORDS, SHINGLES = 0, 1
+
+
+def _slot(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def _slot_tables(scanned: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Weight of each word slot (0 is rare), and whether each shingle slot is frequent."""
+    sums = scanned.where("slot is not null").groupBy("kind", "slot").agg(F.sum("met").alias("met")).toPandas()
+    weights, frequent = np.zeros(1 << SLOT_BITS, np.uint8), np.zeros(1 << SLOT_BITS, bool)
+    for kind, rows in sums.groupby("kind"):
+        total = max(1, int(rows.met[rows.slot < 0].iloc[0]))
+        rows = rows[rows.slot >= 0]
+        if kind == WORDS:
+            weights[rows.slot] = np.clip(np.log2(rows.met / total) + RARE_WORD_BITS, 0, RARE_WORD_BITS - 1)
+        else:
+            frequent[rows.slot] = rows.met >= max(8, total * FREQUENT_SHARE)
+    return weights, frequent
 
 
-def _add_counts(counts: tuple, tokens: np.ndarray, least: int) -> tuple:
-    """Add a piece's tokens to the running counts, forgetting those that stay far below the share."""
-    found, times = np.unique(tokens, return_counts=True)
-    kept, at = np.unique(np.concatenate((counts[0], found)), return_inverse=True)
-    total = np.bincount(at, np.concatenate((counts[1], times)), len(kept)).astype(np.int64)
-    stay = total > min(least, 8)
-    return kept[stay], total[stay]
+@dataclass
+class RareFirst:
+    """Sorts shingles: rare ones by how common their words are, then the frequent ones, marked by the top bit."""
 
+    weights: np.ndarray
+    frequent: np.ndarray
 
-def _frequent_tokens(scanned: DataFrame, documents: int) -> np.ndarray:
-    """The frequent tokens, sorted. Any choice gives the same links; a good one keeps the index small."""
-    tokens = scanned.where("token is not null").groupBy("token").agg(F.sum("documents").alias("documents"))
-    tokens = tokens.where(F.col("documents") >= max(8, documents * FREQUENT_SHARE)).select("token").toArrow()
-    return np.sort(tokens.column("token").to_numpy().astype(np.int64).view(np.uint64))
+    def __call__(self, joined: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        weights = self.weights[_slot(hashes)].astype(np.uint64)
+        words = len(hashes) - len(joined) + 1
+        rank = sum(weights[k:len(joined) + k] for k in range(words)) * np.uint64(31) // np.uint64(words * (RARE_WORD_BITS - 1))
+        return self.frequent[_slot(joined)].astype(np.uint64) << np.uint64(63) | rank << np.uint64(58) | joined >> np.uint64(6)
 
 
 def _tokens(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -162,23 +229,13 @@ def _tokens(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Record
                                              ["doc_id", "tokens"])
 
 
-def _index(batches: Iterator[pa.RecordBatch], words: int, percent: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _index(batches: Iterator[pa.RecordBatch], words: int, percent: int, order: RareFirst) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, offsets, data in text_pieces(batch.column("text")):
-            sets = shingle_sets(data, offsets, words)
+            sets = shingle_sets(data, offsets, words, order)
             sizes = np.array([len(s) for s in sets])
-            tokens = np.concatenate(sets)
-            if len(frequent):
-                at = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)
-                common = frequent[at] == tokens
-            else:
-                common = np.zeros(len(tokens), bool)
-            keys, rare, end = [], [], 0
-            for tokens_of in sets:
-                marks = common[end:end + len(tokens_of)]
-                end += len(tokens_of)
-                rare.append(len(tokens_of) - int(marks.sum()))
-                keys.append(index_keys(tokens_of[~marks], tokens_of[marks], percent))
+            rare = [int(np.searchsorted(s, FREQUENT)) for s in sets]
+            keys = [index_keys(s[:n], s[n:], percent) for s, n in zip(sets, rare)]
             ends = np.concatenate(([0], np.cumsum([len(k) for k in keys]))).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys).view(np.int64)))
             yield pa.RecordBatch.from_arrays(

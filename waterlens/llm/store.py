@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from waterlens.session import job_dir
@@ -20,8 +17,3 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
-
-def batches_of(schema: pa.Schema, columns: list, rows: int = 1 << 16) -> Iterator[pa.RecordBatch]:
-    """Cut long result columns into record batches of bounded size."""
-    table = pa.table(columns, schema=schema)
-    yield from table.to_batches(max_chunksize=rows)

@@ -1,24 +1,24 @@
 """Whole texts as NumPy arrays: bytes, words and word shingles of an Arrow string column.
 
-Texts are handled in pieces of about a megabyte, so a task's memory does not depend on the number of rows in
+Texts are handled in pieces of a quarter of a megabyte, so a task's memory does not depend on the number of rows in
 a batch; only a single text longer than that makes a longer piece.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 
 #: Words are runs of bytes other than space, tab, line feed, vertical tab, form feed and carriage return.
-IS_GAP = np.zeros(256, bool)
-IS_GAP[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
-#: A-Z to a-z; every other byte stays.
-LOWER = np.arange(256, dtype=np.uint8)
-LOWER[65:91] += 32
+IN_WORD = np.ones(256, bool)
+IN_WORD[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
+#: Value of every byte in a hash, the same for A-Z as for a-z, and its own for every byte.
+LOWER, EXACT = np.arange(1, 257, dtype=np.uint64), np.arange(1, 257, dtype=np.uint64)
+LOWER[65:91] += np.uint64(32)
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _powers = {}
@@ -55,28 +55,33 @@ def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the finaliser of SplitMix64)."""
     values = values ^ (values >> np.uint64(30))
-    values = values * np.uint64(0xBF58476D1CE4E5B9)
-    values = values ^ (values >> np.uint64(27))
-    values = values * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> np.uint64(27)
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> np.uint64(31)
+    return values
 
 
-def prefix_hashes(data: np.ndarray) -> np.ndarray:
-    """Running polynomial hash: the hash of bytes i..j follows from two of its values."""
+def prefix_hashes(data: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """Running polynomial hash with ``value`` of each byte: the hash of bytes i..j follows from two entries."""
     up, _ = powers(len(data))
     running = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up, out=running[1:])
+    terms = value[data]
+    terms *= up
+    np.cumsum(terms, out=running[1:])
     return running
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Begin and end of every word, and the number of words before each row's start."""
-    inside = ~IS_GAP[data]
+    inside = IN_WORD[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     begins, ends = inside.copy(), inside.copy()
-    begins[1:] &= ~inside[:-1] | edge[1:-1]
-    ends[:-1] &= ~inside[1:] | edge[1:-1]
+    turns = inside[1:] != inside[:-1]
+    turns |= edge[1:-1]
+    begins[1:] &= turns
+    ends[:-1] &= turns
     begin = np.flatnonzero(begins)
     return begin, np.flatnonzero(ends) + 1, np.searchsorted(begin, offsets)
 
@@ -84,30 +89,40 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hash of every word without regard to the case of A-Z, and the word offsets of the rows."""
     begin, end, rows = word_spans(data, offsets)
-    running = prefix_hashes(LOWER[data])
+    running = prefix_hashes(data, LOWER)
     _, down = powers(len(data))
     return mix((running[end] - running[begin]) * down[begin]) if len(begin) else np.zeros(0, np.uint64), rows
 
 
-def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> list[np.ndarray]:
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; on short arrays much faster than np.unique."""
+    if len(values) < 2:
+        return values
+    values = np.sort(values)
+    return values[np.concatenate(([True], values[1:] != values[:-1]))]
+
+
+def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int, order: Callable | None = None) -> list[np.ndarray]:
     """Each row's distinct shingles of ``words`` words as sorted hashes.
 
     A text with fewer words has one shingle, its whole word sequence; a text without words has none.
+    ``order`` may turn the hashes of the shingles, given with those of the words, into others that sort by choice.
     """
     hashes, rows = word_hashes(data, offsets)
-    if len(hashes) >= words:
-        joined = np.zeros(len(hashes) - words + 1, np.uint64)
-        for k in range(words):
-            joined = mix(joined + hashes[k:len(hashes) - words + 1 + k])
+    joined = np.zeros(max(0, len(hashes) - words + 1), np.uint64)
+    for k in range(words if len(joined) else 0):
+        joined = mix(joined + hashes[k:len(joined) + k])
+    if order and len(joined):
+        joined = order(joined, hashes)
     sets = []
-    for first, last in zip(rows[:-1], rows[1:]):
+    for first, last in zip(rows[:-1].tolist(), rows[1:].tolist()):
         if last - first >= words:
-            sets.append(np.unique(joined[first:last - words + 1]))
+            sets.append(distinct(joined[first:last - words + 1]))
         elif last > first:
             whole = np.array([last - first], np.uint64)
             for value in hashes[first:last]:
                 whole = mix(whole + value)
             sets.append(whole)
         else:
-            sets.append(np.zeros(0, np.uint64))
+            sets.append(joined[:0])
     return sets

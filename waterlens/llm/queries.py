@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waterlens.llm.mixing import mix_sources
 from waterlens.llm.ngram_join import near_duplicates
+from waterlens.llm.sharding import shard_documents
+from waterlens.llm.snapshots import format_chats
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -14,3 +17,18 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return near_duplicates(_table(spark, root, "documents"), words=3, percent=90)
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents dealt to 24 equal shards by their id."""
+    return shard_documents(_table(spark, root, "documents"), [1.0] * 24)
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Words that a mix of all sources takes from each document."""
+    return mix_sources(_table(spark, root, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def formatted_chats(spark: SparkSession, root: str) -> DataFrame:
+    """Logged conversations without their earlier snapshots, as training text."""
+    return format_chats(_table(spark, root, "conversations"))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from waterlens.llm.hamming_search import nearest_vectors
+from waterlens.llm.language import identify_languages
 from waterlens.llm.mixing import mix_sources
 from waterlens.llm.ngram_join import near_duplicates
 from waterlens.llm.sharding import shard_documents
@@ -32,3 +35,19 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
 def formatted_chats(spark: SparkSession, root: str) -> DataFrame:
     """Logged conversations without their earlier snapshots, as training text."""
     return format_chats(_table(spark, root, "conversations"))
+
+
+def _remainder(divisor: int) -> Column:
+    """A fixed split of the documents by their id."""
+    return F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(divisor))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding."""
+    vectors = _table(spark, root, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them."""
+    return identify_languages(_table(spark, root, "documents"), _remainder(4) == 2)

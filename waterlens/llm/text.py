@@ -16,9 +16,11 @@ PIECE_BYTES = 1 << 18
 #: Words are runs of bytes other than space, tab, line feed, vertical tab, form feed and carriage return.
 IN_WORD = np.ones(256, bool)
 IN_WORD[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
-#: Value of every byte in a hash, the same for A-Z as for a-z, and its own for every byte.
-LOWER, EXACT = np.arange(1, 257, dtype=np.uint64), np.arange(1, 257, dtype=np.uint64)
-LOWER[65:91] += np.uint64(32)
+#: A-Z as a-z; every other byte stays.
+FOLDED = np.arange(256, dtype=np.uint8)
+FOLDED[65:91] += 32
+#: Masks of the first 0 to 8 bytes of a little-endian number.
+_FIRST = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _powers = {}
@@ -62,11 +64,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def prefix_hashes(data: np.ndarray, value: np.ndarray) -> np.ndarray:
-    """Running polynomial hash with ``value`` of each byte: the hash of bytes i..j follows from two entries."""
+def prefix_hashes(data: np.ndarray) -> np.ndarray:
+    """Running polynomial hash: the hash of bytes i..j follows from two of its values."""
     up, _ = powers(len(data))
     running = np.zeros(len(data) + 1, np.uint64)
-    terms = value[data]
+    terms = data.astype(np.uint64)
+    terms += np.uint64(1)
     terms *= up
     np.cumsum(terms, out=running[1:])
     return running
@@ -89,9 +92,19 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hash of every word without regard to the case of A-Z, and the word offsets of the rows."""
     begin, end, rows = word_spans(data, offsets)
-    running = prefix_hashes(data, LOWER)
-    _, down = powers(len(data))
-    return mix((running[end] - running[begin]) * down[begin]) if len(begin) else np.zeros(0, np.uint64), rows
+    folded = np.zeros(len(data) + 8, np.uint8)
+    np.take(FOLDED, data, out=folded[:len(data)])
+    eights = np.ndarray(len(data) + 1, "<u8", folded, strides=(1,))  # the eight bytes from every position on
+    length = end - begin
+    hashes = mix((eights[begin] & _FIRST[np.minimum(length, 8)]) + length.astype(np.uint64))
+    longer = np.flatnonzero(length > 8)
+    done = 8
+    while len(longer):
+        rest = length[longer] - done
+        hashes[longer] = mix(hashes[longer] * np.uint64(_BASE) + (eights[begin[longer] + done] & _FIRST[np.minimum(rest, 8)]))
+        longer = longer[rest > 8]
+        done += 8
+    return hashes, rows
 
 
 def distinct(values: np.ndarray) -> np.ndarray:

@@ -9,6 +9,7 @@ from waterlens.llm.hamming_search import nearest_vectors
 from waterlens.llm.language import identify_languages
 from waterlens.llm.mixing import mix_sources
 from waterlens.llm.ngram_join import near_duplicates
+from waterlens.llm.quality import score_quality
 from waterlens.llm.sharding import shard_documents
 from waterlens.llm.snapshots import format_chats
 
@@ -51,3 +52,10 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Language of every document, learned from three quarters of them."""
     return identify_languages(_table(spark, root, "documents"), _remainder(4) == 2)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learned from two thirds of the labels."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    scored = score_quality(docs, _table(spark, root, "labels"), _remainder(3) == 1)
+    return scored.select("doc_id", "held_out", "score", "predicted")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waterlens.llm.decontamination import find_leaks
 from waterlens.llm.hamming_search import nearest_vectors
 from waterlens.llm.language import identify_languages
 from waterlens.llm.mixing import mix_sources
@@ -59,3 +60,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents").select("doc_id", "text")
     scored = score_quality(docs, _table(spark, root, "labels"), _remainder(3) == 1)
     return scored.select("doc_id", "held_out", "score", "predicted")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold benchmark passages, with the passages."""
+    return find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))

@@ -21,12 +21,14 @@ from waterlens.llm.text import text_pieces, word_hashes
 STEP_WORDS = 16
 #: Benchmark items searched for at a time; each block of items reads the documents once.
 ITEM_BLOCK = 4096
-RANK = 128
+RANK = 96
 #: Words of the items are found through a table of this many slots by hash; items' words in more than this share
 #: of the items say nothing about where a passage comes from.
-SLOT_BITS, COMMON_SHARE = 20, 0.1
+SLOT_BITS, COMMON_SHARE = 20, 0.01
 #: Cosine from which a passage is checked; a 16-word item inside a 32-word passage has about 0.7.
-CANDIDATE_COSINE = 0.42
+CANDIDATE_COSINE = 0.5
+#: Least part of the item's weight, along its own direction, that a passage must hold.
+LEAST_WEIGHT = 0.4
 
 #: Share of an item's words that must follow each other in the document, and the smaller share that is enough
 #: when the answer is there too.
@@ -48,6 +50,7 @@ class Items:
         self.ids, self.words = ids, _hashes(texts)
         last = [words[-max(1, len(words) // 4):] for words in self.words]
         self.answers = [own if len(own) else end for own, end in zip(_hashes(answers), last)]
+        self.places, self.answer_places = ([word_places(words) for words in lists] for lists in (self.words, self.answers))
         slots = [np.unique(words >> np.uint64(64 - SLOT_BITS)) for words in self.words]
         terms, items = np.unique(np.concatenate([np.zeros(0, np.uint64), *slots]), return_counts=True)
         telling = terms[items <= max(1, len(ids) * COMMON_SHARE)].astype(np.int64)
@@ -97,17 +100,21 @@ def _sketch(batches: Iterator[pa.RecordBatch], items: Items) -> np.ndarray:
     return sums
 
 
-def common_subsequence(words: np.ndarray, other: np.ndarray) -> int:
-    """Length of the longest common subsequence, with one bit per word of ``words``."""
+def word_places(words: np.ndarray) -> dict[int, int]:
+    """The places of every word as bits."""
     places = {}
     for k, word in enumerate(words.tolist()):
         places[word] = places.get(word, 0) | 1 << k
-    full = (1 << len(words)) - 1
+    return places
+
+
+def common_subsequence(places: dict[int, int], length: int, other: np.ndarray) -> int:
+    """Length of the longest common subsequence of ``length`` words, given by their places, with ``other``."""
+    full = (1 << length) - 1
     free = full
-    for word in other.tolist():
-        if hit := places.get(word):
-            free = (free + (free & hit) | free & ~hit) & full
-    return len(words) - free.bit_count()
+    for hit in filter(None, map(places.get, other.tolist())):
+        free = (free + (free & hit) | free & ~hit) & full
+    return length - free.bit_count()
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -146,11 +153,14 @@ def _find(docs: DataFrame, items: Items, schema: str) -> DataFrame:
     own = own @ np.random.default_rng(1).normal(size=(own.shape[1], RANK)).astype(np.float32)
     own *= strength / max(1e-9, np.linalg.norm(own, axis=0).mean())
     basis = orthonormal(rarity[:, None] * (sums[:, :RANK] + own)) * rarity[:, None]
-    targets = unit(np.array([basis[items.telling(words)[1]].sum(0) for words in items.words])).astype(np.float32)
-    space = docs.sparkSession.sparkContext.broadcast((basis, targets))
+    targets = np.array([basis[items.telling(words)[1]].sum(0) for words in items.words])
+    # A passage inside a long item can only hold its share of the item's weight.
+    inside = np.minimum(1, 2 * STEP_WORDS / np.array([len(words) for words in items.words]))
+    least = np.maximum(LEAST_WEIGHT * inside * np.linalg.norm(targets, axis=1), 1e-6)
+    space = docs.sparkSession.sparkContext.broadcast((basis, unit(targets), least))
 
     def search(batches):
-        items, (basis, targets) = shipped.value, space.value
+        items, (basis, targets, least) = shipped.value, space.value
         names = schema.replace(",", "").split()[::2]
         for batch in batches:
             ids, out = batch.column("doc_id"), []
@@ -162,17 +172,18 @@ def _find(docs: DataFrame, items: Items, schema: str) -> DataFrame:
                 row_of = np.repeat(np.arange(len(offsets) - 1), np.diff(first_step))
                 joined = np.append(row_of[1:] == row_of[:-1], False)
                 passages = sums[:-1] + sums[1:] * joined[:, None]
-                near = unit(passages) @ targets.T >= CANDIDATE_COSINE
+                products = passages @ targets.T
+                near = (products >= CANDIDATE_COSINE * np.linalg.norm(passages, axis=1, keepdims=True)) & (products >= least)
                 seen = {}
                 for passage, item in zip(*np.nonzero(near)):
                     row = row_of[passage]
                     begin = rows[row] + (passage - first_step[row]) * STEP_WORDS
                     length = len(items.words[item])
                     window = hashes[max(rows[row], begin - length):min(rows[row + 1], begin + 2 * STEP_WORDS + length)]
-                    overlap = common_subsequence(items.words[item], window) / length
+                    overlap = common_subsequence(items.places[item], length, window) / length
                     if overlap >= PARAPHRASE and overlap > seen.get((row, item), (0,))[0]:
-                        answer = items.answers[item]
-                        seen[row, item] = overlap, common_subsequence(answer, window) >= ANSWER * len(answer)
+                        answer = len(items.answers[item])
+                        seen[row, item] = overlap, common_subsequence(items.answer_places[item], answer, window) >= ANSWER * answer
                 out += [(ids[first + int(row)].as_py(), items.ids[item], overlap, answer)
                         for (row, item), (overlap, answer) in seen.items() if overlap >= SAME or answer]
             columns = list(zip(*out)) if out else [[]] * 4

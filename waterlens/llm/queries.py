@@ -11,6 +11,7 @@ from waterlens.llm.language import identify_languages
 from waterlens.llm.mixing import mix_sources
 from waterlens.llm.ngram_join import near_duplicates
 from waterlens.llm.quality import score_quality
+from waterlens.llm.repeats import remove_repeats
 from waterlens.llm.sharding import shard_documents
 from waterlens.llm.snapshots import format_chats
 
@@ -65,3 +66,9 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold benchmark passages, with the passages."""
     return find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the strings that repeat earlier text."""
+    cut = remove_repeats(_table(spark, root, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

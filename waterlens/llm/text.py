@@ -22,8 +22,7 @@ FOLDED[65:91] += 32
 #: Masks of the first 0 to 8 bytes of a little-endian number.
 _FIRST = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
 
-_BASE = 0x9E3779B97F4A7C15 | 1
-_powers = {}
+_BASE = 0x9E3779B97F4A7C15
 
 
 def text_pieces(column: pa.Array, limit: int = PIECE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -43,17 +42,6 @@ def text_pieces(column: pa.Array, limit: int = PIECE_BYTES) -> Iterator[tuple[in
         first = last
 
 
-def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base modulo 2**64, and their inverses."""
-    if len(_powers.get("up", ())) < length:
-        size = max(length, PIECE_BYTES + 1)
-        for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            _powers[name] = np.cumprod(steps, dtype=np.uint64)
-    return _powers["up"][:length], _powers["down"][:length]
-
-
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the finaliser of SplitMix64)."""
     values = values ^ (values >> np.uint64(30))
@@ -64,15 +52,9 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def prefix_hashes(data: np.ndarray) -> np.ndarray:
-    """Running polynomial hash: the hash of bytes i..j follows from two of its values."""
-    up, _ = powers(len(data))
-    running = np.zeros(len(data) + 1, np.uint64)
-    terms = data.astype(np.uint64)
-    terms += np.uint64(1)
-    terms *= up
-    np.cumsum(terms, out=running[1:])
-    return running
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from every position on as one number; zeros follow the end."""
+    return np.ndarray(len(data) + 1, "<u8", np.concatenate((data, np.zeros(8, np.uint8))), strides=(1,))
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -92,9 +74,7 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hash of every word without regard to the case of A-Z, and the word offsets of the rows."""
     begin, end, rows = word_spans(data, offsets)
-    folded = np.zeros(len(data) + 8, np.uint8)
-    np.take(FOLDED, data, out=folded[:len(data)])
-    eights = np.ndarray(len(data) + 1, "<u8", folded, strides=(1,))  # the eight bytes from every position on
+    eights = eight_bytes(FOLDED[data])
     length = end - begin
     hashes = mix((eights[begin] & _FIRST[np.minimum(length, 8)]) + length.astype(np.uint64))
     longer = np.flatnonzero(length > 8)

@@ -2,8 +2,9 @@
 
 Two equal strings of 100 bytes choose the same anchor in themselves, the 32 bytes with the smallest hash, so only
 places with equal anchors are compared. Most of them also agree in all bytes that a string through the anchor can
-reach, and are settled by a hash of these bytes. Around the ends of repeats they differ; there a suffix order of
-the bytes themselves, bounded to 100 bytes, tells which strings were seen before.
+reach, and are settled by a hash of these bytes. Around the ends of repeats they differ; there every 100-byte string
+gets a name by doubling, as in the construction of a suffix array, and equal names tell which were seen before.
+The only error left is a collision of 64-bit hashes at equal anchors.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from waterlens.llm.text import eight_bytes, mix, text_pieces
 LENGTH, GRAM = 100, 32
 #: Offsets of an anchor inside a string that contains it.
 PLACES = LENGTH - GRAM + 1
-#: Bytes around anchors that are put in order at a time; all places of one anchor stay together.
-ORDER_BYTES = 1 << 20
+#: Bytes around anchors that are named at a time; all places of one anchor stay together.
+NAMED_BYTES = 1 << 20
 
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
@@ -110,19 +111,17 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                             ["anchor", "doc_id", "begin", "bytes"]).to_batches(1 << 14)
 
 
-def bounded_order(data: np.ndarray) -> np.ndarray:
-    """Rank of the ``LENGTH`` bytes from every position on; equal strings have equal ranks. Zeros follow the end."""
-    rank, reach = np.unique(eight_bytes(data)[:-1].byteswap(), return_inverse=True)[1], 8
+def window_names(data: np.ndarray) -> np.ndarray:
+    """A 64-bit name of the ``LENGTH`` bytes from every position on, built by doubling: equal strings, equal names."""
+    names, reach = eight_bytes(data)[:-1].copy(), 8
     while reach < LENGTH:
         step = min(reach, LENGTH - reach)
-        later = np.zeros_like(rank)
-        later[:-step] = rank[step:] + 1
-        rank = np.unique(rank * (len(rank) + 1) + later, return_inverse=True)[1]
+        names = mix(names[:-step] * _FACTORS[0] + names[step:])
         reach += step
-    return rank
+    return names
 
 
-def _order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _partly_seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of one partition by anchor: the strings around each anchor that were seen earlier around it."""
     batches = list(batches)
     if not batches:
@@ -131,6 +130,7 @@ def _order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     anchor, doc, begin = (table.column(c).to_numpy() for c in ("anchor", "doc_id", "begin"))
     order = np.lexsort((begin, doc, anchor))
     anchor, doc, begin = anchor[order], doc[order], begin[order]
+    number = np.unique(doc, return_inverse=True)[1]
     texts = table.column("bytes").take(order).to_pylist()
     ends = np.cumsum([len(text) for text in texts])
     groups = np.append(np.flatnonzero(np.insert(anchor[1:] != anchor[:-1], 0, True)), len(anchor))
@@ -138,20 +138,21 @@ def _order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     while first < len(anchor):
         done = ends[first - 1] if first else 0
         last = groups[np.searchsorted(groups, first, "right")]
-        last = max(last, groups[np.searchsorted(groups, np.searchsorted(ends, done + ORDER_BYTES), "right") - 1])
+        last = max(last, groups[np.searchsorted(groups, np.searchsorted(ends, done + NAMED_BYTES), "right") - 1])
         data = np.frombuffer(b"".join(texts[first:last]), np.uint8)
         stops = ends[first:last] - done
         place = np.repeat(np.arange(first, last), np.diff(stops, prepend=0))
         at = np.flatnonzero(np.arange(len(data)) + LENGTH <= stops[place - first])
-        _, group = np.unique(anchor[first:last], return_inverse=True)
-        key = bounded_order(data)[at] * (len(group) + 1) + group[place[at] - first]
-        start = at + (begin[first:last] - np.insert(stops[:-1], 0, 0))[place[at] - first]  # in the document
-        by_key = np.lexsort((start, doc[place[at]], key))
-        new = np.insert(key[by_key][1:] != key[by_key][:-1], 0, True)[:len(at)]
-        earliest = by_key[np.flatnonzero(new)[np.cumsum(new) - 1]]
-        # Places may overlap, so a string may stand here several times and still be its own first sight.
+        start = at + (begin[first:last] - np.insert(stops[:-1], 0, 0))[place[at] - first]
+        # Places may overlap, so a string can stand here twice; where it stands in the documents tells.
+        stand = number[place[at]] << 32 | start
+        names = mix(window_names(data)[at] + anchor[place[at]].view(np.uint64))
+        by_name = np.argsort(names)
+        names, stand = names[by_name], stand[by_name]
+        new = np.insert(names[1:] != names[:-1], 0, True)[:len(at)]
         seen = np.zeros(len(at), bool)
-        seen[by_key] = (start[by_key] != start[earliest]) | (doc[place[at]][by_key] != doc[place[at]][earliest])
+        if len(at):
+            seen[by_name] = stand > np.minimum.reduceat(stand, np.flatnonzero(new))[np.cumsum(new) - 1]
         at = at[seen]
         if len(at):
             breaks = np.flatnonzero(np.insert((at[1:] != at[:-1] + 1) | (place[at[1:]] != place[at[:-1]]), 0, True))
@@ -198,7 +199,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     open_ = found.where("anchor is not null").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "begin", "end")).alias("places"))
     open_ = docs.dropDuplicates(["doc_id"]).join(open_, "doc_id").mapInArrow(
         _extract, "anchor long, doc_id long, begin long, bytes binary")
-    partly = open_.repartition("anchor").mapInArrow(_order, "doc_id long, begin long, end long")
+    partly = open_.repartition("anchor").mapInArrow(_partly_seen, "doc_id long, begin long, end long")
 
     spans = found.where("anchor is null").select("doc_id", "begin", "end").union(partly).distinct()
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.shiftleft("begin", 32).bitwiseOR(F.col("end"))).alias("spans"))

@@ -10,6 +10,7 @@ from waterlens.llm.hamming_search import nearest_vectors
 from waterlens.llm.language import identify_languages
 from waterlens.llm.mixing import mix_sources
 from waterlens.llm.ngram_join import near_duplicates
+from waterlens.llm.private_data import KINDS, find_private_data
 from waterlens.llm.quality import score_quality
 from waterlens.llm.repeats import remove_repeats
 from waterlens.llm.sharding import shard_documents
@@ -72,3 +73,19 @@ def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the strings that repeat earlier text."""
     cut = remove_repeats(_table(spark, root, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def private_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data per document: counts and a digest of what the patterns find, and all spans."""
+    found = find_private_data(_table(spark, root, "documents"))
+    usual = F.filter("spans", lambda span: span["usual"])
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(usual, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(counted, KINDS),
+        F.sha2(joined(usual).cast("binary"), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))

@@ -23,7 +23,7 @@ KINDS = ("email", "ip", "card", "phone")
 NONE = len(KINDS)
 
 #: Documents with mentions that the field is learned from, and how sure it must be of a mention.
-TRAINING_ROWS, SURE = 2048, 0.95
+TRAINING_ROWS, SURE = 2048, 0.9
 #: Weights of equal labels along chain and skip links before anything is learned, and of no label for a mention on
 #: its own: without other evidence a repeat has its partner's label, and any other mention has none.
 EXPECTED, ALONE = np.array([0.0, 8.0]), 4.0
@@ -102,7 +102,8 @@ def mentions_of(text: str, known: list[tuple[int, int, int]]) -> Mentions:
             if bare[-SAME_END:] in last:
                 skips.append((last[bare[-SAME_END:]], k))
             last[bare[-SAME_END:]] = k
-    chain = np.column_stack((np.arange(len(spans) - 1), np.arange(1, len(spans)))) if len(spans) > 1 else np.zeros((0, 2), int)
+    repeats = set(skips)
+    chain = np.array([(k, k + 1) for k in range(len(spans) - 1) if (k, k + 1) not in repeats], int).reshape(-1, 2)
     return Mentions([s[:2] for s in spans], features, np.array([s[2] for s in spans], int), chain, np.array(skips, int).reshape(-1, 2))
 
 

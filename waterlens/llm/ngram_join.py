@@ -33,7 +33,9 @@ FREQUENT_SHARE = 0.002
 #: Words below this share of all words (as a power of two) count as rare.
 RARE_WORD_BITS = 16
 
-SIDE_LARGER, SIDE_SMALLER = 1, 2
+#: What the lowest bits of a key say: the side of a pair that it counts for, and that it stands for one token.
+SIDE_LARGER, SIDE_SMALLER, SINGLE = 1, 2, 4
+_KEY = ~np.uint64(7)
 FREQUENT = np.uint64(1 << 63)
 
 
@@ -62,10 +64,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         "doc_id long, size int, rare int, keys array<long>")
     keys = keys.join(classes.select(F.col("leader").alias("doc_id")).distinct(), "doc_id", "left_semi")
     keys = keys.dropDuplicates(["doc_id", "size", "rare"]).select("doc_id", "size", "rare", F.explode("keys").alias("key"))
-    keys = keys.select("doc_id", "size", "rare", F.shiftright("key", 2).alias("key"), F.expr("cast(key & 3 as int)").alias("sides"))
+    keys = keys.select("doc_id", "size", "rare", F.shiftright("key", 3).alias("key"), F.expr("cast(key & 7 as int)").alias("sides"))
 
     met = stored(keys.repartition("key").mapInArrow(
-        _meet, "key long, doc_id long, size int, sides int, hub long, hub_size int, hub_sides int"), "index")
+        _meet, "key long, doc_id long, size int, rare int, sides int, hub long, hub_size int, hub_sides int"), "index")
     spreads = scanned.where("n_shingles > 0").select("doc_id", "spread").join(
         met.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     spreads = stored(spreads, "spreads")
@@ -84,14 +86,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     with_hub = met.where("doc_id != hub").where(_may_link("", "hub_", percent))
     links = linked(with_hub.select(F.col("hub").alias("a"), F.col("doc_id").alias("b")))
 
-    labelled = met.join(connected_components(links), F.col("doc_id") == F.col("vertex"), "left")
-    labelled = labelled.select("key", "doc_id", "size", "sides", F.coalesce("component", "doc_id").alias("component"))
+    # Single tokens that met no other document are missing in every partner.
+    alone = F.least("rare", F.expr(f"size - cast(ceil({percent} * size / 100) as int) + 1")) - F.sum(F.expr(f"(sides & {SINGLE}) div {SINGLE}"))
+    known = met.groupBy("doc_id", "size", "rare").agg(alone.alias("alone"))
+    known = known.join(connected_components(links), F.col("doc_id") == F.col("vertex"), "left").select(
+        "doc_id", "alone", F.coalesce("component", "doc_id").alias("component"))
+    labelled = met.select("key", "doc_id", "size", "sides").join(known, "doc_id")
     mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    labelled = labelled.join(mixed.where("low < high").select("key"), "key")
-    left, right = (labelled.select("key", *(F.col(c).alias(f"{side}_{c}") for c in ("doc_id", "size", "sides", "component")))
-                   for side in "xy")
-    apart = left.join(right, "key").where("x_component < y_component").where(_may_link("x_", "y_", percent))
-    more = linked(apart.select(F.least("x_doc_id", "y_doc_id").alias("a"), F.greatest("x_doc_id", "y_doc_id").alias("b")))
+    labelled = labelled.join(mixed.where("low < high").select("key"), "key").join(spreads, "doc_id")
+    apart = labelled.repartition("key").mapInArrow(lambda batches: _apart(batches, percent), "a long, b long")
+    more = linked(apart)
 
     groups = connected_components(links.union(more))
     classes = classes.join(groups, F.col("leader") == F.col("vertex"), "left").select(
@@ -122,6 +126,32 @@ def _may_reach(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.R
         yield batch.select(["a", "b"]).filter(pa.array(100 * shared >= percent * (total - shared)))
 
 
+def _apart(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Of one partition by key: pairs of different groups that share a key and could still be similar."""
+    batches = list(batches)
+    if not batches:
+        return
+    table = pa.Table.from_batches(batches).sort_by("key")
+    key, doc, size, sides, component, alone = (
+        table.column(c).to_numpy().astype(np.int64) for c in ("key", "doc_id", "size", "sides", "component", "alone"))
+    spread = np.frombuffer(b"".join(table.column("spread").to_pylist()), np.uint32).reshape(-1, 64)
+    starts = np.append(np.flatnonzero(np.insert(key[1:] != key[:-1], 0, True)), len(key))
+    for start, end in zip(starts[:-1], starts[1:]):
+        rows = max(1, (1 << 20) // (end - start))
+        for first in range(start, end, rows):
+            x, y = np.ogrid[first:min(first + rows, end), start:end]
+            fits = (component[x] != component[y]) & ((size[x] < size[y]) | (size[x] == size[y]) & (doc[x] < doc[y]))
+            fits &= (sides[x] & SIDE_SMALLER > 0) & (sides[y] & SIDE_LARGER > 0) & (size[x] * 100 >= size[y] * percent)
+            fits &= (alone[x] + alone[y]) * (100 + percent) <= (size[x] + size[y]) * (100 - percent)
+            x, y = np.nonzero(fits)
+            x, y = x + first, y + start
+            shared = np.minimum(spread[x], spread[y]).sum(1, dtype=np.int64)
+            reach = (100 + percent) * shared >= percent * (size[x] + size[y])
+            if reach.any():
+                x, y = doc[x[reach]], doc[y[reach]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
+
+
 def _reach(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Keep pairs whose sets reach the similarity."""
     for batch in batches:
@@ -150,8 +180,8 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     lengths = np.diff(np.append(starts, len(key)))
     hub, several = np.repeat(order[starts], lengths), np.repeat(lengths > 1, lengths)
     order, hub, key = order[several], hub[several], key[several]
-    columns = [key, doc[order], size[order], sides[order], doc[hub], size[hub], sides[hub]]
-    yield from pa.table(columns, ["key", "doc_id", "size", "sides", "hub", "hub_size", "hub_sides"]).to_batches(1 << 16)
+    columns = [key, doc[order], size[order], rare[order], sides[order], doc[hub], size[hub], sides[hub]]
+    yield from pa.table(columns, ["key", "doc_id", "size", "rare", "sides", "hub", "hub_size", "hub_sides"]).to_batches(1 << 16)
 
 
 def _scan(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -244,7 +274,7 @@ def _index(batches: Iterator[pa.RecordBatch], words: int, percent: int, order: R
 
 
 def index_keys(rare: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """Index keys of one set; the two lowest bits say on which sides of a pair the key counts.
+    """Index keys of one set; the three lowest bits are the marks above.
 
     As the smaller set of a pair it may lack fewer tokens than as the larger one, so its prefix is shorter.
     Classes of frequent tokens follow the size of the larger set, rounded down to a power of two; a smaller set
@@ -255,7 +285,7 @@ def index_keys(rare: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarr
         return np.zeros(0, np.uint64)
     as_larger = size + (-percent * size // 100)
     as_smaller = size + (-2 * percent * size // (100 + percent))
-    singles = rare[:as_larger + 1] & ~np.uint64(3) | np.uint64(SIDE_LARGER)
+    singles = rare[:as_larger + 1] & _KEY | np.uint64(SIDE_LARGER | SINGLE)
     singles[:as_smaller + 1] |= np.uint64(SIDE_SMALLER)
     keys = [singles]
     if len(frequent) and len(rare) <= as_larger:
@@ -263,7 +293,7 @@ def index_keys(rare: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarr
         larger = _pairs(frequent, as_larger + 1 - len(rare), level, percent) | np.uint64(SIDE_LARGER)
         if len(rare) <= as_smaller:
             smaller = _pairs(frequent, as_smaller + 1 - len(rare), level, percent)
-            larger[np.isin(larger & ~np.uint64(3), smaller)] |= np.uint64(SIDE_SMALLER)
+            larger[np.isin(larger & _KEY, smaller)] |= np.uint64(SIDE_SMALLER)
             top = (100 * size // percent).bit_length()
             if top != level:
                 keys.append(_pairs(frequent, as_smaller + 1 - len(rare), top, percent) | np.uint64(SIDE_SMALLER))
@@ -285,4 +315,4 @@ def _pairs(frequent: np.ndarray, needed: int, level: int, percent: int) -> np.nd
     while step < len(tokens) and (same := group[step:] == group[:-step]).any():
         keys.append(mix(mix(tokens[:-step][same] + np.uint64(level)) + tokens[step:][same]))
         step += 1
-    return np.concatenate(keys) & ~np.uint64(3)
+    return np.concatenate(keys) & _KEY

@@ -225,15 +225,15 @@ def _slot(hashes: np.ndarray) -> np.ndarray:
 
 def _slot_tables(scanned: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Weight of each word slot (0 is rare), and whether each shingle slot is frequent."""
-    sums = scanned.where("slot is not null").groupBy("kind", "slot").agg(F.sum("met").alias("met")).toPandas()
+    sums = scanned.where("slot is not null").groupBy("kind", "slot").agg(F.sum("met").alias("met"))
+    totals = dict(sums.where("slot < 0").select("kind", "met").collect())
+    least = {WORDS: max(1, totals.get(WORDS, 0) >> RARE_WORD_BITS), SHINGLES: max(8, totals.get(SHINGLES, 0) * FREQUENT_SHARE)}
+    often = sums.where("slot >= 0").where(
+        f"kind = {WORDS} and met >= {least[WORDS]} or kind = {SHINGLES} and met >= {least[SHINGLES]}").toArrow()
+    kind, slot, met = (often.column(c).to_numpy() for c in ("kind", "slot", "met"))
     weights, frequent = np.zeros(1 << SLOT_BITS, np.uint8), np.zeros(1 << SLOT_BITS, bool)
-    for kind, rows in sums.groupby("kind"):
-        total = max(1, int(rows.met[rows.slot < 0].iloc[0]))
-        rows = rows[rows.slot >= 0]
-        if kind == WORDS:
-            weights[rows.slot] = np.clip(np.log2(rows.met / total) + RARE_WORD_BITS, 0, RARE_WORD_BITS - 1)
-        else:
-            frequent[rows.slot] = rows.met >= max(8, total * FREQUENT_SHARE)
+    weights[slot[kind == WORDS]] = np.clip(np.log2(met[kind == WORDS] / max(1, totals.get(WORDS, 0))) + RARE_WORD_BITS, 0, RARE_WORD_BITS - 1)
+    frequent[slot[kind == SHINGLES]] = True
     return weights, frequent
 
 

@@ -82,7 +82,8 @@ def orphan_station_keys(stations: DataFrame, feeds: dict[str, DataFrame]) -> Dat
                 .groupBy("source_table", "source", "station_code").agg(F.count(F.lit(1)).alias("rows")))
         part = used.join(declared, ["source", "station_code"], "left_anti").drop("source")
         out = part if out is None else out.unionByName(part)
-    return out.select("source_table", "station_code", "rows")
+    # a code may be missing under several sources of one feed
+    return out.groupBy("source_table", "station_code").agg(F.sum("rows").alias("rows"))
 
 
 def run_health(fetch_log: DataFrame, target: float = 0.98) -> DataFrame:

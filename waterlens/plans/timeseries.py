@@ -81,7 +81,7 @@ def stations_last_observation(stations: DataFrame, silver_by_source: dict[str, D
 
 def station_freshness(last_obs: DataFrame, as_of: dt.datetime, max_lag_hours: float = 24.0) -> DataFrame:
     """Hours since the last observation at ``as_of`` and whether it exceeds the lag."""
-    hours = (F.unix_micros(F.lit(as_of).cast("timestamp")) - F.unix_micros("last_observation")) / 3.6e9
+    hours = (F.unix_micros(F.lit(as_of.isoformat(" ")).cast("timestamp")) - F.unix_micros("last_observation")) / 3.6e9
     return last_obs.select(
         "source", "station_id", "last_observation", hours.alias("hours_since"),
         (F.col("last_observation").isNull() | (hours > max_lag_hours)).alias("stale"))

@@ -112,7 +112,7 @@ def station_freshness(spark: SparkSession, root: str, as_of: dt.datetime = dt.da
                       max_lag_hours: float = 24.0, sources=("piezo", "hydro", "temperature")) -> DataFrame:
     s = silver_by_source(spark, root)
     last = T.stations_last_observation(load_stations(spark, root), {k: s[k] for k in sources},
-                                       as_of=F.lit(as_of).cast("timestamp"))
+                                       as_of=F.lit(as_of.isoformat(" ")).cast("timestamp"))
     return T.station_freshness(last, as_of, max_lag_hours)
 
 

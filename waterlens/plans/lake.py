@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waterlens.operators.storage import write_partitions
 
 def write_timeseries(df: DataFrame, path: str, partition: str = "day", sort_by=("station_id", "timestamp")) -> None:
     """Write a table partitioned by day, replacing only the partitions present in ``df``.
@@ -20,9 +21,7 @@ def write_timeseries(df: DataFrame, path: str, partition: str = "day", sort_by=(
     Rows of one day are grouped by station (and time) inside each file, so
     Parquet min/max statistics prune station and time predicates.
     """
-    (df.repartition(partition).sortWithinPartitions(partition, *sort_by)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("compression", "zstd").partitionBy(partition).parquet(path))
+    write_partitions(df, path, [partition], sort_by)
 
 
 def compact(spark: SparkSession, path: str, as_of: dt.date, group_by=("station_id",), order_by=("timestamp",),
@@ -37,9 +36,7 @@ def compact(spark: SparkSession, path: str, as_of: dt.date, group_by=("station_i
     stage = staging or f"{path.rstrip('/')}_compact_{uuid.uuid4().hex[:8]}"
     old.write.mode("overwrite").parquet(stage)
     staged = spark.read.parquet(stage)
-    (staged.repartition(partition).sortWithinPartitions(partition, *group_by, *order_by)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
-     .partitionBy(partition).parquet(path))
+    write_partitions(staged, path, [partition], [*group_by, *order_by])
     return spark.read.parquet(path)
 
 

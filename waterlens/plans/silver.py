@@ -88,7 +88,12 @@ def piezo_columns() -> list[Column]:
 
 @dataclass(frozen=True)
 class SilverTable:
-    """How one observation feed becomes its silver table."""
+    """How one observation feed becomes its silver table.
+
+    ``key`` names the merge key before ``columns`` are chosen, ``output_key`` the
+    same key in the output where it differs; ``day`` is the output column that
+    stored tables are partitioned by.
+    """
 
     feed: str
     time: Callable[[], Column]
@@ -96,15 +101,19 @@ class SilverTable:
     columns: Callable[[], list]
     tiebreak: tuple = ()
     prepare: Callable[[DataFrame], DataFrame] = staticmethod(lambda df: df)
+    time_name: str = "timestamp"
+    day: str = "day"
+    required: tuple | None = None
+    output_key: tuple | None = None
 
-    def load(self, df: DataFrame) -> LoadResult:
-        return _load(self.prepare(df), FEEDS[self.feed], self.time(), "timestamp", list(self.key), self.columns(),
-                     tiebreak=self.tiebreak)
+    def load(self, df: DataFrame, extra: tuple = ()) -> LoadResult:
+        return _load(self.prepare(df), FEEDS[self.feed], self.time(), self.time_name, list(self.key),
+                     [*self.columns(), *extra], self.required, self.tiebreak)
 
     def staged(self, df: DataFrame) -> DataFrame:
-        """Kept records of whole landings in silver shape, with their arrival position for merging."""
-        st = stage(self.prepare(df), FEEDS[self.feed], self.time(), "timestamp")
-        return st.select(*self.columns(), "page", "pos", *self.tiebreak)
+        """Kept records of whole landings in silver shape, with their day and arrival position for merging."""
+        st = stage(self.prepare(df), FEEDS[self.feed], self.time(), self.time_name, self.required)
+        return st.select(*self.columns(), "page", "pos", *self.tiebreak).withColumn("day", F.col(self.day))
 
 
 def _hydro_columns() -> list[Column]:
@@ -130,6 +139,31 @@ def _quality_columns() -> list[Column]:
             F.col("landed_day")]
 
 
+FLOW_CODES = ("1", "2", "3", "4")  # visible flow, no visible flow, dry, not observable
+
+
+def _survey_columns() -> list[Column]:
+    code = F.trim(F.col("code_ecoulement"))
+    return [F.col("station_id"), F.col("obs_date"), F.col("code_campagne").alias("campaign_code"),
+            F.col("type_campagne").alias("campaign_type"), F.when(code.isin(*FLOW_CODES), code).alias("flow_code"),
+            F.col("libelle_ecoulement").alias("flow_label"), F.col("landed_day")]
+
+
+def _bio_columns() -> list[Column]:
+    return [F.col("station_id"), F.col("index_code"), F.col("operation_date"),
+            F.col("code_operation").alias("operation_code"), F.col("libelle_indice").alias("index_label"),
+            F.col("resultat_indice").alias("value"), F.col("code_qualification").alias("quality_code"),
+            F.col("landed_day")]
+
+
+def _withdrawal_columns() -> list[Column]:
+    return [F.col("station_id").alias("point_id"), F.col("period_start"),
+            parse_date("date_fin_periode").alias("period_end"), F.col("annee").cast("int").alias("year"),
+            F.col("volume").alias("volume_m3"), F.col("code_usage").alias("usage_code"),
+            F.col("code_type_milieu").alias("environment"), F.col("longitude"), F.col("latitude"),
+            F.col("landed_day")]
+
+
 SILVER_TABLES = {
     "piezo": SilverTable("level_records", lambda: parse_utc("date_mesure"), ("station_id", "timestamp"),
                          piezo_columns, ("endpoint",)),
@@ -140,6 +174,16 @@ SILVER_TABLES = {
     "quality": SilverTable("lab_results", lambda: parse_utc("date_prelevement"),
                            ("source", "station_id", "timestamp", "parameter_code"), _quality_columns, ("endpoint",),
                            lambda df: df.withColumn("parameter_code", trim_all("code_parametre"))),
+    "flow_surveys": SilverTable("flow_surveys", lambda: parse_date("date_obs"), ("station_id", "obs_date"),
+                                _survey_columns, time_name="obs_date", day="obs_date"),
+    "bio_indices": SilverTable("bio_indices", lambda: parse_date("date_operation"),
+                               ("station_id", "index_code", "operation_date"), _bio_columns,
+                               prepare=lambda df: df.withColumn("index_code", trim_all("code_indice")),
+                               time_name="operation_date", day="operation_date",
+                               required=("code_station", "code_indice", "date_operation")),
+    "withdrawals": SilverTable("withdrawals", lambda: parse_date("date_debut_periode"),
+                               ("station_id", "period_start"), _withdrawal_columns, time_name="period_start",
+                               day="period_start", output_key=("point_id", "period_start")),
 }
 
 # Output column names of each silver observation table.
@@ -150,6 +194,12 @@ SILVER_COLUMNS = {
     "quality": ["source", "station_id", "timestamp", "day", "parameter_code", "parameter_name", "value", "unit",
                 "remark_code", "quantification_limit", "detection_limit", "method_code", "laboratory",
                 "quality_code", "landed_day"],
+    "flow_surveys": ["station_id", "obs_date", "campaign_code", "campaign_type", "flow_code", "flow_label",
+                     "landed_day"],
+    "bio_indices": ["station_id", "index_code", "operation_date", "operation_code", "index_label", "value",
+                    "quality_code", "landed_day"],
+    "withdrawals": ["point_id", "period_start", "period_end", "year", "volume_m3", "usage_code", "environment",
+                    "longitude", "latitude", "landed_day"],
 }
 
 
@@ -173,19 +223,10 @@ def load_quality(lab_results: DataFrame) -> LoadResult:
     return SILVER_TABLES["quality"].load(lab_results)
 
 
-FLOW_CODES = ("1", "2", "3", "4")  # visible flow, no visible flow, dry, not observable
-
-
 def load_flow_surveys(flow_surveys: DataFrame) -> LoadResult:
     """Low-flow survey observations per (station_id, obs_date); invalid flow codes set aside."""
     feed = FEEDS["flow_surveys"]
-    code = F.trim(F.col("code_ecoulement"))
-    res = _load(flow_surveys, feed, parse_date(feed.date), "obs_date", ["station_id", "obs_date"], [
-        F.col("station_id"), F.col("obs_date"), F.col("code_campagne").alias("campaign_code"),
-        F.col("type_campagne").alias("campaign_type"),
-        F.when(code.isin(*FLOW_CODES), code).alias("flow_code"),
-        F.col("libelle_ecoulement").alias("flow_label"), F.col("landed_day"),
-        F.col("page"), F.col("pos")])
+    res = SILVER_TABLES["flow_surveys"].load(flow_surveys, (F.col("page"), F.col("pos")))
     invalid = res.silver.filter(F.col("flow_code").isNull()).select(
         F.lit(feed.table).alias("source_table"), "landed_day", F.lit(feed.endpoint).alias("endpoint"),
         "page", "pos", F.lit("invalid_flow_code").alias("reason"))
@@ -194,26 +235,12 @@ def load_flow_surveys(flow_surveys: DataFrame) -> LoadResult:
 
 def load_bio_indices(bio_indices: DataFrame) -> LoadResult:
     """Biological index results per (station_id, index_code, operation_date)."""
-    feed = FEEDS["bio_indices"]
-    df = bio_indices.withColumn("index_code", trim_all("code_indice"))
-    return _load(df, feed, parse_date(feed.date), "operation_date",
-                 ["station_id", "index_code", "operation_date"], [
-        F.col("station_id"), F.col("index_code"), F.col("operation_date"),
-        F.col("code_operation").alias("operation_code"), F.col("libelle_indice").alias("index_label"),
-        F.col("resultat_indice").alias("value"), F.col("code_qualification").alias("quality_code"),
-        F.col("landed_day")], required=("code_station", "code_indice", "date_operation"))
+    return SILVER_TABLES["bio_indices"].load(bio_indices)
 
 
 def load_withdrawals(withdrawals: DataFrame) -> LoadResult:
     """Declared withdrawals per (point_id, period_start): first of a landing, latest landing overall."""
-    feed = FEEDS["withdrawals"]
-    res = _load(withdrawals, feed, parse_date(feed.date), "period_start", ["station_id", "period_start"], [
-        F.col("station_id").alias("point_id"), F.col("period_start"),
-        parse_date("date_fin_periode").alias("period_end"), F.col("annee").cast("int").alias("year"),
-        F.col("volume").alias("volume_m3"), F.col("code_usage").alias("usage_code"),
-        F.col("code_type_milieu").alias("environment"), F.col("longitude"), F.col("latitude"),
-        F.col("landed_day")])
-    return res
+    return SILVER_TABLES["withdrawals"].load(withdrawals)
 
 
 STATION_COLUMNS = ["station_name", "longitude", "latitude", "altitude", "water_course", "aquifer_name",

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waterlens.operators.storage import write_partitions
 from waterlens.plans import bronze as B
 from waterlens.plans import geo as GEO
 from waterlens.plans import graphs as GR
@@ -416,18 +417,14 @@ def daily_ingestion_run(spark: SparkSession, root: str, day: dt.date = dt.date(2
 
     lake = lake_root or job_dir(spark, "daily-run")
     feeds = {n: df.filter(F.col("landed_day") == F.lit(day)) for n, df in _feeds(spark, root).items()}
-    kept = None
     for name, df in feeds.items():
-        k = B.landed_records(df, name)
-        k = k.select(F.to_json(F.struct(*[c for c in k.columns if c not in ("api", "endpoint")])).alias("record"),
-                     "api", "endpoint", "landed_day")
-        kept = k if kept is None else kept.unionByName(k)
-    B.write_bronze(kept, f"{lake}/bronze")
-    batch_id = int(day.strftime("%Y%m%d"))
-    for name, feed in (("piezo", "level_records"), ("hydro", "flow_records"), ("temperature", "temp_records"),
-                       ("quality", "lab_results")):
-        I.IncrementalTable(spark, f"{lake}/silver/{name}", I.silver_table_spec(name)).process(feeds[feed], batch_id)
-    return B.landing_report(feeds).filter(F.col("landed_day") == F.lit(day))
+        B.write_bronze(B.landed_records(df, name), f"{lake}/bronze")
+    for name, table in S.SILVER_TABLES.items():
+        I.IncrementalTable(spark, f"{lake}/silver/{name}", I.silver_table_spec(name)).process(
+            feeds[table.feed], int(day.strftime("%Y%m%d")))
+    write_partitions(B.landing_report(feeds), f"{lake}/reports", ["landed_day"])
+    report = spark.read.parquet(f"{lake}/reports").filter(F.col("landed_day") == F.lit(day))
+    return report.select("api", "endpoint", "landed_day", "records_in", "quarantined", "records_kept", "status")
 
 
 def compact_silver(spark: SparkSession, root: str, as_of: dt.date = dt.date(2025, 1, 1),
@@ -448,7 +445,7 @@ BRONZE_KEEP_MONTHS = 24
 SILVER_KEEP_MONTHS = 120
 
 
-def apply_retention(spark: SparkSession, root: str, as_of: dt.date = dt.date(2025, 1, 1),
+def apply_retention(spark: SparkSession, root: str, as_of: dt.date = dt.date(2034, 11, 1),
                     out_root: str | None = None) -> DataFrame:
     """Manifest of the bronze and silver partitions that expire before ``as_of``."""
     from waterlens.plans import lake as L

@@ -10,6 +10,8 @@ predicate then runs only on pairs whose boxes overlap.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,22 +69,31 @@ def points_near_polygons(points: DataFrame, polygons: DataFrame, radius_km: floa
     return j.filter(F.col(out) <= radius_km).drop("__c", "__x0", "__x1", "__y0", "__y1")
 
 
+HALF_WAY_ROUND_KM = math.pi * G.EARTH_RADIUS_KM
+
+
+def _in_space(lon: str, lat: str) -> list[Column]:
+    """The point on the unit sphere as x, y, z."""
+    x, y = F.radians(lon), F.radians(lat)
+    return [F.cos(y) * F.cos(x), F.cos(y) * F.sin(x), F.sin(y)]
+
+
 def point_pairs_within(left: DataFrame, right: DataFrame, radius_km: float,
                        left_xy=("lon_a", "lat_a"), right_xy=("lon_b", "lat_b"),
                        out: str = "distance_km") -> DataFrame:
     """(left, right) point pairs whose great-circle distance is at most ``radius_km``.
 
-    The right side is expanded to the cells of its padded box, so pairs across
-    cell borders are found; the cell is at least the radius, so each right
-    point covers at most a few cells.
+    The grid lies in space, not on the map: its cubes cut the unit sphere, so
+    the 180th meridian and the poles need no special care. A cube is as wide as
+    the search sphere, so each right point enters at most eight cubes.
     """
-    lx, ly = left_xy
-    rx, ry = right_xy
-    cell = max(radius_km / G.KM_PER_DEGREE, 0.01)
-    dlon, dlat = pad_degrees(radius_km, F.col(ry))
-    r = right.withColumn("__c", F.explode(box_cells(F.col(rx) - dlon, F.col(ry) - dlat, F.col(rx) + dlon,
-                                                    F.col(ry) + dlat, cell)))
-    lft = left.withColumn("__c", F.struct(_cell(F.col(lx), cell).alias("cx"), _cell(F.col(ly), cell).alias("cy")))
-    j = lft.join(r, "__c").withColumn(out, G.haversine_km(lx, ly, rx, ry))
-    return j.filter(F.col(out) <= radius_km).drop("__c")
-
+    reach = 2 * math.sin(min(radius_km / G.EARTH_RADIUS_KM, math.pi) / 2) * (1 + 1e-9) + 1e-9
+    cube = max(2 * reach, 1e-4)
+    spans = [F.sequence(_cell(v - reach, cube), _cell(v + reach, cube)) for v in _in_space(*right_xy)]
+    r = right
+    for axis, span in enumerate(spans):
+        r = r.withColumn(f"__c{axis}", F.explode(span))
+    lft = left.select("*", *[_cell(v, cube).alias(f"__c{axis}") for axis, v in enumerate(_in_space(*left_xy))])
+    keys = ["__c0", "__c1", "__c2"]
+    j = lft.join(r, keys).withColumn(out, G.haversine_km(*left_xy, *right_xy))
+    return j.filter(F.col(out) <= radius_km).drop(*keys)

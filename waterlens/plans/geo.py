@@ -201,23 +201,39 @@ def lambert93_constants(p=LAMBERT93) -> dict:
     return {"e": e, "n": n, "aF": af, "rho0": af * t(p0) ** n, **p}
 
 
-def from_lambert93(x: str, y: str) -> dict:
-    """Column expressions (lon, lat) in degrees from Lambert-93 metres (iterated latitude)."""
+def _from_origin_sql(x: str, y: str, c: dict) -> tuple[str, str]:
+    return f"({x} - {c['x0']}D)", f"({c['rho0']}D - ({y} - {c['y0']}D))"
+
+
+def lambert93_scale_sql(x: str, y: str) -> str:
+    """SQL text: the isometric term t of a Lambert-93 point, from which its latitude is iterated."""
     c = lambert93_constants()
-    dx, dy = f"({x} - {c['x0']}D)", f"({c['rho0']}D - ({y} - {c['y0']}D))"
-    rho = f"(sign({c['n']}D) * sqrt({dx} * {dx} + {dy} * {dy}))"
-    t = f"pow({rho} / {c['aF']}D, 1D / {c['n']}D)"
-    lon = f"degrees(atan2({dx}, {dy}) / {c['n']}D) + {c['lon0']}D"
+    dx, dy = _from_origin_sql(x, y, c)
+    return f"pow(sign({c['n']}D) * sqrt({dx} * {dx} + {dy} * {dy}) / {c['aF']}D, 1D / {c['n']}D)"
+
+
+def from_lambert93_sql(x: str, y: str, t: str) -> tuple[str, str]:
+    """SQL texts (longitude, latitude) in degrees of a Lambert-93 point whose isometric term is ``t``."""
+    c = lambert93_constants()
+    dx, dy = _from_origin_sql(x, y, c)
     e = c["e"]
-    step = (f"pi() / 2 - 2 * atan(__t * pow((1 - {e}D * sin(phi)) / (1 + {e}D * sin(phi)), {e / 2}D))")
-    lat = (f"degrees(aggregate(sequence(1, 15), pi() / 2 - 2 * atan(__t), (phi, i) -> {step}))")
-    return {"t": F.expr(t), "lon": F.expr(lon), "lat": F.expr(lat)}
+    step = f"pi() / 2 - 2 * atan({t} * pow((1 - {e}D * sin(phi)) / (1 + {e}D * sin(phi)), {e / 2}D))"
+    return (f"degrees(atan2({dx}, {dy}) / {c['n']}D) + {c['lon0']}D",
+            f"degrees(aggregate(sequence(1, 15), pi() / 2 - 2 * atan({t}), (phi, i) -> {step}))")
+
+
+def lambert93_to_degrees(ring: str) -> str:
+    """SQL text: a ring of Lambert-93 vertices (x, y in metres) in degrees."""
+    lon, lat = from_lambert93_sql("v.x", "v.y", "v.t")
+    scaled = f"transform({ring}, v -> struct(v.x AS x, v.y AS y, {lambert93_scale_sql('v.x', 'v.y')} AS t))"
+    return f"transform({scaled}, v -> struct({lon} AS x, {lat} AS y))"
 
 
 def reproject_lambert93(df: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
     """Add lon, lat (degrees WGS84) from Lambert-93 coordinates x, y in metres."""
-    e = from_lambert93(x, y)
-    return df.withColumn("__t", e["t"]).withColumn("lon", e["lon"]).withColumn("lat", e["lat"]).drop("__t")
+    lon, lat = from_lambert93_sql(x, y, "__t")
+    return (df.withColumn("__t", F.expr(lambert93_scale_sql(x, y))).withColumn("lon", F.expr(lon))
+            .withColumn("lat", F.expr(lat)).drop("__t"))
 
 
 def withdrawal_points_in_bodies(withdrawals: DataFrame, areas: DataFrame) -> DataFrame:

@@ -176,6 +176,58 @@ def observation_graph(measures: DataFrame, located: DataFrame, georef: DataFrame
     return main.unionByName(contains)
 
 
+def knowledge_nodes(code_lists: DataFrame, located: DataFrame, measures: DataFrame, areas: DataFrame) -> DataFrame:
+    """Nodes (id, label, name) of code lists, sensors and observations in one property graph."""
+    label = F.create_map(*[x for k, v in THESAURUS_LABELS.items() for x in (F.lit(k), F.lit(v))])
+    codes = (code_lists.filter(F.col("list_name").isin(*THESAURUS_LABELS))
+             .select(label[F.col("list_name")].alias("label"), trim_all("code").alias("code"), "libelle")
+             .filter(F.col("code").isNotNull()).groupBy("label", "code").agg(F.min("libelle").alias("name"))
+             .select(F.concat(F.lower("label"), F.lit(":"), "code").alias("id"), "label", "name"))
+
+    def nodes(df: DataFrame, kind: str, label: str, key: list[str], name: str) -> DataFrame:
+        return df.select(F.concat_ws(":", F.lit(kind), *key).alias("id"), F.lit(label).alias("label"),
+                         F.col(name).alias("name"))
+
+    series = measures.select(F.col("theme").alias("source"), F.col("station_code").alias("station_id"),
+                             "parameter").distinct()
+    sensors = located.join(series, ["source", "station_id"], "left_semi")
+    bodies = areas.filter(F.col("layer") == "water_body")
+    basins = bodies.select("bassin_district").filter(F.col("bassin_district").isNotNull()).distinct()
+    parts = [nodes(located, "platform", "Platform", ["source", "station_id"], "station_name"),
+             nodes(sensors, "sensor", "Sensor", ["source", "station_id"], "station_name"),
+             nodes(series.select("parameter").distinct(), "property", "ObservableProperty", ["parameter"], "parameter"),
+             nodes(bodies, "feature", "FeatureOfInterest", ["area_id"], "name"),
+             nodes(basins, "basin", "FeatureOfInterest", ["bassin_district"], "bassin_district"),
+             measures.select(_observation_id().alias("id"), F.lit("Observation").alias("label"),
+                             F.lit(None).cast("string").alias("name"))]
+    for part in parts:
+        codes = codes.unionByName(part)
+    return codes
+
+
+def _observation_id():
+    return F.concat_ws(":", F.lit("observation"), "theme", "station_code", "parameter",
+                       F.unix_micros("ts").cast("string"))
+
+
+def knowledge_relations(thesaurus: DataFrame, sensors: DataFrame, located: DataFrame,
+                        measures: DataFrame) -> DataFrame:
+    """Relations (src, type, dst) between those nodes; both ends always exist.
+
+    A measure of a station without valid coordinates keeps its property, but
+    has no sensor to point to.
+    """
+    lists = thesaurus.select(F.concat(F.lower("src_label"), F.lit(":"), "src_code").alias("src"), "type",
+                             F.concat(F.lower("dst_label"), F.lit(":"), "dst_code").alias("dst"))
+    at_sensor = measures.join(located.select(F.col("source").alias("theme"), F.col("station_id").alias("station_code")),
+                              ["theme", "station_code"], "left_semi")
+    properties = measures.select(_observation_id().alias("src"), F.lit("observedProperty").alias("type"),
+                                 F.concat(F.lit("property:"), "parameter").alias("dst"))
+    made_by = at_sensor.select(_observation_id().alias("src"), F.lit("madeBySensor").alias("type"),
+                               F.concat_ws(":", F.lit("sensor"), "theme", "station_code").alias("dst"))
+    return lists.unionByName(sensors).unionByName(properties).unionByName(made_by)
+
+
 def _graph_sql() -> dict[str, str]:
     from waterlens.functions.sqltext import trim_ws
 

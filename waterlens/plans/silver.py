@@ -247,6 +247,11 @@ STATION_COLUMNS = ["station_name", "longitude", "latitude", "altitude", "water_c
                    "manager", "depth_m", "date_maj"]
 
 
+def station_preference() -> list[Column]:
+    """Which record of a station wins within one landing."""
+    return [F.col("date_maj").desc_nulls_last(), F.col("station_code").asc(), F.col("station_name").asc_nulls_last()]
+
+
 def load_stations(stations: DataFrame) -> DataFrame:
     """One row per (source, station_id); the latest landing's record wins, NULLs included.
 
@@ -258,8 +263,7 @@ def load_stations(stations: DataFrame) -> DataFrame:
     df = stations.withColumn("station_id", normalize_code("station_code")).filter(
         F.col("station_id").isNotNull())
     key = Window.partitionBy("source", "station_id")
-    order = key.orderBy(F.col("landed_day").desc(), F.col("date_maj").desc_nulls_last(),
-                        F.col("station_code").asc(), F.col("station_name").asc_nulls_last())
+    order = key.orderBy(F.col("landed_day").desc(), *station_preference())
     ranked = (df.withColumn("first_landed", F.min("landed_day").over(key))
                 .withColumn("last_landed", F.max("landed_day").over(key))
                 .withColumn("__rn", F.row_number().over(order))

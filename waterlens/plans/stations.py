@@ -7,6 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waterlens.functions.codes import valid_coordinates
+from waterlens.operators.dedup import keep_first
+from waterlens.operators.spatial_join import HALF_WAY_ROUND_KM, point_pairs_within
 from waterlens.plans.geo import station_pairs
 from waterlens.plans.timeseries import linear_trend
 
@@ -231,3 +234,71 @@ def level_forecast(measures: DataFrame, located: DataFrame, as_of: dt.date = dt.
     return out.select(F.col("station_code").alias("station_id"), "week", target.alias("target_day"),
                       (F.col("last_value") + F.col("slope_per_day") * F.datediff(target, F.col("last_day")))
                       .alias("forecast_level"), "slope_per_day")
+
+
+# Main parameters of each source for the summary by source.
+MAIN_PARAMETERS = {"piezo": ("level",), "hydro": ("flow", "height"), "temperature": ("temperature",),
+                   "quality_surface": ("7340", "7107", "7369"), "quality_groundwater": ("7340", "7107", "7369")}
+
+
+def station_summary_by_source(measures: DataFrame, summary: DataFrame, source: str | None = None,
+                              main: dict | None = None, as_of: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """One row per located station and main parameter of its source, next to the station's own summary.
+
+    ``summary`` is the result of ``station_summary`` for the same day; ``source``
+    limits the rows, not what the stations are compared with.
+    """
+    listed = [(s, p) for s, params in (main or MAIN_PARAMETERS).items() for p in dict.fromkeys(params)
+              if source in (None, s)]
+    wanted = measures.sparkSession.createDataFrame(listed, "source string, parameter string")
+    end = F.lit(as_of).cast("timestamp")
+    week = F.col("ts") >= F.lit(as_of - dt.timedelta(days=7)).cast("timestamp")
+    x = (F.unix_micros("ts") - F.unix_micros(end)) / 8.64e10
+    per_series = (_keyed(measures.filter(F.col("ts") < end)).join(wanted, ["source", "parameter"], "left_semi")
+                  .groupBy("source", "station_id", "parameter")
+                  .agg(F.count(F.lit(1)).alias("measures"), F.max_by(F.struct("ts", "value", "unit"), "ts").alias("last"),
+                       F.when(F.min(F.when(week, F.col("ts"))) < F.max(F.when(week, F.col("ts"))),
+                              F.regr_slope(F.when(week, F.col("value")), F.when(week, x))).alias("trend_7d")))
+    rows = summary.drop("last_ts", "last_value", "trend_7d").join(wanted, "source")
+    return rows.join(per_series, ["source", "station_id", "parameter"], "left").select(
+        "source", "station_id", "parameter", F.coalesce("measures", F.lit(0)).cast("bigint").alias("measures"),
+        F.col("last.ts").alias("last_ts"), F.col("last.value").alias("last_value"), F.col("last.unit").alias("unit"),
+        "trend_7d", "aquifer_id", "neighbours", "properties", "similar")
+
+
+def nearest_points(points: DataFrame, stations: DataFrame, first_km: float = 10.0) -> DataFrame:
+    """The nearest station of every point at any distance: point_id and ``nearest`` (km, source, station).
+
+    The search circle grows eightfold for the points that have found nothing
+    yet, so most points meet only stations close by. Rounds end when every point
+    has an answer or the circle covers the Earth.
+    """
+    km, left, found = max(first_km, 1.0), points.select("point_id", "lon_a", "lat_a"), None
+    while True:
+        near = (point_pairs_within(left, stations, km).groupBy("point_id")
+                .agg(F.min(F.struct("distance_km", "source", "station_id")).alias("nearest")).checkpoint())
+        found = near if found is None else found.unionByName(near)
+        left = left.join(near, "point_id", "left_anti").checkpoint()
+        if km >= HALF_WAY_ROUND_KM or left.isEmpty():
+            return found
+        km = min(8 * km, HALF_WAY_ROUND_KM)
+
+
+def drinking_water_risk(withdrawals: DataFrame, located: DataFrame, exceedances: DataFrame,
+                        radius_km: float = 10.0) -> DataFrame:
+    """Per drinking-water abstraction point: the nearest station with an exceedance, and what was exceeded nearby."""
+    latest = keep_first(withdrawals, ["point_id"], [F.col("period_start").desc()])
+    points = latest.filter((F.col("usage_code") == "AEP") & valid_coordinates("longitude", "latitude")).select(
+        "point_id", "volume_m3", F.col("longitude").alias("lon_a"), F.col("latitude").alias("lat_a"))
+    per_station = _keyed(exceedances).groupBy("source", "station_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct((-F.col("ratio")).alias("minus"), "parameter")).alias("worst"))
+    stations = located.select("source", "station_id", F.col("longitude").alias("lon_b"),
+                              F.col("latitude").alias("lat_b")).join(per_station, ["source", "station_id"]).checkpoint()
+    nearby = (point_pairs_within(points, stations, radius_km).groupBy("point_id")
+              .agg(F.sum("n").alias("n"), F.min("worst").alias("worst")))
+    nearest = nearest_points(points, stations.drop("n", "worst"), radius_km)
+    return points.join(nearest, "point_id", "left").join(nearby, "point_id", "left").select(
+        "point_id", "volume_m3", F.col("nearest.source").alias("nearest_source"),
+        F.col("nearest.station_id").alias("nearest_station"), F.col("nearest.distance_km").alias("nearest_km"),
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("exceedances"), (-F.col("worst.minus")).alias("worst_ratio"),
+        F.col("worst.parameter").alias("worst_parameter"))

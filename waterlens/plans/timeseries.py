@@ -343,3 +343,22 @@ SELECT source, station_id, last_observation,
   (epoch(TIMESTAMP '2025-01-01') - epoch(last_observation)) / 3600.0 AS hours_since,
   last_observation IS NULL OR (epoch(TIMESTAMP '2025-01-01') - epoch(last_observation)) / 3600.0 > 24 AS stale
 FROM x"""
+
+
+def fill_daily_series(measures: DataFrame) -> DataFrame:
+    """Every sensor series by day without gaps: daily means, and straight lines between them.
+
+    Rows are reduced to daily means first, so the window over a series holds one
+    row per measured day; each of them then fills the days up to the next one.
+    """
+    series = ["theme", "station_code", "parameter"]
+    daily = measures.groupBy(*series, F.to_date("ts").alias("from_day")).agg(F.avg("value").alias("mean"))
+    order = Window.partitionBy(*series).orderBy("from_day")
+    spans = (daily.withColumn("next_mean", F.lead("mean").over(order))
+             .withColumn("gap", F.coalesce(F.date_diff(F.lead("from_day").over(order), "from_day"), F.lit(1))))
+    days = spans.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("gap") - 1)))
+    observed = F.col("step") == 0
+    line = F.col("mean") + (F.col("next_mean") - F.col("mean")) * F.col("step") / F.col("gap")
+    return days.select(*series, F.date_add("from_day", F.col("step")).alias("day"),
+                       F.when(observed, F.col("mean")).otherwise(line).alias("value"), observed.alias("observed"),
+                       F.when(observed, 0).otherwise(F.col("gap")).alias("gap_days"))

@@ -16,13 +16,17 @@ from waterlens.operators.storage import write_partitions
 from waterlens.plans import bronze as B
 from waterlens.plans import geo as GEO
 from waterlens.plans import graphs as GR
+from waterlens.plans import layers as LY
 from waterlens.plans import measures as M
+from waterlens.plans import merging as MG
+from waterlens.plans import pages as PG
 from waterlens.plans import quality as DQ
+from waterlens.plans import registry as REG
 from waterlens.plans import reports as R
 from waterlens.plans import silver as S
 from waterlens.plans import stations as ST
 from waterlens.plans import timeseries as T
-from waterlens.session import ensure_utc
+from waterlens.session import ensure_utc, job_dir, shared_dir
 from waterlens.sources.feeds import FEEDS, MEASUREMENT_FEEDS, Tables
 
 # ---------------------------------------------------------------- inputs
@@ -488,3 +492,101 @@ def register_sql_views(spark: SparkSession, root: str) -> DataFrame:
         "water_body_polygons": GEO.polygons(_t(spark, root).areas, "water_body"),
     }
     return L.register_sql(spark, views)
+
+
+# ---------------------------------------------------------------- stored tables
+
+
+def _stored(df: DataFrame, path: str, partition: str | None = None) -> DataFrame:
+    """Write a table, by partition value if one is named, and read it back in its own columns."""
+    if partition:
+        write_partitions(df.withColumn("part", F.col(partition)), path, ["part"])
+    else:
+        df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
+
+
+def silver_from_raw_pages(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Measures of all stored API bodies, by day; unusable bodies and records are stored apart."""
+    load = PG.load_pages(_t(spark, root).api_pages)
+    lake = lake_root or job_dir(spark, "pages")
+    _stored(load.rejected_pages, f"{lake}/quarantine/pages")
+    _stored(load.rejected_records, f"{lake}/quarantine/records")
+    write_partitions(load.measures.withColumn("day", F.to_date("ts")), f"{lake}/measures", ["day"])
+    return spark.read.parquet(f"{lake}/measures").select(*M.MEASURE_COLUMNS)
+
+
+def silver_from_layer_documents(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Polygon features of all harvested layer documents, by layer; unusable ones are stored apart."""
+    load = LY.load_layer_documents(_t(spark, root).layer_documents)
+    lake = lake_root or job_dir(spark, "layers")
+    _stored(load.rejected_documents, f"{lake}/quarantine/documents")
+    _stored(load.rejected_features, f"{lake}/quarantine/features")
+    return _stored(load.features, f"{lake}/features", "layer")
+
+
+def station_history(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Every version of each station's record, stored as one table."""
+    return _stored(REG.station_history(_t(spark, root).stations),
+                   f"{lake_root or job_dir(spark, 'registry')}/station_history")
+
+
+def complete_station_positions(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Station positions, completed from the national projection and stored."""
+    t = _t(spark, root)
+    return _stored(REG.complete_positions(t.stations, t.station_positions),
+                   f"{lake_root or job_dir(spark, 'registry')}/station_positions")
+
+
+def silver_merge_report(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Store all eight silver tables and report what each landing inserted, updated and left unchanged.
+
+    Observation tables are stored by month of their day, the stations as one table.
+    """
+    t, lake = _t(spark, root), lake_root or job_dir(spark, "merge")
+    landings, key = MG.station_table_landings(t.stations)
+    report = MG.merge_report("load_stations", landings, key)
+    _stored(S.load_stations(t.stations), f"{lake}/silver/load_stations")
+    loads = {"flow_surveys": S.load_flow_surveys}
+    for name, job in MG.LOAD_JOBS.items():
+        table = S.SILVER_TABLES[name]
+        landings, key = MG.table_landings(name, t[table.feed])
+        report = report.unionByName(MG.merge_report(job, landings, key))
+        load = loads.get(name, table.load)(t[table.feed])
+        write_partitions(load.silver.withColumn("month", F.trunc(table.day, "month")), f"{lake}/silver/{job}", ["month"])
+        _stored(load.quarantine, f"{lake}/quarantine/{job}")
+    return _stored(report, f"{lake}/merge_report")
+
+
+def knowledge_graph_export(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Write the property graph's node and relation tables; returns the nodes."""
+    t, lake = _t(spark, root), lake_root or job_dir(spark, "graph")
+    m, loc = measures(spark, root), located(spark, root)
+    write_partitions(GR.knowledge_relations(thesaurus_graph(spark, root), sensor_graph(spark, root), loc, m),
+                     f"{lake}/relations", ["type"])
+    write_partitions(GR.knowledge_nodes(t.code_lists, loc, m, t.areas), f"{lake}/nodes", ["label"])
+    return spark.read.parquet(f"{lake}/nodes").select("id", "label", "name")
+
+
+def fill_daily_series(spark: SparkSession, root: str) -> DataFrame:
+    """Every sensor series by day, days without readings interpolated."""
+    t = _t(spark, root)
+    return T.fill_daily_series(M.canonical_measures(t.level_records, t.flow_records, t.temp_records, None))
+
+
+def quality_correlations(spark: SparkSession, root: str, min_pairs: int = 3) -> DataFrame:
+    """Correlation of every two laboratory parameters over stations and months."""
+    return R.quality_correlations(convert_units(spark, root), min_pairs)
+
+
+def drinking_water_risk(spark: SparkSession, root: str, radius_km: float = 10.0) -> DataFrame:
+    """Regulatory exceedances around every drinking-water abstraction point."""
+    shared_dir(spark)
+    return ST.drinking_water_risk(load_withdrawals(spark, root), located(spark, root),
+                                  threshold_exceedances(spark, root), radius_km)
+
+
+def station_summary_by_source(spark: SparkSession, root: str, source: str | None = None, main: dict | None = None,
+                              as_of: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """Station summaries by the main parameters of each source."""
+    return ST.station_summary_by_source(measures(spark, root), station_summary(spark, root, as_of), source, main, as_of)

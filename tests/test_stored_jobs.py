@@ -204,3 +204,11 @@ def test_layer_documents(spark):
     assert math.isclose(row.min_x, 3.0, abs_tol=1e-9) and math.isclose(row.geom[0][0][0].y, 46.5, abs_tol=1e-9)
     assert {r.document_id for r in load.rejected_documents.collect()} == {3, 4}
     assert {(r.document_id, r.code) for r in load.rejected_features.collect()} == {(1, "B"), (5, None)}
+
+
+def test_observation_graph_models_every_measure(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    edges = Q.observation_graph(spark, root)
+    results = edges.filter("type = 'hasResult'")
+    assert results.count() == results.select("src").distinct().count() == Q.measures(spark, root).count()
+    assert edges.distinct().count() == edges.count()

@@ -146,12 +146,12 @@ def observation_graph(measures: DataFrame, located: DataFrame, georef: DataFrame
     procedure), hasResult (to a result vertex carrying value, unit and quality),
     and spatiallyContains from the containing commune to the observation.
     Returns (src, type, dst, value, unit, quality); value columns are set on
-    hasResult edges only.
+    hasResult edges only. Every measure is modelled; one whose station has no
+    valid coordinates lacks the edges of its place.
     """
     keyed = (measures.join(georef.select(F.col("source").alias("theme"), F.col("station_id").alias("station_code"),
-                                         "water_body_id", "commune_id"), ["theme", "station_code"]))
-    obs = F.concat_ws(":", F.lit("observation"), "theme", "station_code", "parameter",
-                      F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss'Z'"))
+                                         "water_body_id", "commune_id"), ["theme", "station_code"], "left"))
+    obs = _observation_id()
     sensor = F.concat_ws(":", F.lit("sensor"), "theme", "station_code")
 
     def edge(t, dst, when=None):
@@ -166,13 +166,13 @@ def observation_graph(measures: DataFrame, located: DataFrame, georef: DataFrame
         edge("hasResult", F.concat(F.lit("result:"), obs)),
     )
     out = keyed.select(obs.alias("src"), F.explode(F.filter(edges, lambda x: x.isNotNull())).alias("e"),
-                       "value", "unit", "quality", "commune_id")
+                       "value", "unit", "quality")
     main = out.select("src", "e.type", "e.dst",
                       *[F.when(F.col("e.type") == "hasResult", F.col(c)).alias(c) for c in ("value", "unit", "quality")])
-    contains = (out.filter(F.col("commune_id").isNotNull()).select(
+    contains = (keyed.filter(F.col("commune_id").isNotNull()).select(
         F.concat(F.lit("area:"), F.col("commune_id")).alias("src"), F.lit("spatiallyContains").alias("type"),
-        F.col("src").alias("dst"), F.lit(None).cast("double").alias("value"), F.lit(None).cast("string").alias("unit"),
-        F.lit(None).cast("string").alias("quality")).distinct())
+        obs.alias("dst"), F.lit(None).cast("double").alias("value"), F.lit(None).cast("string").alias("unit"),
+        F.lit(None).cast("string").alias("quality")))
     return main.unionByName(contains)
 
 

@@ -487,6 +487,8 @@ def register_sql_views(spark: SparkSession, root: str) -> DataFrame:
         "stations": load_stations(spark, root), "located_stations": located(spark, root),
         "piezo_observations": s["piezo"], "hydro_observations": s["hydro"],
         "temperature_observations": s["temperature"], "quality_analyses": s["quality_surface"],
+        "flow_surveys": load_flow_surveys(spark, root), "bio_indices": load_bio_indices(spark, root),
+        "withdrawals": load_withdrawals(spark, root),
         "measures": measures(spark, root), "daily_summary": daily_summary(spark, root),
         "stations_last_observation": stations_last_observation(spark, root),
         "water_body_polygons": GEO.polygons(_t(spark, root).areas, "water_body"),

@@ -23,6 +23,7 @@ from waterlens.llm.quality import score_quality
 from waterlens.llm.repeats import remove_repeats
 from waterlens.llm.sharding import shard_documents
 from waterlens.llm.snapshots import format_chats
+from waterlens.llm.text import shingle_sets
 
 DOCS = "doc_id long, text string"
 
@@ -76,6 +77,16 @@ def test_near_duplicates_equal_brute_force(spark, words, percent):
     assert near_duplicates(docs.limit(0), words, percent).count() == 0
 
 
+def test_near_copies_meet_beside_a_text_that_quotes_their_rarest_words(spark):
+    def place(word):
+        return shingle_sets(np.frombuffer(word.encode(), np.uint8), np.array([0, len(word)]), 1)[0][0]
+
+    words = sorted((f"word{k}" for k in range(200)), key=place)
+    texts = [words[6:106], words[:106], words[6:11] + words[120:175]]
+    docs = spark.createDataFrame([(k, " ".join(text)) for k, text in enumerate(texts)], DOCS)
+    assert {row.doc_id: row.component_id for row in near_duplicates(docs, 1, 90).collect()} == {0: 0, 1: 0, 2: 2}
+
+
 def test_repeats_equal_brute_force(spark):
     base = sentences(2, 12)
     texts = odd_texts() + base + [base[0][:150] + base[1][50:260], "abc " * 120, base[2], base[3] + base[3], base[4][7:]]

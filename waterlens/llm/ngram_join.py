@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waterlens.llm.components import connected_components
@@ -63,11 +63,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         lambda batches: _index(batches, words, percent, order.value),
         "doc_id long, size int, rare int, keys array<long>")
     keys = keys.join(classes.select(F.col("leader").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    keys = keys.dropDuplicates(["doc_id", "size", "rare"]).select("doc_id", "size", "rare", F.explode("keys").alias("key"))
-    keys = keys.select("doc_id", "size", "rare", F.shiftright("key", 3).alias("key"), F.expr("cast(key & 7 as int)").alias("sides"))
+    keys = keys.dropDuplicates(["doc_id", "size", "rare"]).select("doc_id", "size", "rare", F.posexplode("keys").alias("place", "key"))
+    keys = keys.select("doc_id", "size", "rare", "place", F.shiftright("key", 3).alias("key"), F.expr("cast(key & 7 as int)").alias("sides"))
 
     met = stored(keys.repartition("key").mapInArrow(
-        _meet, "key long, doc_id long, size int, rare int, sides int, hub long, hub_size int, hub_sides int"), "index")
+        _meet, "key long, doc_id long, size int, rare int, place int, sides int, hub long, hub_size int, hub_sides int"), "index")
     spreads = scanned.where("n_shingles > 0").select("doc_id", "spread").join(
         met.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     spreads = stored(spreads, "spreads")
@@ -86,12 +86,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     with_hub = met.where("doc_id != hub").where(_may_link("", "hub_", percent))
     links = linked(with_hub.select(F.col("hub").alias("a"), F.col("doc_id").alias("b")))
 
-    # Single tokens that met no other document are missing in every partner.
-    alone = F.least("rare", F.expr(f"size - cast(ceil({percent} * size / 100) as int) + 1")) - F.sum(F.expr(f"(sides & {SINGLE}) div {SINGLE}"))
-    known = met.groupBy("doc_id", "size", "rare").agg(alone.alias("alone"))
-    known = known.join(connected_components(links), F.col("doc_id") == F.col("vertex"), "left").select(
-        "doc_id", "alone", F.coalesce("component", "doc_id").alias("component"))
-    labelled = met.select("key", "doc_id", "size", "sides").join(known, "doc_id")
+    # Documents that share a key have both indexed every single token that sorts before it. Those of them that met no
+    # other document are therefore missing in the partner; of later tokens that is not known.
+    before = Window.partitionBy("doc_id", "size", "rare").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    singles_met = F.coalesce(F.sum(F.expr(f"(sides & {SINGLE}) div {SINGLE}")).over(before), F.lit(0))
+    labelled = met.withColumn("alone", F.least("place", "rare") - singles_met)
+    labelled = labelled.join(connected_components(links), F.col("doc_id") == F.col("vertex"), "left").select(
+        "key", "doc_id", "size", "sides", "alone", F.coalesce("component", "doc_id").alias("component"))
     mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     labelled = labelled.join(mixed.where("low < high").select("key"), "key").join(spreads, "doc_id")
     apart = labelled.repartition("key").mapInArrow(lambda batches: _apart(batches, percent), "a long, b long")
@@ -173,15 +174,16 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not batches:
         return
     table = pa.Table.from_batches(batches)
-    key, doc, size, rare, sides = (table.column(c).to_numpy() for c in ("key", "doc_id", "size", "rare", "sides"))
+    key, doc, size, rare, place, sides = (
+        table.column(c).to_numpy() for c in ("key", "doc_id", "size", "rare", "place", "sides"))
     order = np.lexsort((doc, rare, key))
     key = key[order]
     starts = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
     lengths = np.diff(np.append(starts, len(key)))
     hub, several = np.repeat(order[starts], lengths), np.repeat(lengths > 1, lengths)
     order, hub, key = order[several], hub[several], key[several]
-    columns = [key, doc[order], size[order], rare[order], sides[order], doc[hub], size[hub], sides[hub]]
-    yield from pa.table(columns, ["key", "doc_id", "size", "rare", "sides", "hub", "hub_size", "hub_sides"]).to_batches(1 << 16)
+    columns = [key, doc[order], size[order], rare[order], place[order], sides[order], doc[hub], size[hub], sides[hub]]
+    yield from pa.table(columns, ["key", "doc_id", "size", "rare", "place", "sides", "hub", "hub_size", "hub_sides"]).to_batches(1 << 16)
 
 
 def _scan(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -274,7 +276,7 @@ def _index(batches: Iterator[pa.RecordBatch], words: int, percent: int, order: R
 
 
 def index_keys(rare: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """Index keys of one set; the three lowest bits are the marks above.
+    """Index keys of one set, single tokens first and in order; the three lowest bits are the marks above.
 
     As the smaller set of a pair it may lack fewer tokens than as the larger one, so its prefix is shorter.
     Classes of frequent tokens follow the size of the larger set, rounded down to a power of two; a smaller set

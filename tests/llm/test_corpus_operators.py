@@ -167,6 +167,13 @@ def test_nearest_vectors_find_nearly_all(spark):
     assert nearest_vectors(table.limit(0), table).count() == 0
 
 
+def test_repeated_vectors_take_one_place(spark):
+    rows = [(0, [1.0, 0.0])] + [(1, [1.0, 0.01])] * 7 + [(k, [1.0, 0.1 * k]) for k in range(2, 9)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    got = nearest_vectors(table, table.where("vec_id = 0")).orderBy("rank").collect()
+    assert [row.vec_id for row in got] == [1, 2, 3, 4, 5]
+
+
 def test_patterns_follow_plain_expressions():
     plain = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
              r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]

@@ -80,8 +80,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = 5)
     Both have vec_id and embedding (an array of numbers of one length). Returns query_id, rank (from 1), vec_id and
     score, nearest first, ties to the smaller vec_id; a query's own vec_id is never its neighbour. If fewer than
     ``neighbours`` rows lie in the search radius, it widens until there are enough. Vectors that are null, zero,
-    or hold null or non-finite components take no part, nor do rows without an id; of rows that repeat an id and
-    vector, one counts.
+    or hold null or non-finite components take no part, nor do rows without an id; of rows that repeat an
+    id, the nearest counts.
     """
     spark = vectors.sparkSession
     schema = "query_id long, vec_id long, score double"
@@ -100,7 +100,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = 5)
         found = found.union(_clean(vectors).mapInArrow(
             lambda batches, asked=asked: _search(batches, asked.value, codes, radius, neighbours), schema))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    found = found.dropDuplicates(["query_id", "vec_id"]).select("*", F.row_number().over(best).alias("rank"))
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).select("*", F.row_number().over(best).alias("rank"))
     return found.where(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")
 
 
@@ -124,17 +124,18 @@ def _search(batches: Iterator[pa.RecordBatch], asked: tuple, codes: BinaryCodes,
         ids, rows = _matrix(batch)
         if not len(ids):
             continue
+        repeated = len(np.unique(ids)) < len(ids)
         index, norms, out = MultiIndex(codes(rows)), np.linalg.norm(rows, axis=1), []
         for query_id, query, code, norm in zip(query_ids, queries, query_codes, query_norms):
             reach = radius
             while True:
                 near = index.within(code, reach)
                 near = near[ids[near] != query_id]
-                if len(near) >= neighbours or reach >= 8 * len(code):
+                if len(np.unique(ids[near]) if repeated else near) >= neighbours or reach >= 8 * len(code):
                     break
                 reach += len(code)
             scores = np.clip(np.einsum("ij,j->i", rows[near], query) / (norms[near] * norm), -1, 1)
-            if len(near) > neighbours:
+            if len(near) > neighbours and not repeated:  # repeats of one id must not take up the places of others
                 least = np.partition(scores, -neighbours)[-neighbours]
                 near, scores = near[scores >= least], scores[scores >= least]
             order = np.lexsort((ids[near], -scores))

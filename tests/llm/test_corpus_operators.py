@@ -120,6 +120,23 @@ def test_leaks_exact_and_reworded(spark):
     assert find_leaks(docs, benchmark.limit(0)).count() == 0 == find_leaks(docs.limit(0), benchmark).count()
 
 
+def test_leaks_of_any_length_beside_a_large_benchmark(spark):
+    rng = random.Random(11)
+    vocabulary = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(600)]
+    items = [rng.sample(vocabulary, 5 + k % 36) for k in range(1000)]
+    texts, expected = [], set()
+    for k in range(0, 1000, 9):
+        kept = items[k]
+        if k % 2:  # the last quarter is the answer and stays; of the rest, words are replaced down to the lesser overlap
+            gone = rng.sample(range(len(kept) - max(1, len(kept) // 4)), int(len(kept) * 0.4))
+            kept = ["other" if at in gone else word for at, word in enumerate(kept)]
+        texts.append(" ".join(rng.choices(vocabulary, k=50) + kept + rng.choices(vocabulary, k=50)))
+        expected.add((len(texts) - 1, k))
+    docs = spark.createDataFrame([*enumerate(texts)], DOCS)
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    assert expected <= {(row.doc_id, row.item_id) for row in find_leaks(docs, benchmark).collect()}
+
+
 def test_common_subsequence():
     words = np.array([1, 2, 3, 2, 4], np.uint64)
     assert common_subsequence(word_places(words), 5, np.array([9, 2, 3, 1, 2, 4], np.uint64)) == 4

@@ -1,8 +1,9 @@
 """Benchmark decontamination: find benchmark passages in documents, also when words were changed.
 
-Documents are read as overlapping passages. A randomised SVD of their TF-IDF vectors gives a latent space in which
-every passage is compared with every benchmark item by cosine. Where they are close, the longest common
-subsequence of words decides, together with a check of whether the item's answer is there.
+A leaked item may lack only so many of its words. Of any choice of a few more words than that, some must therefore be
+in the document, close together. Each item is searched by its rarest words, and where enough of them meet, the longest
+common subsequence of words decides, together with a check of whether the item's answer is there. No leak is lost on
+the way, however short the item or common its words.
 """
 
 from __future__ import annotations
@@ -14,27 +15,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waterlens.llm.latent import orthonormal, random_directions, summed_rows, unit
+from waterlens.llm.latent import summed_rows
 from waterlens.llm.text import text_pieces, word_hashes
 
-#: A passage is two steps long and begins at every step.
-STEP_WORDS = 16
+#: Words that may come in between: a place reaches this much further than the item's length, to both sides.
+SLACK_WORDS = 16
 #: Benchmark items searched for at a time; each block of items reads the documents once.
 ITEM_BLOCK = 4096
-RANK = 96
-#: Words of the items are found through a table of this many slots by hash; items' words in more than this share
-#: of the items say nothing about where a passage comes from.
-SLOT_BITS, COMMON_SHARE = 20, 0.01
-#: Cosine from which a passage is checked; a 16-word item inside a 32-word passage has about 0.7.
-CANDIDATE_COSINE = 0.5
-#: Least part of the item's weight, along its own direction, that a passage must hold.
-LEAST_WEIGHT = 0.4
+#: Words of the items are found through a table of this many slots by hash.
+SLOT_BITS = 20
+#: Rare words of an item that must meet before its place is compared in full.
+MEETING = 3
 
 #: Share of an item's words that must follow each other in the document, and the smaller share that is enough
 #: when the answer is there too.
 SAME, PARAPHRASE, ANSWER = 0.8, 0.6, 0.8
 
 
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
 def _hashes(texts: list[str | None]) -> list[np.ndarray]:
     found = []
     for _, offsets, data in text_pieces(pa.array(texts, pa.string())):
@@ -44,60 +45,51 @@ def _hashes(texts: list[str | None]) -> list[np.ndarray]:
 
 
 class Items:
-    """A block of benchmark items: their words, and the terms that tell them apart."""
+    """A block of benchmark items: their words and answers, and the places of both."""
 
     def __init__(self, ids: list, texts: list, answers: list):
         self.ids, self.words = ids, _hashes(texts)
         last = [words[-max(1, len(words) // 4):] for words in self.words]
         self.answers = [own if len(own) else end for own, end in zip(_hashes(answers), last)]
         self.places, self.answer_places = ([word_places(words) for words in lists] for lists in (self.words, self.answers))
-        slots = [np.unique(words >> np.uint64(64 - SLOT_BITS)) for words in self.words]
-        terms, items = np.unique(np.concatenate([np.zeros(0, np.uint64), *slots]), return_counts=True)
-        telling = terms[items <= max(1, len(ids) * COMMON_SHARE)].astype(np.int64)
-        self.terms = len(telling)
-        self.term_of_slot = np.full(1 << SLOT_BITS, -1, np.int32)
-        self.term_of_slot[telling] = np.arange(len(telling))
-
-    def telling(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and terms of the words that occur in few items."""
-        terms = self.term_of_slot[(hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]
-        at = np.flatnonzero(terms >= 0)
-        return at, terms[at]
-
-
-def _steps(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Step of every word, counted over all rows, and the first step of each row."""
-    words = np.diff(rows)
-    first = np.concatenate(([0], np.cumsum(-(-words // STEP_WORDS))))
-    inside = np.arange(rows[-1]) - np.repeat(rows[:-1], words)
-    return np.repeat(first[:-1], words) + inside // STEP_WORDS, first
-
-
-def _sums_by(group: np.ndarray, vectors: np.ndarray, groups: int) -> np.ndarray:
-    """Sum of the vectors of each group; ``group`` ascends."""
-    sums = np.zeros((groups, vectors.shape[1]), np.float32)
-    if len(group):
-        starts = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
-        sums[group[starts]] = np.add.reduceat(vectors, starts, axis=0)
-    return sums
-
-
-def _sketch(batches: Iterator[pa.RecordBatch], items: Items) -> np.ndarray:
-    """This partition's share of X'XR over all steps, with the number of occurrences of each term and of steps."""
-    directions, sums = random_directions(items.terms, RANK), np.zeros((items.terms, RANK + 2))
-    for batch in batches:
-        for _, offsets, data in text_pieces(batch.column("text")):
-            hashes, rows = word_hashes(data, offsets)
-            step, first = _steps(rows)
-            at, terms = items.telling(hashes)
-            order = np.argsort(terms, kind="stable")
-            rows_of = _sums_by(step[at], directions[terms], int(first[-1]))
-            found, starts = np.unique(terms[order], return_index=True)
-            if len(found):
-                sums[found, :RANK] += np.add.reduceat(rows_of[step[at][order]], starts, axis=0)
-                sums[found, RANK] += np.diff(np.append(starts, len(order)))
-            sums[0, RANK + 1] += first[-1]
-    return sums
+        self.slots = np.unique(_slots(np.concatenate(self.words)))
+
+
+class RareWords:
+    """The items by their rarest words."""
+
+    def __init__(self, items: Items, met: np.ndarray):
+        """``met`` says how often the words of each of the items' slots occur in the documents."""
+        lengths = np.array([len(words) for words in items.words])
+        needed = np.array([next(k for k in range(n + 1) if k / n >= PARAPHRASE) for n in lengths.tolist()])
+        self.meeting, self.reach = np.minimum(needed, MEETING), lengths + SLACK_WORDS
+        slots, owners = [], []
+        for item, words in enumerate(items.words):
+            own = np.searchsorted(items.slots, _slots(words))
+            rarest = own[np.lexsort((own, met[own]))][:lengths[item] - needed[item] + self.meeting[item]]
+            slots.append(np.unique(rarest))
+            owners.append(np.full(len(slots[-1]), item))
+        slots, owners = np.concatenate(slots), np.concatenate(owners)
+        self.owners = owners[np.argsort(slots, kind="stable")]
+        self.count = np.zeros(1 << SLOT_BITS, np.int32)
+        self.count[items.slots] = np.bincount(slots, minlength=len(items.slots))
+        self.first = np.cumsum(self.count) - self.count
+
+    def meetings(self, hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, item and word position of every place where enough rare words of an item meet."""
+        slots = _slots(hashes)
+        at = np.flatnonzero(self.count[slots])
+        count = self.count[slots[at]]
+        inside = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        item, at = self.owners[np.repeat(self.first[slots[at]], count) + inside], np.repeat(at, count)
+        order = np.argsort(item, kind="stable")
+        item, at = item[order], at[order]
+        row = np.searchsorted(rows, at, "right") - 1
+        last = np.arange(len(at)) + self.meeting[item] - 1
+        begin = np.flatnonzero(last < len(at))
+        last = last[begin]
+        begin = begin[(item[begin] == item[last]) & (row[begin] == row[last]) & (at[last] - at[begin] < self.reach[item[begin]])]
+        return row[begin], item[begin], at[begin]
 
 
 def word_places(words: np.ndarray) -> dict[int, int]:
@@ -142,50 +134,40 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def _find(docs: DataFrame, items: Items, schema: str) -> DataFrame:
-    shipped = docs.sparkSession.sparkContext.broadcast(items)
-    sums = summed_rows(docs.select("text"), lambda batches: _sketch(batches, shipped.value), items.terms, RANK + 2)
-    rarity = np.log(1 + max(1.0, sums[:1, RANK + 1].sum()) / np.maximum(sums[:, RANK], 1)).astype(np.float32)
-    # The items' own vectors belong to the space as well: a leak that occurs once leaves no trace in the sums.
-    own = np.zeros((items.terms, len(items.ids)), np.float32)
-    for k, words in enumerate(items.words):
-        own[items.telling(words)[1], k] = 1
-    strength = np.linalg.norm(sums[:, :RANK], axis=0).mean() if items.terms else 0.0
-    own = own @ np.random.default_rng(1).normal(size=(own.shape[1], RANK)).astype(np.float32)
-    own *= strength / max(1e-9, np.linalg.norm(own, axis=0).mean())
-    basis = orthonormal(rarity[:, None] * (sums[:, :RANK] + own)) * rarity[:, None]
-    targets = np.array([basis[items.telling(words)[1]].sum(0) for words in items.words])
-    # A passage inside a long item can only hold its share of the item's weight.
-    inside = np.minimum(1, 2 * STEP_WORDS / np.array([len(words) for words in items.words]))
-    least = np.maximum(LEAST_WEIGHT * inside * np.linalg.norm(targets, axis=1), 1e-6)
-    space = docs.sparkSession.sparkContext.broadcast((basis, unit(targets), least))
+    context = docs.sparkSession.sparkContext
+    slots = context.broadcast(items.slots)
+
+    def count(batches):
+        met = np.zeros(1 << SLOT_BITS, np.int64)
+        for batch in batches:
+            for _, offsets, data in text_pieces(batch.column("text")):
+                met += np.bincount(_slots(word_hashes(data, offsets)[0]), minlength=len(met))
+        return met[slots.value][:, None]
+
+    met = summed_rows(docs.select("text"), count, len(items.slots), 1)[:, 0]
+    shipped = context.broadcast((items, RareWords(items, met)))
 
     def search(batches):
-        items, (basis, targets, least) = shipped.value, space.value
+        items, rare = shipped.value
         names = schema.replace(",", "").split()[::2]
         for batch in batches:
             ids, out = batch.column("doc_id"), []
             for first, offsets, data in text_pieces(batch.column("text")):
                 hashes, rows = word_hashes(data, offsets)
-                step, first_step = _steps(rows)
-                at, terms = items.telling(hashes)
-                sums = _sums_by(step[at], basis[terms], int(first_step[-1]) + 1)
-                row_of = np.repeat(np.arange(len(offsets) - 1), np.diff(first_step))
-                joined = np.append(row_of[1:] == row_of[:-1], False)
-                passages = sums[:-1] + sums[1:] * joined[:, None]
-                products = passages @ targets.T
-                near = (products >= CANDIDATE_COSINE * np.linalg.norm(passages, axis=1, keepdims=True)) & (products >= least)
                 seen = {}
-                for passage, item in zip(*np.nonzero(near)):
-                    row = row_of[passage]
-                    begin = rows[row] + (passage - first_step[row]) * STEP_WORDS
-                    length = len(items.words[item])
-                    window = hashes[max(rows[row], begin - length):min(rows[row + 1], begin + 2 * STEP_WORDS + length)]
+                for row, item, at in zip(*(found.tolist() for found in rare.meetings(hashes, rows))):
+                    best = seen.get((row, item), (0, False))
+                    if best == (1, True):
+                        continue
+                    length, reach = len(items.words[item]), int(rare.reach[item])
+                    window = hashes[max(rows[row], at - reach):min(rows[row + 1], at + reach)]
                     overlap = common_subsequence(items.places[item], length, window) / length
-                    if overlap >= PARAPHRASE and overlap > seen.get((row, item), (0,))[0]:
+                    if overlap >= PARAPHRASE:
                         answer = len(items.answers[item])
-                        seen[row, item] = overlap, common_subsequence(items.answer_places[item], answer, window) >= ANSWER * answer
-                out += [(ids[first + int(row)].as_py(), items.ids[item], overlap, answer)
-                        for (row, item), (overlap, answer) in seen.items() if overlap >= SAME or answer]
+                        found = common_subsequence(items.answer_places[item], answer, window) >= ANSWER * answer
+                        if overlap >= SAME or found:
+                            seen[row, item] = max(best, (overlap, found))
+                out += [(ids[first + row].as_py(), items.ids[item], *best) for (row, item), best in seen.items()]
             columns = list(zip(*out)) if out else [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(columns[0], ids.type), pa.array(columns[1], item_type),
                                               pa.array(columns[2], pa.float64()), pa.array(columns[3], pa.bool_())], names)

@@ -137,6 +137,15 @@ def test_leaks_of_any_length_beside_a_large_benchmark(spark):
     assert expected <= {(row.doc_id, row.item_id) for row in find_leaks(docs, benchmark).collect()}
 
 
+def test_leaks_of_items_without_words_of_their_own(spark):
+    same = "which river carries more water than all others of this basin"
+    templated = [f"what is the name of the {a} {b} station" for a in ("upper", "lower") for b in ("north", "south")]
+    docs = spark.createDataFrame([(0, f"they asked {same} yesterday"), (1, f"so {templated[2]} then"), (2, "no question")], DOCS)
+    benchmark = spark.createDataFrame([*enumerate([same, same, *templated])], "item_id long, text string")
+    got = {(row.doc_id, row.item_id) for row in find_leaks(docs, benchmark).collect() if row.overlap == 1}
+    assert got == {(0, 0), (0, 1), (1, 4)}
+
+
 def test_common_subsequence():
     words = np.array([1, 2, 3, 2, 4], np.uint64)
     assert common_subsequence(word_places(words), 5, np.array([9, 2, 3, 1, 2, 4], np.uint64)) == 4

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waterlens.llm.decontamination import find_leaks
@@ -21,17 +21,31 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return score_quality(docs, labels).where("predicted = 1").select(docs.columns)
 
 
+def _row_key(docs: DataFrame) -> Column:
+    """A number for every row, also where doc_id is null or repeated; only rows that are equal throughout share it."""
+    return F.xxhash64(*docs.columns, *(F.col(name).isNull() for name in docs.columns))
+
+
 def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document, the one with the smallest doc_id, of every group of near duplicates."""
-    groups = near_duplicates(docs, words=5, percent=80)
-    firsts = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(firsts, "doc_id").select(docs.columns)
+    """One document, the one with the smallest doc_id, of every group of near duplicates.
+
+    Rows without a doc_id are documents too and come last in their group; so are rows that share a doc_id but hold
+    different texts. Rows that are equal throughout count once.
+    """
+    keyed = docs.withColumn("_row", _row_key(docs))
+    groups = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"), words=5, percent=80)
+    ids = keyed.select("_row", "doc_id").distinct()
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(ids, "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    firsts = members.groupBy("component_id").agg(first.alias("first")).select(F.col("first._row").alias("_row"))
+    return keyed.join(firsts, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without benchmark passages."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.withColumn("_row", _row_key(docs))
+    leaks = find_leaks(keyed.select(F.col("_row").alias("doc_id"), "text"), spark.read.parquet(f"{root}/benchmark.parquet"))
+    return keyed.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -224,6 +224,13 @@ def test_repeated_numbers_are_found_in_other_forms(spark):
     assert len(got) == 100 and all(spans[0][0] == KINDS[3] and len(spans) == 1 for spans in got.values())
 
 
+def test_numbers_are_found_where_none_has_the_usual_form(spark):
+    texts = ["card 4111 1111 1111 1111 ok"] * 100 + ["card 4111.1111.1111.1111, I repeat 4111.1111.1111.1111", "order 7654329"]
+    found = find_private_data(spark.createDataFrame([*enumerate(texts)], DOCS)).where("doc_id >= 100").orderBy("doc_id").collect()
+    assert [[(s.kind, texts[row.doc_id][s.start:s.end], s.usual) for s in row.spans] for row in found] == [
+        [("card", "4111.1111.1111.1111", False)] * 2, []]
+
+
 def test_shards_and_slots(spark):
     docs = spark.createDataFrame([*enumerate(odd_texts() * 40), (1, "again"), (1, "again"), (None, "no id")], DOCS)
     rows = shard_documents(docs, [1.0] * 6).collect()

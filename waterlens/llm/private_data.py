@@ -191,9 +191,10 @@ def find_private_data(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> Da
             found = []
             for text in batch.column("text"):
                 text = text.as_py() or ""
-                known = find_patterns(text) if _NUMERIC.search(text) else []
+                numeric = _NUMERIC.search(text)
+                known = find_patterns(text) if numeric else []
                 spans = [(start, kind, end, True) for start, kind, end in known]
-                if known:
+                if numeric:
                     mentions = mentions_of(text, known)
                     if (mentions.labels < 0).any():
                         chances = field.chances(mentions)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waterlens.llm.byte_pairs import decoded_text, encode_texts, read_vocabulary
 from waterlens.llm.decontamination import find_leaks
 from waterlens.llm.hamming_search import nearest_vectors
 from waterlens.llm.language import identify_languages
@@ -89,3 +90,12 @@ def private_data(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", *map(counted, KINDS),
         F.sha2(joined(usual).cast("binary"), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def tokenized_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Number and digest of every document's token ids, and a digest of what they decode to."""
+    vocabulary = read_vocabulary(spark)
+    encoded = encode_texts(_table(spark, root, "documents"), vocabulary)
+    written = F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(written, 256).alias("ids_sha256"),
+                          F.sha2(decoded_text("ids", vocabulary), 256).alias("decoded_sha256"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from array import array
 
 import pytest
 import regex
@@ -26,14 +27,14 @@ def test_random_texts_equal_the_library(vocabulary, library):
     alphabets = ["ab", "a", "the ing", "aeiou rstln", "éèà日本🙂 a1", "' sStt", "  \n\tx\r \u0085\x1c", "0123456789", "=-_*#"]
     for _ in range(20_000):
         text = "".join(rng.choices(rng.choice(alphabets), k=rng.randint(1, 60)))
-        assert list(vocabulary.encode(text, split)) == library.encode_ordinary(text), text
+        assert array("i", vocabulary.encode(text, split)).tolist() == library.encode_ordinary(text), text
 
 
 def test_joined_tokens_equal_the_library(vocabulary, library):
     rng, tokens = random.Random(1), list(vocabulary.ranks)
     for _ in range(20_000):
         piece = b"".join(rng.choices(tokens, k=rng.randint(1, 5)))
-        assert vocabulary.encode_piece(piece) == library._encode_single_piece(piece), piece
+        assert list(vocabulary.encode_piece(piece)) == library._encode_single_piece(piece), piece
 
 
 def test_encode_and_decode_whole_tables(spark, vocabulary, library):

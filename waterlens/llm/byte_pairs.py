@@ -14,9 +14,13 @@ import os
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import cached_property
+from itertools import islice
+from operator import methodcaller
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +28,15 @@ from pyspark.sql import functions as F
 #: Contractions, letters, digits and other signs (each with one space before it), and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Remembered answers per task; full memories start again.
-MEMORY = 1 << 19
+MEMORY = 1 << 18
+#: Letters, or pieces of a longer text, that are handled together.
+LONG_TEXT = 1 << 18
 #: Longer pieces of text are encoded each time they occur.
 REMEMBERED_LETTERS = 48
-#: Ids that are gathered before a task hands them on.
-BATCH_IDS = 1 << 20
+#: Rows decoded at a time.
+DECODED_ROWS = 256
+#: Bytes of ids that are gathered before a task hands them on.
+BATCH_BYTES = 1 << 22
 
 
 class BytePairVocabulary:
@@ -74,8 +82,13 @@ class BytePairVocabulary:
         return {}
 
     @cached_property
-    def _pieces(self) -> dict[str, list[int]]:
-        return {}
+    def _pieces(self) -> tuple[dict[str, bytes], dict[str, bytes]]:
+        return {}, {}
+
+    @cached_property
+    def reach(self) -> int:
+        """Length of the longest token."""
+        return max(map(len, self.ranks))
 
     def shorter(self, rank: int) -> tuple[int | None, int]:
         """The longest other token that this one begins with, and its length."""
@@ -92,7 +105,10 @@ class BytePairVocabulary:
         had that pair a lower rank than what was merged next, it would have been joined. Of equal ranks the left merge
         comes first.
         """
-        key, limit, apart = (left, right), (float("inf"), 0), True
+        key, limit, apart = (left, right), (float("inf"), 0), self._together.get((left, right))
+        if apart is not None:
+            return apart
+        apart = True
         while True:
             joined = self.ranks.get(self.tokens[left] + self.tokens[right])
             if joined is not None and (joined, 1) < limit:
@@ -110,52 +126,54 @@ class BytePairVocabulary:
         self._together[key] = apart
         return apart
 
-    def encode_piece(self, piece: bytes) -> list[int]:
+    def encode_piece(self, piece: bytes) -> tuple[int, ...]:
         """Ids of one piece of the split text."""
         whole = self.ranks.get(piece)
         if whole is not None:
-            return [whole]
-        longest, together = [0] * len(piece), self._together
-        for end, (token, length) in self.automaton.iter(piece.decode("latin-1")):
-            longest[end + 1 - length] = token, length  # later matches from one start are longer
+            return (whole,)
+        letters, fit, longest = piece.decode("latin-1"), self._together.get, self.automaton.iter_long
         ids, starts, at, lost = [], [], 0, set()
-        token, length = longest[0]
-        while at < len(piece):
-            while token is not None:
-                if at + length not in lost:
-                    apart = not ids or together.get((ids[-1], token))
-                    if apart or apart is None and self.stay_apart(ids[-1], token):
-                        break
+        while at < len(letters):
+            token, length = next(longest(letters[at:at + self.reach]))[1]
+            while at + length in lost or ids and not (fit((ids[-1], token)) or self.stay_apart(ids[-1], token)):
                 token, length = self.shorter(token)
-            if token is None:
-                lost.add(at)
-                token, length = ids.pop(), at - starts[-1]
-                at = starts.pop()
-            else:
-                ids.append(token)
-                starts.append(at)
-                at += length
-                token, length = longest[at] if at < len(piece) else (None, 0)
-        return ids
-
-    def encode(self, text: str, split: regex.Pattern) -> array:
-        """Ids of a whole text."""
-        ids, pieces = array("i"), self._pieces
-        for match in split.finditer(text):
-            piece = match.group()
-            known = pieces.get(piece)
-            if known is None:
-                known = self.encode_piece(piece.encode())
-                if len(piece) <= REMEMBERED_LETTERS:
-                    if len(pieces) >= MEMORY:
-                        pieces.clear()
-                    pieces[piece] = known
-            ids.extend(known)
-        return ids
-
-    def decode(self, ids: Iterable[int]) -> bytes:
-        """The bytes of ``ids``; unknown ids give none."""
-        return b"".join([self.tokens.get(k, b"") for k in ids])
+                while token is None:  # nothing fits here: take the last choice back
+                    lost.add(at)
+                    at = starts.pop()
+                    token, length = self.shorter(ids.pop())
+            ids.append(token)
+            starts.append(at)
+            at += length
+        return tuple(ids)
+
+    def encode(self, text: str, split: regex.Pattern) -> bytes:
+        """Ids of a whole text, four bytes each."""
+        return b"".join(self._encoded(pieces) for pieces in _split(text, split))
+
+    def _encoded(self, pieces: list[str]) -> bytes:
+        known, older = self._pieces
+        found = list(map(known.get, pieces))
+        if None in found:
+            for k, piece in enumerate(pieces):
+                if found[k] is None:
+                    found[k] = known.get(piece) or older.get(piece) or array("i", self.encode_piece(piece.encode())).tobytes()
+                    if len(piece) <= REMEMBERED_LETTERS:
+                        known[piece] = found[k]
+            if len(known) > MEMORY:  # forget what was not met for long
+                older.clear()
+                older.update(known)
+                known.clear()
+        return b"".join(found)
+
+
+def _split(text: str, split: regex.Pattern) -> Iterator[list[str]]:
+    """The pieces of a text in order; those of a very long text in several lists."""
+    if len(text) <= LONG_TEXT:
+        yield split.findall(text)
+        return
+    matches = map(methodcaller("group"), split.finditer(text))
+    while pieces := list(islice(matches, LONG_TEXT)):
+        yield pieces
 
 
 def read_vocabulary(spark: SparkSession, path: str | None = None) -> BytePairVocabulary:
@@ -184,25 +202,37 @@ def encode_texts(documents: DataFrame, vocabulary: BytePairVocabulary, pattern:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, split = shared.value, regex.compile(pattern)
         for batch in batches:
-            first, ids, ends = 0, array("i"), array("i", [0])
-            for row, text in enumerate(batch.column("text"), 1):
-                ids.extend(known.encode(text.as_py() or "", split))
-                ends.append(len(ids))
-                if len(ids) >= BATCH_IDS or row == len(batch):
-                    lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
-                    yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, row - first), lists], ["doc_id", "ids"])
-                    first, ids, ends = row, array("i"), array("i", [0])
+            texts, ids = batch.column("text"), batch.column("doc_id")
+            first, found, size = 0, [], 0
+            for row in range(len(batch)):
+                found.append(known.encode(texts[row].as_py() or "", split))
+                size += len(found[-1])
+                if size >= BATCH_BYTES or row == len(batch) - 1:
+                    ends = np.cumsum([0, *map(len, found)]) // 4
+                    lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+                    yield pa.RecordBatch.from_arrays([ids.slice(first, row + 1 - first), lists], ["doc_id", "ids"])
+                    first, found, size = row + 1, [], 0
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids array<int>")
 
 
 def decoded_text(ids: str | Column, vocabulary: BytePairVocabulary) -> Column:
-    """The UTF-8 bytes that a column of token ids stands for."""
-    shared = SparkSession.active().sparkContext.broadcast(vocabulary)
+    """The UTF-8 bytes that a column of token ids stands for; unknown ids stand for none."""
+    last = max(vocabulary.tokens)
+    tokens = pa.array([vocabulary.tokens.get(k, b"") for k in range(last + 2)], pa.binary())
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        return pa.array([None if ids is None else shared.value.decode(ids) for ids in lists.to_pylist()], pa.binary())
+        found = []
+        for first in range(0, len(lists), DECODED_ROWS):
+            part = lists.slice(first, DECODED_ROWS)
+            known = pc.and_(pc.greater_equal(part.flatten(), 0), pc.less_equal(part.flatten(), last))
+            words = tokens.take(pc.if_else(pc.fill_null(known, False), part.flatten(), last + 1))
+            lengths = pc.fill_null(pc.list_value_length(part), 0).to_numpy()
+            ends = pa.array(np.concatenate(([0], np.cumsum(lengths))), pa.int32())
+            joined = pc.binary_join(pa.ListArray.from_arrays(ends, words), b"")
+            found.append(pc.if_else(part.is_valid(), joined, None))
+        return pa.concat_arrays(found) if found else pa.array([], pa.binary())
 
     return decode(ids)

@@ -22,12 +22,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waterlens.llm.components import connected_components
-from waterlens.llm.store import stored
+from waterlens.llm.store import briefly_stored, stored
 from waterlens.llm.text import mix, shingle_sets, text_pieces
 
 #: Words and shingles are counted in this many slots by hash. The counts only order the tokens, so tokens that
 #: share a slot cost a little time and never a link. The tables sent to the tasks have this size for any corpus.
 SLOT_BITS = 20
+#: Ranges of the hash (as a power of two) that tell unlike sets apart before their tokens are compared.
+SET_BITS = 13
 #: A shingle is frequent when its slot is met in more than this share of the documents.
 FREQUENT_SHARE = 0.002
 #: Words below this share of all words (as a power of two) count as rare.
@@ -72,31 +74,52 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         met.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     spreads = stored(spreads, "spreads")
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) that reach the similarity: an upper bound first, then the exact count."""
-        pairs = _joined(pairs.distinct(), spreads, "spread").mapInArrow(
-            lambda batches: _may_reach(batches, percent), "a long, b long")
-        pairs = stored(pairs, "candidates")
+    def tokens_of(pairs: DataFrame) -> DataFrame:
+        """The sets of all documents in the pairs (a, b), whole and as bits."""
         ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        tokens = docs.join(ids, "doc_id", "left_semi").mapInArrow(
-            lambda batches: _tokens(batches, words), "doc_id long, tokens binary").dropDuplicates(["doc_id"])
-        return stored(_joined(pairs, stored(tokens, "tokens"), "tokens").mapInArrow(
-            lambda batches: _reach(batches, percent), "a long, b long"), "links")
+        return docs.join(ids, "doc_id", "left_semi").mapInArrow(
+            lambda batches: _tokens(batches, words), "doc_id long, bits binary, tokens binary").dropDuplicates(["doc_id"])
+
+    def possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """The pairs whose bits allow the similarity."""
+        return _joined(pairs, sets, "bits").mapInArrow(lambda batches: _may_reach(batches, percent), "a long, b long")
+
+    def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """The pairs that reach the similarity."""
+        pairs = _joined(pairs, sets, "tokens").mapInArrow(lambda batches: _reach(batches, percent), "a long, b long")
+        return stored(pairs, "links")
 
     with_hub = met.where("doc_id != hub").where(_may_link("", "hub_", percent))
-    links = linked(with_hub.select(F.col("hub").alias("a"), F.col("doc_id").alias("b")))
+    pairs = stored(with_hub.select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct(), "candidates")
+    with briefly_stored(tokens_of(pairs), "tokens") as tokens:
+        links = linked(possible(pairs, tokens), tokens)
+    groups = stored(connected_components(links), "groups")
 
     # Documents that share a key have both indexed every single token that sorts before it. Those of them that met no
     # other document are therefore missing in the partner; of later tokens that is not known.
     before = Window.partitionBy("doc_id", "size", "rare").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     singles_met = F.coalesce(F.sum(F.expr(f"(sides & {SINGLE}) div {SINGLE}")).over(before), F.lit(0))
     labelled = met.withColumn("alone", F.least("place", "rare") - singles_met)
-    labelled = labelled.join(connected_components(links), F.col("doc_id") == F.col("vertex"), "left").select(
+    labelled = labelled.join(groups, F.col("doc_id") == F.col("vertex"), "left").select(
         "key", "doc_id", "size", "sides", "alone", F.coalesce("component", "doc_id").alias("component"))
     mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     labelled = labelled.join(mixed.where("low < high").select("key"), "key").join(spreads, "doc_id")
     apart = labelled.repartition("key").mapInArrow(lambda batches: _apart(batches, percent), "a long, b long")
-    more = linked(apart)
+
+    # One link joins two groups. The other pairs of the same two groups are only verified where the first one fails.
+    pairs = stored(apart.distinct(), "candidates")
+    with briefly_stored(tokens_of(pairs), "tokens") as tokens:
+        between = possible(pairs, tokens)
+        for side in "ab":
+            group = groups.select(F.col("vertex").alias(side), F.col("component").alias(f"group_{side}"))
+            between = between.join(group, side, "left").withColumn(f"group_{side}", F.coalesce(f"group_{side}", side))
+        low, high = F.least("group_a", "group_b"), F.greatest("group_a", "group_b")
+        between = stored(between.select("a", "b", low.alias("low"), high.alias("high")), "between")
+        first = between.groupBy("low", "high").agg(F.min(F.struct("a", "b")).alias("pair")).select("pair.*", "low", "high")
+        more = linked(first.select("a", "b"), tokens)
+        joined = first.join(more, ["a", "b"]).select("low", "high")
+        rest = between.join(joined, ["low", "high"], "left_anti").join(first, ["a", "b"], "left_anti")
+        more = more.union(linked(rest.select("a", "b"), tokens))
 
     groups = connected_components(links.union(more))
     classes = classes.join(groups, F.col("leader") == F.col("vertex"), "left").select(
@@ -119,12 +142,11 @@ def _may_link(x: str, y: str, percent: int) -> str:
 
 
 def _may_reach(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Keep pairs whose tokens, counted in 64 ranges of the hash, could still overlap enough."""
+    """Keep pairs that could still overlap enough: every bit that only one set has is a token that the other lacks."""
     for batch in batches:
-        x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, 64) for c in ("spread_a", "spread_b"))
-        shared = np.minimum(x, y).sum(1, dtype=np.int64)
-        total = x.sum(1, dtype=np.int64) + y.sum(1, dtype=np.int64)
-        yield batch.select(["a", "b"]).filter(pa.array(100 * shared >= percent * (total - shared)))
+        x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(len(batch), -1) for c in ("bits_a", "bits_b"))
+        missing, sizes = np.bitwise_count((x ^ y)[:, 1:]).sum(1, dtype=np.int64), (x[:, 0] + y[:, 0]).astype(np.int64)
+        yield batch.select(["a", "b"]).filter(pa.array(missing * (100 + percent) <= sizes * (100 - percent)))
 
 
 def _apart(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -254,11 +276,16 @@ class RareFirst:
 
 
 def _tokens(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """Every set as its hashes, and as its size with one bit for each range of the hash that it meets."""
     for batch in batches:
         for first, offsets, data in text_pieces(batch.column("text")):
-            sets = [s.tobytes() for s in shingle_sets(data, offsets, words)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, len(sets)), pa.array(sets, pa.binary())],
-                                             ["doc_id", "tokens"])
+            sets, bits = shingle_sets(data, offsets, words), []
+            for tokens in sets:
+                met = np.zeros(1 << SET_BITS, bool)
+                met[tokens >> np.uint64(64 - SET_BITS)] = True
+                bits.append(np.int64(len(tokens)).tobytes() + np.packbits(met).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, len(sets)), pa.array(bits, pa.binary()),
+                                              pa.array([s.tobytes() for s in sets], pa.binary())], ["doc_id", "bits", "tokens"])
 
 
 def _index(batches: Iterator[pa.RecordBatch], words: int, percent: int, order: RareFirst) -> Iterator[pa.RecordBatch]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waterlens.functions.codes import valid_coordinates
@@ -25,6 +25,12 @@ def station_measures(measures: DataFrame, located: DataFrame) -> DataFrame:
     return measures.join(st, ["theme", "station_code"], "left_semi")
 
 
+def varies(bounds: str) -> Column:
+    """Whether values between ``bounds`` (low, high) differ by more than the last digits that a mean may lose."""
+    low, high = F.col(f"{bounds}.low"), F.col(f"{bounds}.high")
+    return high - low > 1e-9 * F.greatest(F.abs(low), F.abs(high))
+
+
 def spatial_correlation(measures: DataFrame, located: DataFrame, theme: str = "piezo", parameter: str = "level",
                         radius_km: float = 20.0, min_days: int = 3) -> DataFrame:
     """Pearson correlation of daily means for station pairs of one kind within the radius."""
@@ -40,8 +46,8 @@ def spatial_correlation(measures: DataFrame, located: DataFrame, theme: str = "p
     j = pairs.join(a, "station_a").join(b, ["station_b", "d"])
     g = j.groupBy("station_a", "station_b", "distance_km").agg(
         F.count(F.lit(1)).alias("shared_days"), F.corr("va", "vb").alias("__c"),
-        F.stddev_pop("va").alias("__sa"), F.stddev_pop("vb").alias("__sb"))
-    corr = F.when((F.col("__sa") > 0) & (F.col("__sb") > 0) & ~F.isnan("__c"), F.col("__c"))
+        *[F.struct(F.min(v).alias("low"), F.max(v).alias("high")).alias(f"__{v}") for v in ("va", "vb")])
+    corr = F.when(varies("__va") & varies("__vb") & ~F.isnan("__c"), F.col("__c"))
     return (g.filter(F.col("shared_days") >= min_days)
             .select("station_a", "station_b", "distance_km", (F.floor(F.col("distance_km") / 5) * 5)
                     .cast("double").alias("band_km"), "shared_days", corr.alias("correlation")))

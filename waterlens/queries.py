@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waterlens.operators import partial_upsert as U
 from waterlens.operators.storage import write_partitions
 from waterlens.plans import bronze as B
 from waterlens.plans import geo as GEO
@@ -23,9 +24,11 @@ from waterlens.plans import pages as PG
 from waterlens.plans import quality as DQ
 from waterlens.plans import registry as REG
 from waterlens.plans import reports as R
+from waterlens.plans import rollups as RU
 from waterlens.plans import silver as S
 from waterlens.plans import stations as ST
 from waterlens.plans import timeseries as T
+from waterlens.plans.warehouse import SilverStore
 from waterlens.session import ensure_utc, job_dir, shared_dir
 from waterlens.sources.feeds import FEEDS, MEASUREMENT_FEEDS, Tables
 
@@ -37,20 +40,16 @@ def _t(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
 
-def measures(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    return M.canonical_measures(t.level_records, t.flow_records, t.temp_records, t.lab_results)
+def measures(spark: SparkSession, root: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """The stored canonical measures, if asked for only from ``start`` to before ``end``."""
+    return SilverStore(spark, root).measures(start, end)
 
 
 def silver_by_source(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    t = _t(spark, root)
-    return {
-        "piezo": S.load_piezo(t.level_records).silver,
-        "hydro": S.load_hydro(t.flow_records).silver,
-        "temperature": S.load_temperature(t.temp_records).silver,
-        "quality_surface": S.load_quality(t.lab_results).silver,
-        "quality_groundwater": S.load_quality(t.lab_results).silver,
-    }
+    store = SilverStore(spark, root)
+    quality = store.silver("quality")
+    return {name: store.silver(name) for name in ("piezo", "hydro", "temperature")} | {
+        "quality_surface": quality, "quality_groundwater": quality}
 
 
 # ---------------------------------------------------------------- silver loads
@@ -61,31 +60,31 @@ def load_stations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_piezo_observations(spark: SparkSession, root: str) -> DataFrame:
-    return S.load_piezo(_t(spark, root).level_records).silver
+    return SilverStore(spark, root).silver("piezo")
 
 
 def load_hydro_observations(spark: SparkSession, root: str) -> DataFrame:
-    return S.load_hydro(_t(spark, root).flow_records).silver
+    return SilverStore(spark, root).silver("hydro")
 
 
 def load_temperature_observations(spark: SparkSession, root: str) -> DataFrame:
-    return S.load_temperature(_t(spark, root).temp_records).silver
+    return SilverStore(spark, root).silver("temperature")
 
 
 def load_quality_analyses(spark: SparkSession, root: str) -> DataFrame:
-    return S.load_quality(_t(spark, root).lab_results).silver
+    return SilverStore(spark, root).silver("quality")
 
 
 def load_flow_surveys(spark: SparkSession, root: str) -> DataFrame:
-    return S.load_flow_surveys(_t(spark, root).flow_surveys).silver
+    return SilverStore(spark, root).silver("flow_surveys")
 
 
 def load_bio_indices(spark: SparkSession, root: str) -> DataFrame:
-    return S.load_bio_indices(_t(spark, root).bio_indices).silver
+    return SilverStore(spark, root).silver("bio_indices")
 
 
 def load_withdrawals(spark: SparkSession, root: str) -> DataFrame:
-    return S.load_withdrawals(_t(spark, root).withdrawals).silver
+    return SilverStore(spark, root).silver("withdrawals")
 
 
 def canonical_measures(spark: SparkSession, root: str) -> DataFrame:
@@ -123,12 +122,24 @@ def station_freshness(spark: SparkSession, root: str, as_of: dt.datetime = dt.da
 
 def daily_bucket_stats(spark: SparkSession, root: str, theme: str = "piezo", parameter: str = "level",
                        as_of: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
-    return T.daily_bucket_stats(measures(spark, root), theme, parameter, as_of)
+    return T.daily_bucket_stats(measures(spark, root, as_of - dt.timedelta(days=365), as_of), theme, parameter, as_of)
 
 
 def level_trends(spark: SparkSession, root: str, theme: str = "piezo", parameter: str = "level",
                  days: int = 30, as_of: dt.date = dt.date(2025, 1, 1), tolerance: float = 0.01) -> DataFrame:
-    return T.level_trends(measures(spark, root), theme, parameter, days, as_of, tolerance)
+    return T.level_trends(measures(spark, root, as_of - dt.timedelta(days=days), as_of), theme, parameter, days, as_of, tolerance)
+
+
+def series_rollups(spark: SparkSession, root: str, landings_per_merge: int = 31, lake_root: str | None = None) -> DataFrame:
+    """Stored daily, monthly and yearly statistics of every series, merged from the landings in their order."""
+    t = _t(spark, root)
+    feeds = [t[name] for name in MEASUREMENT_FEEDS]
+    landings = sorted({r[0] for feed in feeds for r in feed.select("landed_day").distinct().collect()})
+    rollups = RU.SeriesRollups(spark, lake_root or job_dir(spark, "rollups"))
+    for k in range(0, len(landings), landings_per_merge):
+        days = landings[k:k + landings_per_merge]
+        rollups.merge(RU.landed_measures(*[feed.where(F.col("landed_day").between(F.lit(days[0]), F.lit(days[-1]))) for feed in feeds]))
+    return rollups.table()
 
 
 def seasonal_profile(spark: SparkSession, root: str, period: str = "month") -> DataFrame:
@@ -157,12 +168,12 @@ def approx_level_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def convert_units(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return M.convert_units(M.quality_measures(t.lab_results), t.code_lists)
+    return M.convert_units(measures(spark, root), t.code_lists)
 
 
 def enrich_measures(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return M.enrich_measures(M.quality_measures(t.lab_results), t.code_lists)
+    return M.enrich_measures(measures(spark, root), t.code_lists)
 
 
 def threshold_exceedances(spark: SparkSession, root: str) -> DataFrame:
@@ -518,6 +529,29 @@ def silver_from_raw_pages(spark: SparkSession, root: str, lake_root: str | None
     return spark.read.parquet(f"{lake}/measures").select(*M.MEASURE_COLUMNS)
 
 
+def merge_partial_records(spark: SparkSession, root: str, landings_per_merge: int | None = None, lake_root: str | None = None) -> DataFrame:
+    """Measurements of all stored API bodies, merged so that each record changes only the fields it carries.
+
+    Unusable bodies and records are stored apart. By default all landings merge at once; merging them in parts gives the
+    same table.
+    """
+    pages, lake = _t(spark, root).api_pages, lake_root or job_dir(spark, "partial")
+    landings = sorted(r[0] for r in pages.select("landed_day").distinct().collect())
+    columns = list(PG.PARTIAL_COLUMNS)
+    step = landings_per_merge or max(1, len(landings))
+    for k in range(0, len(landings), step):
+        part = pages.where(F.col("landed_day").between(F.lit(landings[k]), F.lit(landings[min(k + step, len(landings)) - 1])))
+        U.upsert(PG.partial_records(part).updates, f"{lake}/measurements", PG.PARTIAL_KEY, "arrived", columns, "month")
+    records = PG.partial_records(pages)
+    _stored(records.rejected_pages, f"{lake}/quarantine/pages")
+    _stored(records.rejected_records, f"{lake}/quarantine/records")
+    settings = U.apply_updates(records.updates, PG.PARTIAL_KEY, "arrived", columns)
+    if landings:
+        settings = spark.read.schema(settings.schema).parquet(f"{lake}/measurements")
+    return U.current_rows(settings, PG.PARTIAL_KEY[:4], columns).select(
+        *PG.PARTIAL_KEY[:4], *columns, F.col("first_update.landed_day").alias("first_landed"), F.col("last_update.landed_day").alias("last_landed"))
+
+
 def silver_from_layer_documents(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
     """Polygon features of all harvested layer documents, by layer; unusable ones are stored apart."""
     load = LY.load_layer_documents(_t(spark, root).layer_documents)

@@ -317,6 +317,17 @@ def basin_stats(areas: DataFrame, cell: float = 0.5) -> DataFrame:
                     F.coalesce(F.col("area_km2"), F.lit(0.0)).alias("union_km2")))
 
 
+def dissolve_basins(areas: DataFrame, cell: float = 0.5) -> DataFrame:
+    """The water bodies of each river basin district merged into one multipolygon, with its bounds."""
+    from waterlens.operators.overlay import dissolve
+
+    members = polygons(areas, "water_body", ["bassin_district"]).where(F.col("bassin_district").isNotNull())
+    bodies = members.groupBy("bassin_district").agg(F.count("*").alias("bodies"))
+    merged = dissolve(members.withColumnRenamed("area_id", "pid"), "bassin_district", cell).join(bodies, "bassin_district")
+    box = G.bounds("geom")
+    return merged.select("bassin_district", "bodies", "geom", *[box[k].alias(k) for k in ("min_x", "min_y", "max_x", "max_y")])
+
+
 def formations_by_age(areas: DataFrame) -> DataFrame:
     """Per geological age: formations, distinct lithologies, computed area, mean thickness and porosity."""
     f = areas.filter((F.col("layer") == "formation") & F.col("age_geologique").isNotNull())

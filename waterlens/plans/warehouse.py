@@ -17,7 +17,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waterlens.operators.storage import write_partitions
 from waterlens.plans import measures as M
 from waterlens.plans import silver as S
 from waterlens.session import ensure_utc, shared_dir
@@ -77,7 +76,8 @@ class SilverStore:
         if self.buckets:
             return self._bucketed(rows, path, part, key)
         if not self._complete(path):
-            write_partitions(rows, path, [part], key)
+            gathered = rows.hint("rebalance", part).sortWithinPartitions(part, *key)
+            gathered.write.mode("overwrite").partitionBy(part).parquet(path)  # marks the table as complete
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def _bucketed(self, rows: DataFrame, path: str, part: str, key: Sequence[str]) -> DataFrame:

@@ -313,6 +313,11 @@ def basin_stats(spark: SparkSession, root: str) -> DataFrame:
     return GEO.basin_stats(_t(spark, root).areas)
 
 
+def dissolve_basins(spark: SparkSession, root: str, snapshot_root: str | None = None) -> DataFrame:
+    """One true multipolygon per river basin district, stored as a snapshot."""
+    return _stored(GEO.dissolve_basins(_t(spark, root).areas), f"{snapshot_root or job_dir(spark, 'basins')}/basin_polygons")
+
+
 def formations_by_age(spark: SparkSession, root: str) -> DataFrame:
     return GEO.formations_by_age(_t(spark, root).areas)
 

@@ -110,6 +110,12 @@ def hierarchy_closure(code_lists: DataFrame, max_depth: int = 10) -> DataFrame:
                           anc[1].alias("ancestor_code"), F.col("depth").cast("int"))
 
 
+def edge_ends(edges: DataFrame) -> DataFrame:
+    """The vertices (label, id) of edges whose ends read ``label:id``."""
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("end")).distinct()
+    return ends.select(F.substring_index("end", ":", 1).alias("label"), F.col("end").alias("id"))
+
+
 def sensor_graph(located: DataFrame, georef: DataFrame, measures: DataFrame, areas: DataFrame,
                  code_lists: DataFrame) -> DataFrame:
     """Edges (src, type, dst) linking platforms, sensors, properties, water bodies, basins

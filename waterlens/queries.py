@@ -8,6 +8,7 @@ instead of reading the clock.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,8 @@ from waterlens.plans.warehouse import SilverStore
 from waterlens.session import ensure_utc, job_dir, shared_dir
 from waterlens.sources.feeds import FEEDS, MEASUREMENT_FEEDS, Tables
 
+LOG = logging.getLogger(__name__)
+
 # ---------------------------------------------------------------- inputs
 
 
@@ -146,8 +149,9 @@ def seasonal_profile(spark: SparkSession, root: str, period: str = "month") -> D
     return T.seasonal_profile(measures(spark, root), period)
 
 
-def flag_outliers(spark: SparkSession, root: str, threshold: float = 3.0) -> DataFrame:
-    return T.flag_outliers(measures(spark, root), threshold)
+def flag_outliers(spark: SparkSession, root: str, threshold: float = 3.0, lake_root: str | None = None) -> DataFrame:
+    """The quality flag of every measure, stored as a table."""
+    return _stored(T.flag_outliers(measures(spark, root), threshold), f"{lake_root or job_dir(spark, 'flags')}/quality_flags")
 
 
 def data_gaps(spark: SparkSession, root: str, min_gap_hours: float = 48.0) -> DataFrame:
@@ -244,16 +248,28 @@ def lookback_window(spark: SparkSession, root: str, day: dt.date = dt.date(2024,
     return DQ.lookback_window(_feeds(spark, root), day)
 
 
-def quarantine_missing_fields(spark: SparkSession, root: str) -> DataFrame:
-    return B.quarantine_missing_fields(_feeds(spark, root))
+def quarantine_missing_fields(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Landed records without a required field, stored apart."""
+    return _stored(B.quarantine_missing_fields(_feeds(spark, root)), f"{lake_root or job_dir(spark, 'landing')}/quarantine")
 
 
-def land_api_pages(spark: SparkSession, root: str) -> DataFrame:
-    return B.landing_report(_feeds(spark, root))
+def land_api_pages(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Land all feeds: kept records as JSON by api, day and endpoint, rejected ones apart, and a stored report."""
+    feeds, lake = _feeds(spark, root), lake_root or job_dir(spark, "landing")
+    for name, feed in feeds.items():
+        B.write_bronze(B.landed_records(feed, name), f"{lake}/bronze")
+    quarantine_missing_fields(spark, root, lake)
+    return _stored(B.landing_report(feeds), f"{lake}/reports")
 
 
-def ingest_code_lists(spark: SparkSession, root: str) -> DataFrame:
-    return B.ingest_code_lists(_t(spark, root).code_lists)
+def ingest_code_lists(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Store every code list whole, warn of records without code or label, and report by list."""
+    lists, lake = _t(spark, root).code_lists, lake_root or job_dir(spark, "code-lists")
+    B.write_code_lists(lists, f"{lake}/code_lists")
+    report = _stored(B.ingest_code_lists(lists), f"{lake}/reports")
+    for row in report.where("missing_fields > 0").collect():
+        LOG.warning("code list %s: %d records without code or label", row.list_name, row.missing_fields)
+    return report
 
 
 # ---------------------------------------------------------------- spatial
@@ -267,16 +283,20 @@ def georef(spark: SparkSession, root: str) -> DataFrame:
     return GEO.georeference_stations(located(spark, root), _t(spark, root).areas)
 
 
-def parse_layer_features(spark: SparkSession, root: str) -> DataFrame:
-    return GEO.parse_layer_features(_t(spark, root).areas)
+def parse_layer_features(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """The layer table of parsed features; features with unreadable geometry are also stored apart."""
+    areas, lake = _t(spark, root).areas, lake_root or job_dir(spark, "layers")
+    _stored(GEO.geometry_quarantine(areas), f"{lake}/quarantine")
+    return _stored(GEO.parse_layer_features(areas), f"{lake}/layer_features", "layer")
 
 
 def layer_areas(spark: SparkSession, root: str) -> DataFrame:
     return GEO.layer_areas(_t(spark, root).areas)
 
 
-def georeference_stations(spark: SparkSession, root: str) -> DataFrame:
-    return georef(spark, root)
+def georeference_stations(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Stations with the areas that they lie in, stored as a table."""
+    return _stored(georef(spark, root), f"{lake_root or job_dir(spark, 'geo')}/located_stations")
 
 
 def water_bodies_at_stations(spark: SparkSession, root: str) -> DataFrame:
@@ -345,8 +365,11 @@ def exceedances_by_commune(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- graphs
 
 
-def thesaurus_graph(spark: SparkSession, root: str) -> DataFrame:
-    return GR.thesaurus_edges(_t(spark, root).code_lists)
+def thesaurus_graph(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """The code-list graph: stores its vertices and edges and returns the edges."""
+    lists, lake = _t(spark, root).code_lists, lake_root or job_dir(spark, "thesaurus")
+    _stored(GR.thesaurus_vertices(lists), f"{lake}/vertices")
+    return _stored(GR.thesaurus_edges(lists), f"{lake}/edges")
 
 
 def graph_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -363,9 +386,13 @@ def hierarchy_closure(spark: SparkSession, root: str, max_depth: int = 10) -> Da
     return GR.hierarchy_closure(_t(spark, root).code_lists, max_depth)
 
 
-def sensor_graph(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    return GR.sensor_graph(located(spark, root), georef(spark, root), measures(spark, root), t.areas, t.code_lists)
+def sensor_graph(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """The sensor graph: stores its vertices and edges and returns the edges."""
+    t, lake = _t(spark, root), lake_root or job_dir(spark, "sensors")
+    edges = GR.sensor_graph(located(spark, root), georef(spark, root), measures(spark, root), t.areas, t.code_lists)
+    edges = _stored(edges, f"{lake}/edges")
+    _stored(GR.edge_ends(edges), f"{lake}/vertices")
+    return edges
 
 
 def observation_graph(spark: SparkSession, root: str) -> DataFrame:

@@ -66,7 +66,7 @@ def combined(parts: DataFrame, *keys: str | Column) -> DataFrame:
     return found.withColumn("total", total).select(*[c for c in found.columns if c != "all"], "total.*")
 
 
-def slope(parts: DataFrame) -> Column:
+def slope() -> Column:
     """Least-squares slope of value by day; NULL for a single measure."""
     return F.when(F.col("var_ts") > 0, F.col("cov") / F.col("var_ts"))
 
@@ -119,7 +119,7 @@ class SeriesRollups:
         """One row per series, grain ('day', 'month', 'year') and period."""
         rows = self._read(self._parts, self.spark.createDataFrame([], STATE).schema)
         sd = F.when(F.col("n") > 1, F.sqrt(F.col("var_value") / (F.greatest(F.col("n"), F.lit(2)) - 1)))
-        return rows.withColumns({"sd": sd, "slope_per_day": slope(rows), "first_value": F.col("first.value"),
+        return rows.withColumns({"sd": sd, "slope_per_day": slope(), "first_value": F.col("first.value"),
                                  "last_value": F.col("last.value")}).select(*ROLLUP_COLUMNS)
 
     def bucket_stats(self, theme: str, parameter: str, start: dt.date, end: dt.date) -> DataFrame:
@@ -131,7 +131,7 @@ class SeriesRollups:
         """Slope per day, fit and count per station over whole days, without reading a measure."""
         rows = combined(self._days(theme, parameter, start, end))
         fit = F.when((F.col("var_ts") > 0) & (F.col("var_value") > 0), F.col("cov") * F.col("cov") / F.col("var_ts") / F.col("var_value"))
-        return rows.select("station_code", "n", slope(rows).alias("slope_per_day"), fit.alias("r2"))
+        return rows.select("station_code", "n", slope().alias("slope_per_day"), fit.alias("r2"))
 
     def _days(self, theme: str, parameter: str, start: dt.date, end: dt.date) -> DataFrame:
         day = F.col("period_start")

@@ -1,0 +1,32 @@
+"""Polygons near points on both sides of the 180th meridian."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from waterlens.operators import spatial_join as SJ
+from waterlens.plans import geo as GEO
+
+
+def _square(x: float, y: float, width: float) -> str:
+    corners = [(x, y), (x + width, y), (x + width, y + width), (x, y + width), (x, y)]
+    return "POLYGON((" + ",".join(f"{a} {b}" for a, b in corners) + "))"
+
+
+def test_neighbours_across_the_date_line_are_those_of_the_same_map_elsewhere(spark):
+    points = [(f"p{k}{lat}", -0.3 + 0.05 * k, lat) for k in range(13) for lat in (-16.9, 70.2, 88.5)]
+    squares = [(f"s{k}{lat}", -0.26 + 0.13 * k, lat, 0.04) for k in range(4) for lat in (-16.95, 70.18, 88.4)]
+
+    def near(middle: float) -> dict:
+        def wrap(x: float) -> float:
+            return (x + middle + 180) % 360 - 180
+
+        stations = spark.createDataFrame([(i, wrap(x), y) for i, x, y in points], "id string, longitude double, latitude double")
+        areas = spark.createDataFrame([(i, "formation", _square(wrap(x), y, w)) for i, x, y, w in squares],
+                                      "area_id string, layer string, geom_wkt string")
+        found = SJ.points_near_polygons(stations, GEO.polygons(areas, "formation", []), 12.0)
+        rows = found.select("id", "area_id", F.round("distance_km", 6)).collect()
+        assert len({row[:2] for row in rows}) == len(rows)
+        return {row[:2]: row[2] for row in rows}
+
+    assert near(180) == near(10) != {}

@@ -52,3 +52,14 @@ def test_shortest_paths_and_triangles(spark):
     d = {(r.source, r.target): r.dist for r in GR.shortest_path_lengths(v, e).collect()}
     assert d[("a", "d")] == 2 and d[("d", "b")] == 2 and ("a", "e") not in d and len(d) == 12
     assert GR.triangle_count(e).first()[0] == 1
+
+
+def test_path_length_totals_equal_the_lengths_of_all_pairs(spark):
+    rng = random.Random(3)
+    nodes = [f"n{i:03d}" for i in range(150)]
+    edges = [(nodes[i], nodes[i + 1]) for i in range(12)] + [(rng.choice(nodes[20:]), rng.choice(nodes[20:])) for _ in range(150)]
+    v = spark.createDataFrame([(n,) for n in nodes], "id string")
+    e = spark.createDataFrame(edges, "src string, dst string")
+    lengths = [r.dist for r in GR.shortest_path_lengths(v, e).collect()]
+    assert GR.path_length_totals(v, e) == GR.path_length_totals(v, e, words=1) == (len(lengths), sum(lengths))
+    assert GR.path_length_totals(v, e.limit(0)) == (0, 0)

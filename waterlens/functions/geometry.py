@@ -134,6 +134,20 @@ def polygon_distance_km(geom: str, px: str, py: str) -> Column:
     return F.expr(polygon_distance_km_sql(geom, px, py))
 
 
+#: Full turns by which a longitude may differ from the one a polygon was drawn with.
+TURNS = (0.0, 360.0, -360.0)
+
+
+def nearest_turn_km_sql(geom: str, px: str, py: str, min_x: str, max_x: str) -> str:
+    """SQL text: the point's distance to the multipolygon, longitudes taken round the globe.
+
+    Only turns that bring the point between ``min_x`` and ``max_x`` count; NULL if none does.
+    """
+    turns = ", ".join(f"{turn}D" for turn in TURNS)
+    return (f"array_min(transform(filter(array({turns}), turn -> {px} - turn BETWEEN {min_x} AND {max_x}), "
+            f"turn -> {polygon_distance_km_sql(geom, f'({px} - turn)', py)}))")
+
+
 def edge_excess_sql(ax: str, ay: str, bx: str, by: str) -> str:
     """SQL text: signed spherical excess (steradians) of the edge's strip to the equator.
 
@@ -174,3 +188,46 @@ def oriented_sql(geom: str) -> str:
     """SQL text: the multipolygon with shells counter-clockwise and holes clockwise."""
     ring = (f"IF((k = 0) = ({planar_ring_area_sql('r')} >= 0), r, reverse(r))")
     return f"transform({geom}, p -> transform(p, (r, k) -> {ring}))"
+
+
+def _edges_sql(geom: str) -> str:
+    """SQL text: the edges of a multipolygon in radians that do not run north or south, with their direction."""
+    ends = ", ".join(f"'{name}', radians(r[i{step}].{axis})" for name, axis, step in (
+        ("x0", "x", ""), ("y0", "y", ""), ("x1", "x", " + 1"), ("y1", "y", " + 1")))
+    return (f"filter(flatten(transform(filter(flatten({oriented_sql(geom)}), r -> size(r) > 1), "
+            f"r -> transform(sequence(0, size(r) - 2), i -> named_struct({ends})))), e -> e.x0 <> e.x1)")
+
+
+def _below_sql(x0: str, y0: str, x1: str, y1: str) -> str:
+    """SQL text: area on the unit sphere between the equator and a straight lon/lat line."""
+    half = f"(({y1} - {y0}) / 2)"
+    return f"(({x1} - {x0}) * sin(({y0} + {y1}) / 2) * IF(abs({half}) < 1e-9, 1D, sin({half}) / {half}))"
+
+
+def shared_area_km2_sql(a: str, b: str) -> str:
+    """SQL text: area on the sphere that two multipolygons share, edges taken as straight lon/lat lines.
+
+    A polygon is the signed sum of the strips below its edges, so the shared area is the signed sum, over all pairs
+    of edges, of what lies below both. Nothing is clipped and no outline is put together.
+    """
+    span = ("named_struct('lo', greatest(least(e.x0, e.x1), least(f.x0, f.x1)), "
+            "'hi', least(greatest(e.x0, e.x1), greatest(f.x0, f.x1)))")
+
+    def height(edge: str, x: str) -> str:
+        return f"({edge}.y0 + ({x} - {edge}.x0) * ({edge}.y1 - {edge}.y0) / ({edge}.x1 - {edge}.x0))"
+
+    heights = ", ".join(f"'{edge}{end}', {height(edge, f's.{end}')}" for edge in "ef" for end in ("lo", "hi"))
+    apart = "(h.elo - h.flo)", "(h.ehi - h.fhi)"
+    cross = f"IF({apart[0]} * {apart[1]} < 0, {apart[0]} / ({apart[0]} - {apart[1]}), 1D)"
+    middle = ("named_struct('x', s.lo + (s.hi - s.lo) * c, "
+              "'y', least(h.elo + (h.ehi - h.elo) * c, h.flo + (h.fhi - h.flo) * c))")
+    below = (_below_sql("s.lo", "least(h.elo, h.flo)", "m.x", "m.y") + " + " + _below_sql("m.x", "m.y", "s.hi", "least(h.ehi, h.fhi)"))
+    pair = (f"transform(array({span}), s -> IF(s.hi <= s.lo, 0D, sign(e.x1 - e.x0) * sign(f.x1 - f.x0) * "
+            f"transform(array(named_struct({heights})), h -> transform(array({cross}), c -> "
+            f"transform(array({middle}), m -> {below})[0])[0])[0]))[0]")
+    total = f"aggregate({_edges_sql(a)}, 0D, (t, e) -> t + aggregate({_edges_sql(b)}, 0D, (u, f) -> u + {pair}))"
+    return f"({EARTH_RADIUS_KM ** 2}D * greatest(0D, {total}))"
+
+
+def shared_area_km2(a: str, b: str) -> Column:
+    return F.expr(shared_area_km2_sql(a, b))

@@ -3,13 +3,15 @@
 Each round is a join plus an aggregate. Round results are persisted, and
 lineage is cut every few rounds with a reliable checkpoint in the cluster's
 shared checkpoint folder, so a lost executor recomputes at most a few rounds,
-never the whole loop. Loops stop when nothing changes and fail loudly if the
-round limit is reached first.
+never the whole loop. Loops run until nothing changes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from itertools import count
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waterlens.session import shared_dir
@@ -23,12 +25,13 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-BROADCAST_MAX_ROWS = 2_000_000  # adjacency rows up to which joins broadcast it
+BROADCAST_MAX_BYTES = 64 << 20  # size of an adjacency up to which joins broadcast it
 
 
-def _sized(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast a materialised frame when its counted size is under the bound, else leave it shuffled."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def _sized(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast a materialised frame of text ids when its measured size is under the bound, else leave it shuffled."""
+    row = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + 16 for c in df.columns), F.lit(16))
+    return F.broadcast(df) if (df.agg(F.sum(row)).first()[0] or 0) <= max_bytes else df
 
 
 def _keep(df: DataFrame, round_no: int, *replaced: DataFrame) -> DataFrame:
@@ -55,18 +58,20 @@ def undirected(edges: DataFrame) -> DataFrame:
     return both.filter(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """(id, component) where component is the smallest id of the node's connected component.
 
     Min-label propagation with pointer jumping: each round every node takes the
     smallest label among itself and its neighbours, then the label of that
     label (labels always name a node of the same component). Jumping halves
     label chains, so a long path of stations needs about log2(length) rounds
-    instead of its length.
+    instead of its length. With ``max_rounds``, taking more of them is an error.
     """
     adj = _sized(_cut(undirected(edges).join(nodes.select(F.col("id").alias("src")), "src", "left_semi")))
     labels = _cut(nodes.select("id", F.col("id").alias("component")).distinct())
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
+        if max_rounds is not None and round_no > max_rounds:
+            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
         msgs = (adj.join(labels.withColumnRenamed("id", "src"), "src")
                 .select(F.col("dst").alias("id"), "component"))
         prop = labels.unionByName(msgs).groupBy("id").agg(F.min("component").alias("component"))
@@ -79,7 +84,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         labels = new
         if changed == 0:
             return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def transitive_closure(edges: DataFrame, max_depth: int) -> DataFrame:
@@ -105,7 +109,7 @@ def transitive_closure(edges: DataFrame, max_depth: int) -> DataFrame:
     return paths
 
 
-def shortest_path_lengths(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def shortest_path_lengths(vertices: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """(source, target, dist) for every ordered pair of distinct connected vertices (unweighted BFS).
 
     All sources advance together: each round extends the frontier by one hop
@@ -114,7 +118,9 @@ def shortest_path_lengths(vertices: DataFrame, edges: DataFrame, max_rounds: int
     adj = _sized(_cut(undirected(edges)))
     seen = _cut(vertices.select(F.col("id").alias("source"), F.col("id").alias("target"), F.lit(0).alias("dist")))
     frontier = seen
-    for d in range(1, max_rounds + 1):
+    for d in count(1):
+        if max_rounds is not None and d > max_rounds:
+            raise RuntimeError(f"shortest paths did not converge in {max_rounds} rounds")
         nxt = (frontier.join(adj, frontier["target"] == adj["src"])
                .select("source", F.col("dst").alias("target")).distinct()
                .join(seen.select("source", "target"), ["source", "target"], "left_anti")
@@ -124,7 +130,46 @@ def shortest_path_lengths(vertices: DataFrame, edges: DataFrame, max_rounds: int
             return seen.filter(F.col("dist") > 0)
         seen = _keep(seen.unionByName(nxt), d, seen, frontier)
         frontier = nxt
-    raise RuntimeError(f"shortest paths did not converge in {max_rounds} rounds")
+
+
+def path_length_totals(vertices: DataFrame, edges: DataFrame, words: int = 32) -> tuple[int, int]:
+    """How many ordered pairs of distinct vertices are connected, and the sum of their shortest-path lengths.
+
+    Breadth-first search from up to ``64 * words`` vertices at once: each vertex keeps one bit for every source that
+    has reached it. Storage grows with the vertices, not with their pairs, and a round is one join and one
+    aggregate of bits. Larger graphs take their sources in several blocks.
+    """
+    ids = vertices.select("id").distinct()
+    size = ids.count()
+    words = max(1, min(words, -(-size // 64)))
+    parts = max(1, math.ceil(size / (60 * words))) if size > 64 * words else 1
+    place = F.row_number().over(Window.partitionBy("part").orderBy("id")) - 1
+    sources = _cut(ids.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts))).withColumn("place", place).select(
+        "id", "part", F.floor(F.col("place") / (64 * words)).alias("block"), (F.col("place") % (64 * words)).alias("bit")))
+    adj = _sized(_cut(undirected(edges)))
+    seen, new, met = ([f"{kind}{w}" for w in range(words)] for kind in ("seen", "new", "met"))
+    none = F.lit(0).cast("long")
+
+    pairs = total = 0
+    for part, block in sorted(map(tuple, sources.select("part", "block").distinct().collect())):
+        mine = (F.col("part") == part) & (F.col("block") == block)
+        own = [F.when(mine & (F.floor(F.col("bit") / 64) == w), F.expr("shiftleft(1L, cast(bit % 64 as int))")).otherwise(none)
+               for w in range(words)]
+        state = sources.select("id", *(c.alias(n) for c, n in zip(own, seen)), *(c.alias(n) for c, n in zip(own, new)))
+        for steps in count(1):
+            sent = state.where(" or ".join(f"{n} <> 0" for n in new)).join(adj, F.col("id") == F.col("src")).select(
+                F.col("dst").alias("id"), *(none.alias(s) for s in seen), *(F.col(n).alias(m) for n, m in zip(new, met)))
+            known = state.select("id", *seen, *(none.alias(m) for m in met))
+            merged = known.unionByName(sent).groupBy("id").agg(*(F.bit_or(c).alias(c) for c in (*seen, *met)))
+            after = _cut(merged.select(
+                "id", *(F.col(s).bitwiseOR(F.col(m)).alias(s) for s, m in zip(seen, met)),
+                *(F.col(m).bitwiseAND(F.bitwise_not(s)).alias(n) for s, m, n in zip(seen, met, new))))
+            reached = after.agg(F.sum(sum((F.bit_count(n) for n in new), F.lit(0)))).first()[0]
+            state = after
+            if not reached:
+                break
+            pairs, total = pairs + reached, total + reached * steps
+    return pairs, total
 
 
 def triangle_count(edges: DataFrame) -> DataFrame:

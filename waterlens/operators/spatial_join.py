@@ -31,10 +31,11 @@ def box_cells(min_x: Column, min_y: Column, max_x: Column, max_y: Column, size:
 
 
 def pad_degrees(radius_km: float, max_abs_lat: Column) -> tuple[Column, Column]:
-    """Degrees of longitude and latitude that cover ``radius_km`` around a box."""
+    """Degrees of longitude and latitude that cover ``radius_km`` around a box; next to a pole, all longitudes."""
     dlat = radius_km / G.KM_PER_DEGREE
-    lat = F.least(F.lit(89.0), F.abs(max_abs_lat) + F.lit(dlat))
-    return F.least(F.lit(180.0), F.lit(dlat) / F.cos(F.radians(lat))), F.lit(dlat)
+    lat = F.abs(max_abs_lat) + F.lit(dlat)
+    around = F.least(F.lit(180.0), F.lit(dlat) / F.cos(F.radians(lat)))
+    return F.when(lat < 89, around).otherwise(F.lit(180.0)), F.lit(dlat)
 
 
 def points_in_polygons(points: DataFrame, polygons: DataFrame, lon: str = "longitude", lat: str = "latitude",
@@ -55,17 +56,22 @@ def points_in_polygons(points: DataFrame, polygons: DataFrame, lon: str = "longi
 
 def points_near_polygons(points: DataFrame, polygons: DataFrame, radius_km: float, lon: str = "longitude",
                          lat: str = "latitude", cell: float = 0.25, out: str = "distance_km") -> DataFrame:
-    """(point, polygon) pairs within ``radius_km`` (0 inside or on the polygon), with the distance."""
+    """(point, polygon) pairs within ``radius_km`` (0 inside or on the polygon), with the distance.
+
+    A search box that passes the 180th meridian goes on at the other side, so neighbours across it are found.
+    """
     dlon, dlat = pad_degrees(radius_km, F.greatest(F.abs("min_y"), F.abs("max_y")))
     polys = (polygons.withColumn("__x0", F.col("min_x") - dlon).withColumn("__x1", F.col("max_x") + dlon)
              .withColumn("__y0", F.col("min_y") - dlat).withColumn("__y1", F.col("max_y") + dlat))
-    polys = polys.withColumn("__c", F.explode(box_cells(F.col("__x0"), F.col("__y0"), F.col("__x1"),
-                                                        F.col("__y1"), cell)))
+    cells = []
+    for turn in G.TURNS:
+        x0, x1 = F.greatest(F.col("__x0") + turn, F.lit(-180.0)), F.least(F.col("__x1") + turn, F.lit(180.0))
+        cells.append(F.when(x0 <= x1, box_cells(x0, F.col("__y0"), x1, F.col("__y1"), cell)))
+    polys = polys.withColumn("__c", F.explode(F.array_distinct(F.flatten(F.array_compact(F.array(*cells))))))
     pts = points.withColumn("__c", F.struct(_cell(F.col(lon), cell).alias("cx"),
                                              _cell(F.col(lat), cell).alias("cy")))
-    j = pts.join(polys, "__c").filter(F.col(lon).between(F.col("__x0"), F.col("__x1"))
-                                      & F.col(lat).between(F.col("__y0"), F.col("__y1")))
-    j = j.withColumn(out, G.polygon_distance_km("geom", lon, lat))
+    j = pts.join(polys, "__c").filter(F.col(lat).between(F.col("__y0"), F.col("__y1")))
+    j = j.withColumn(out, F.expr(G.nearest_turn_km_sql("geom", lon, lat, "__x0", "__x1")))
     return j.filter(F.col(out) <= radius_km).drop("__c", "__x0", "__x1", "__y0", "__y1")
 
 

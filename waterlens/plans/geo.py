@@ -281,15 +281,14 @@ def exceedances_by_commune(exceedances: DataFrame, geocoded: DataFrame) -> DataF
                  F.max("ratio").alias("max_ratio"), F.count_if(F.col("severity") == "high").alias("high_count")))
 
 
-def station_clusters(located: DataFrame, source: str = "piezo", radius_km: float = 5.0,
-                     max_rounds: int = 50) -> DataFrame:
+def station_clusters(located: DataFrame, source: str = "piezo", radius_km: float = 5.0) -> DataFrame:
     """Connected groups of located stations of one source linked within ``radius_km``."""
     from waterlens.operators.graph import connected_components
 
     nodes = located.filter(F.col("source") == source).select(F.col("station_id").alias("id"))
     pairs = station_pairs(located, radius_km, F.col("source_a") == source, F.col("source_b") == source)
     edges = pairs.select(F.col("station_a").alias("src"), F.col("station_b").alias("dst"))
-    comp = connected_components(nodes, edges, max_rounds)
+    comp = connected_components(nodes, edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comp.join(sizes, "component").select(
         F.col("id").alias("station_id"), F.col("component").alias("cluster_id"), "cluster_size")

@@ -73,16 +73,17 @@ def graph_metrics(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         GR.triangle_count(und).select(F.col("triangles").cast("double").alias("x"), F.lit("triangles").alias("k")),
         GR.connected_components(vid, und).agg(F.countDistinct("component").cast("double").alias("x"))
         .withColumn("k", F.lit("components")),
-        GR.shortest_path_lengths(vid, und).agg(F.avg("dist").alias("x")).withColumn("k", F.lit("mean_path_length")),
     ]
+    pairs, steps = GR.path_length_totals(vid, und)
     stacked = parts[0]
     for p in parts[1:]:
         stacked = stacked.unionByName(p)
     m = stacked.groupBy().agg(*[F.max(F.when(F.col("k") == k, F.col("x"))).alias(k) for k in (
-        "vertices", "edges", "triples", "triangles", "components", "mean_path_length")])
+        "vertices", "edges", "triples", "triangles", "components")])
     m = m.select(F.col("vertices").cast("bigint").alias("vertices"), F.col("edges").cast("bigint").alias("edges"),
                  F.coalesce("triples", F.lit(0.0)).alias("triples"), F.coalesce("triangles", F.lit(0.0)).alias(
-                     "triangles"), "components", "mean_path_length")
+                     "triangles"), "components",
+                 F.lit(steps / pairs if pairs else None).cast("double").alias("mean_path_length"))
     v, ed = F.col("vertices"), F.col("edges")
     return m.select(
         "vertices", "edges",

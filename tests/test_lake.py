@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 import tempfile
 from collections import Counter
 
+import pytest
+
 from waterlens import queries as Q
+from waterlens.functions import geometry as G
+from waterlens.plans import geo as GEO
 from waterlens.plans import lake as L
 from waterlens.sources.feeds import read_table
 
@@ -29,6 +34,25 @@ def test_compaction_keeps_rows_and_is_idempotent(spark, data_dir):
     assert all(os.path.getmtime(os.path.join(path, d)) == t for d, t in stamp.items())
 
 
+def test_only_changed_days_are_compacted_again(spark, tmp_path):
+    path = str(tmp_path / "table")
+    rows = spark.range(40).selectExpr("date_add(date'2024-01-01', int(id % 4)) as day", "string(id % 5) as station_id",
+                                      "timestamp_seconds(id) as timestamp")
+    rows.repartition(3).write.partitionBy("day").parquet(path)
+
+    def files() -> dict[str, set[str]]:
+        return {day.name: {f.name for f in day.glob("*.parquet")} for day in (tmp_path / "table").glob("day=*")}
+
+    L.compact(spark, path, dt.date(2024, 2, 1))
+    first = files()
+    L.compact(spark, path, dt.date(2024, 2, 1))
+    assert files() == first
+    rows.limit(1).write.mode("append").partitionBy("day").parquet(path)
+    changed = {day for day, names in files().items() if names != first[day]}
+    assert L.compact(spark, path, dt.date(2024, 2, 1)).count() == 41
+    assert {day for day, names in files().items() if names != first[day]} == changed and len(changed) == 1
+
+
 def test_retention_manifest(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     as_of = dt.date(2026, 10, 15)
@@ -56,3 +80,25 @@ def test_snapshots_and_sql_registration(spark, data_dir):
     assert reg["stations_in_area"] == "table_function" and reg["daily_summary"] == "view"
     near = spark.sql("SELECT * FROM stations_in_area(46.8, 2.4, 5000, 'piezo')").collect()
     assert near and all(r.source == "piezo" for r in near)
+
+
+def test_shared_area_of_two_shapes(spark):
+    L.register_sql(spark, {})
+
+    def shape(*rings: str) -> str:
+        return "POLYGON(" + ",".join(f"({ring})" for ring in rings) + ")"
+
+    square, hole = "0 45,1 45,1 46,0 46,0 45", "0.2 45.2,0.8 45.2,0.8 45.8,0.2 45.8,0.2 45.2"
+    shapes = [(shape(square), shape(square)), (shape(square), shape(hole)), (shape(square, hole), shape(hole)),
+              (shape(square), shape("5 45,6 45,6 46,5 45")), (shape(square), shape("-1 44,2 44,0.5 47,-1 44"))]
+    pairs = spark.createDataFrame(shapes, "a string, b string").select(G.parse_wkt("a").alias("a"), G.parse_wkt("b").alias("b"))
+    pairs.createOrReplaceTempView("pairs_of_shapes")
+    same, inner, none, apart, crossing = (r[0] for r in spark.sql("SELECT shared_area_km2(a, b) FROM pairs_of_shapes").collect())
+
+    def box(width: float, south: float, north: float) -> float:
+        return G.EARTH_RADIUS_KM ** 2 * math.radians(width) * (math.sin(math.radians(north)) - math.sin(math.radians(south)))
+
+    strips = [45 + (k + 0.5) / 1000 for k in range(1000)]  # the triangle is 3 - (y - 44) wide, around x = 0.5
+    want = sum(box(min(1.0, 3 - (y - 44)), y - 0.0005, y + 0.0005) for y in strips)
+    assert [same, inner, crossing] == pytest.approx([box(1, 45, 46), box(0.6, 45.2, 45.8), want], rel=1e-6)
+    assert max(none, apart) < 1e-6

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from waterlens import queries as Q
 from waterlens.plans import bronze as B
+from waterlens.plans import documents as D
 from waterlens.sources.feeds import FEEDS, Tables
 
 
@@ -56,3 +57,20 @@ def test_graph_vertices_are_the_ends_of_edges(spark, root, tmp_path):
 def test_unreadable_geometry_is_set_aside(spark, root, tmp_path):
     features = Q.parse_layer_features(spark, root, f"file://{tmp_path}")
     assert spark.read.parquet(f"file://{tmp_path}/quarantine").count() == features.where("geom is null").count()
+
+
+def test_invalid_bodies_and_layer_reports_are_stored(spark, tmp_path):
+    # Bodies and documents made up for this test.
+    pages = spark.createDataFrame([("a", '{"count": 1, "data": [{}]}', False), ("b", "<html>", False), ("c", '{"count": 0}', False)],
+                                  "page_id string, body string, code_list boolean")
+    verdicts = {r.page_id: r.verdict for r in D.validate_envelopes(pages, f"file://{tmp_path}/bodies").collect()}
+    stored = spark.read.parquet(f"file://{tmp_path}/bodies").collect()
+    assert verdicts == {"a": "ok", "b": "invalid", "c": "invalid"}
+    assert {(r.page_id, r.reason, r.body) for r in stored} == {("b", "not_json", "<html>"), ("c", "no_data_list", '{"count": 0}')}
+    docs = spark.createDataFrame([("rivers", "<FeatureCollection><member/></FeatureCollection>"), ("wells", "<broken")],
+                                 "doc_id string, text string")
+    report = D.ingest_layers(docs, f"file://{tmp_path}/layers", f"file://{tmp_path}/layer_report")
+    assert {r.layer: (r.features, r.stored, r.status) for r in report.collect()} == {
+        "rivers": (1, True, "success"), "wells": (0, False, "success")}
+    assert spark.read.parquet(f"file://{tmp_path}/layer_report").count() == 2
+    assert [r.layer for r in spark.read.parquet(f"file://{tmp_path}/layers").collect()] == ["rivers"]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def write_partitions(df: DataFrame, path: str, partitions: Sequence[str], sort_by: Sequence[str] = (),
@@ -33,3 +33,9 @@ def with_blanks(df: DataFrame, partition: str, values: Iterable) -> DataFrame:
     kind = df.schema[partition].dataType.simpleString()
     blanks = df.sparkSession.createDataFrame(rows, f"{partition} {kind}")
     return df.unionByName(blanks, allowMissingColumns=True)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` to the end."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark)

@@ -13,7 +13,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waterlens.operators.storage import write_partitions
+from waterlens.functions import geometry as G
+from waterlens.operators.storage import is_complete, write_partitions
+
 
 def write_timeseries(df: DataFrame, path: str, partition: str = "day", sort_by=("station_id", "timestamp")) -> None:
     """Write a table partitioned by day, replacing only the partitions present in ``df``.
@@ -28,16 +30,30 @@ def compact(spark: SparkSession, path: str, as_of: dt.date, group_by=("station_i
             partition: str = "day", staging: str | None = None, older_than_days: int = 7) -> DataFrame:
     """Rewrite partitions more than ``older_than_days`` before ``as_of`` grouped by station.
 
-    Rows are unchanged; newer partitions are untouched. The old partitions go
-    through a staging copy first, so the rewrite never reads the files it replaces.
+    Rows are unchanged and newer partitions are untouched. So are days whose files are still those that an earlier
+    compaction left, which a ledger beside the partitions tells. The others go through a staging copy first, so the
+    rewrite never reads the files it replaces.
     """
-    cutoff = as_of - dt.timedelta(days=older_than_days)
-    old = spark.read.parquet(path).filter(F.col(partition) < F.lit(cutoff))
+    old = F.col(partition) < F.lit(as_of - dt.timedelta(days=older_than_days))
+    table = spark.read.parquet(path)
+    ledger, changed = f"{path.rstrip('/')}/_compacted", _file_states(table.where(old), partition)
+    if is_complete(spark, ledger):
+        changed = changed.join(spark.read.parquet(ledger), [partition, "state"], "left_anti")
+    days = [row[0] for row in changed.select(partition).collect()]
+    if not days:
+        return table
     stage = staging or f"{path.rstrip('/')}_compact_{uuid.uuid4().hex[:8]}"
-    old.write.mode("overwrite").parquet(stage)
-    staged = spark.read.parquet(stage)
-    write_partitions(staged, path, [partition], [*group_by, *order_by])
-    return spark.read.parquet(path)
+    table.where(F.col(partition).isin(days)).write.mode("overwrite").parquet(stage)
+    write_partitions(spark.read.parquet(stage), path, [partition], [*group_by, *order_by])
+    table = spark.read.parquet(path)
+    _file_states(table.where(F.col(partition).isin(days)), partition).coalesce(1).write.mode("append").parquet(ledger)
+    return table
+
+
+def _file_states(table: DataFrame, partition: str) -> DataFrame:
+    """For each partition value a number that changes with its files: (partition, state). Reads no column."""
+    files = table.select(partition, "_metadata.file_path", "_metadata.file_modification_time").distinct()
+    return files.groupBy(partition).agg(F.bit_xor(F.xxhash64("file_path", "file_modification_time")).alias("state"))
 
 
 def expired_partitions(df: DataFrame, table_name: str, partition: str, as_of: dt.date, keep_months: int) -> DataFrame:
@@ -86,7 +102,7 @@ def materialize(spark: SparkSession, views: dict[str, DataFrame], root: str) ->
     return rows
 
 
-# SQL table functions over the registered views (spherical distance in km, radius 6371.0088).
+# SQL functions over the registered views (distances in km on a sphere of radius 6371.0088 km).
 STATIONS_IN_AREA_SQL = """
 CREATE OR REPLACE TEMPORARY FUNCTION stations_in_area(lat DOUBLE, lon DOUBLE, radius_km DOUBLE, source_filter STRING)
 RETURNS TABLE (source STRING, station_id STRING, station_name STRING, distance_km DOUBLE)
@@ -99,26 +115,37 @@ RETURN SELECT source, station_id, station_name, distance_km FROM (
 WHERE distance_km <= radius_km
 """
 
-WATER_BODIES_AT_POINT_SQL = """
+WATER_BODIES_AT_POINT_SQL = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION water_bodies_at_point(lat DOUBLE, lon DOUBLE)
 RETURNS TABLE (area_id STRING, name STRING, type_masse_eau STRING, bassin_district STRING, superficie_km2 DOUBLE)
 RETURN SELECT area_id, name, type_masse_eau, bassin_district, superficie_km2
 FROM water_body_polygons
-WHERE lon BETWEEN min_x AND max_x AND lat BETWEEN min_y AND max_y AND {contains}
+WHERE lon BETWEEN min_x AND max_x AND lat BETWEEN min_y AND max_y AND {G.contains_sql("geom", "lon", "lat")}
 """
 
+# Scalar function over the geom column of any two polygon views.
+_GEOM = "ARRAY<ARRAY<ARRAY<STRUCT<x: DOUBLE, y: DOUBLE>>>>"
+SHARED_AREA_SQL = f"""
+CREATE OR REPLACE TEMPORARY FUNCTION shared_area_km2(a {_GEOM}, b {_GEOM})
+RETURNS DOUBLE
+RETURN {G.shared_area_km2_sql("a", "b")}
+"""
+
+#: SQL functions: their kind, the view that each reads, if any, and their definition.
+SQL_FUNCTIONS = {
+    "stations_in_area": ("table_function", "located_stations", STATIONS_IN_AREA_SQL),
+    "water_bodies_at_point": ("table_function", "water_body_polygons", WATER_BODIES_AT_POINT_SQL),
+    "shared_area_km2": ("scalar_function", None, SHARED_AREA_SQL),
+}
 
-def register_sql(spark: SparkSession, views: dict[str, DataFrame]) -> DataFrame:
-    """Register the views and the spatial table functions for SQL sessions; list what was registered."""
-    from waterlens.functions.geometry import contains_sql
 
+def register_sql(spark: SparkSession, views: dict[str, DataFrame]) -> DataFrame:
+    """Register the views and the spatial functions over them for SQL sessions; list what was registered."""
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     registered = [(name, "view") for name in views]
-    functions = {"stations_in_area": STATIONS_IN_AREA_SQL,
-                 "water_bodies_at_point": WATER_BODIES_AT_POINT_SQL.format(contains=contains_sql("geom", "lon", "lat"))}
-    for name, sql in functions.items():
-        if all(v in views for v in ("located_stations", "water_body_polygons")):
+    for name, (kind, view, sql) in SQL_FUNCTIONS.items():
+        if view is None or view in views:
             spark.sql(sql)
-            registered.append((name, "table_function"))
+            registered.append((name, kind))
     return spark.createDataFrame(registered, "name string, kind string")

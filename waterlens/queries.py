@@ -494,7 +494,10 @@ SILVER_KEEP_MONTHS = 120
 
 def apply_retention(spark: SparkSession, root: str, as_of: dt.date = dt.date(2034, 11, 1),
                     out_root: str | None = None) -> DataFrame:
-    """Manifest of the bronze and silver partitions that expire before ``as_of``."""
+    """Manifest of the bronze and silver partitions that expire before ``as_of``, stored before it is returned.
+
+    With ``out_root``, each table's new version without them is written there too.
+    """
     from waterlens.plans import lake as L
 
     tables = {n: (df, "landed_day", BRONZE_KEEP_MONTHS) for n, df in _feeds(spark, root).items()}
@@ -507,7 +510,7 @@ def apply_retention(spark: SparkSession, root: str, as_of: dt.date = dt.date(203
         "load_bio_indices": (load_bio_indices(spark, root), "operation_date", SILVER_KEEP_MONTHS),
         "load_withdrawals": (load_withdrawals(spark, root), "period_start", SILVER_KEEP_MONTHS),
     })
-    return L.apply_retention(tables, as_of, out_root)
+    return _stored(L.apply_retention(tables, as_of, out_root), f"{out_root or job_dir(spark, 'retention')}/manifest")
 
 
 def materialize_geo_views(spark: SparkSession, root: str, snapshot_root: str | None = None) -> DataFrame:
@@ -522,7 +525,7 @@ def materialize_geo_views(spark: SparkSession, root: str, snapshot_root: str | N
 
 
 def register_sql_views(spark: SparkSession, root: str) -> DataFrame:
-    """Register silver tables, summary views and spatial table functions for SQL sessions."""
+    """Register silver tables, summary views and spatial functions for SQL sessions."""
     from waterlens.plans import lake as L
 
     s = silver_by_source(spark, root)
@@ -535,6 +538,8 @@ def register_sql_views(spark: SparkSession, root: str) -> DataFrame:
         "measures": measures(spark, root), "daily_summary": daily_summary(spark, root),
         "stations_last_observation": stations_last_observation(spark, root),
         "water_body_polygons": GEO.polygons(_t(spark, root).areas, "water_body"),
+        "formation_polygons": GEO.polygons(_t(spark, root).areas, "formation"),
+        "commune_polygons": GEO.communes(_t(spark, root).areas),
     }
     return L.register_sql(spark, views)
 

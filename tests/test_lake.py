@@ -12,7 +12,6 @@ import pytest
 
 from waterlens import queries as Q
 from waterlens.functions import geometry as G
-from waterlens.plans import geo as GEO
 from waterlens.plans import lake as L
 from waterlens.sources.feeds import read_table
 

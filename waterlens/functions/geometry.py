@@ -134,20 +134,6 @@ def polygon_distance_km(geom: str, px: str, py: str) -> Column:
     return F.expr(polygon_distance_km_sql(geom, px, py))
 
 
-#: Full turns by which a longitude may differ from the one a polygon was drawn with.
-TURNS = (0.0, 360.0, -360.0)
-
-
-def nearest_turn_km_sql(geom: str, px: str, py: str, min_x: str, max_x: str) -> str:
-    """SQL text: the point's distance to the multipolygon, longitudes taken round the globe.
-
-    Only turns that bring the point between ``min_x`` and ``max_x`` count; NULL if none does.
-    """
-    turns = ", ".join(f"{turn}D" for turn in TURNS)
-    return (f"array_min(transform(filter(array({turns}), turn -> {px} - turn BETWEEN {min_x} AND {max_x}), "
-            f"turn -> {polygon_distance_km_sql(geom, f'({px} - turn)', py)}))")
-
-
 def edge_excess_sql(ax: str, ay: str, bx: str, by: str) -> str:
     """SQL text: signed spherical excess (steradians) of the edge's strip to the equator.
 

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
+from waterlens.plans.reports import quality_correlations
 from waterlens.plans.stations import spatial_correlation
+from waterlens.plans.timeseries import level_trends
 
 
 def test_stuck_sensor_has_no_correlation(spark):
@@ -19,3 +23,21 @@ def test_stuck_sensor_has_no_correlation(spark):
     got = {(r.station_a, r.station_b): r.correlation for r in spatial_correlation(measures, located).collect()}
     assert got.keys() == {("AAA", "BBB"), ("AAA", "CCC"), ("BBB", "CCC")}
     assert got["AAA", "BBB"] is None and got["AAA", "CCC"] is None and got["BBB", "CCC"] > 0.999
+
+
+@pytest.mark.parametrize("level", [0.1, 12.0])
+def test_constant_level_is_stable_without_fit(spark, level):
+    rows = [("piezo", code, "level", dt.datetime(2024, 12, day), value)
+            for day in range(5, 25) for code, value in (("AAA", level), ("BBB", day + 0.0))]
+    measures = spark.createDataFrame(rows, "theme string, station_code string, parameter string, ts timestamp, value double")
+    got = {r.station_code: r for r in level_trends(measures).collect()}
+    assert (got["AAA"].n, got["AAA"].slope_per_day, got["AAA"].r2, got["AAA"].trend) == (20, 0.0, None, "stable")
+    assert abs(got["BBB"].r2 - 1) < 1e-9 and got["BBB"].trend == "rising"
+
+
+def test_constant_parameter_has_no_correlation(spark):
+    rows = [("quality_surface", "AAA", parameter, dt.datetime(2024, month, 1), value)
+            for month in range(1, 7) for parameter, value in (("1", 5.0), ("2", month + 0.0), ("3", -2.0 * month))]
+    converted = spark.createDataFrame(rows, "theme string, station_code string, parameter string, ts timestamp, converted_value double")
+    got = {(r.parameter_a, r.parameter_b): r.correlation for r in quality_correlations(converted).collect()}
+    assert got["1", "2"] is None and got["1", "3"] is None and abs(got["2", "3"] + 1) < 1e-9

@@ -63,3 +63,21 @@ def test_path_length_totals_equal_the_lengths_of_all_pairs(spark):
     lengths = [r.dist for r in GR.shortest_path_lengths(v, e).collect()]
     assert GR.path_length_totals(v, e) == GR.path_length_totals(v, e, words=1) == (len(lengths), sum(lengths))
     assert GR.path_length_totals(v, e.limit(0)) == (0, 0)
+
+
+def test_path_length_totals_count_vertices_with_the_same_neighbours(spark):
+    edges = [(f"leaf{i % 7}-{i}", f"hub{i % 7}") for i in range(150)] + [(f"hub{i}", f"hub{i + 1}") for i in range(5)]
+    edges += [(f"both{i}", hub) for i in range(70) for hub in ("hub0", "hub6")]
+    e = spark.createDataFrame(edges, "src string, dst string")
+    v = spark.createDataFrame([(x,) for x in {x for edge in edges for x in edge} | {"alone"}], "id string")
+    lengths = [r.dist for r in GR.shortest_path_lengths(v, e).collect()]
+    assert GR.path_length_totals(v, e) == (len(lengths), sum(lengths))
+
+
+def test_path_lengths_need_few_columns(spark, monkeypatch):
+    widths, cut = [], GR._cut
+    monkeypatch.setattr(GR, "_cut", lambda df: widths.append(len(df.columns)) or cut(df))
+    edges = [(f"n{i}", f"n{i + 1}") for i in range(0, 2200, 2)]
+    e = spark.createDataFrame(edges, "src string, dst string")
+    v = spark.createDataFrame([(x,) for edge in edges for x in edge], "id string")
+    assert GR.path_length_totals(v, e) == (2200, 2200) and max(widths) < 10

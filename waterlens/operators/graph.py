@@ -8,7 +8,6 @@ never the whole loop. Loops run until nothing changes.
 
 from __future__ import annotations
 
-import math
 from itertools import count
 
 from pyspark.sql import DataFrame, Window
@@ -132,40 +131,46 @@ def shortest_path_lengths(vertices: DataFrame, edges: DataFrame, max_rounds: int
         frontier = nxt
 
 
-def path_length_totals(vertices: DataFrame, edges: DataFrame, words: int = 32) -> tuple[int, int]:
+def path_length_totals(vertices: DataFrame, edges: DataFrame, words: int = 256) -> tuple[int, int]:
     """How many ordered pairs of distinct vertices are connected, and the sum of their shortest-path lengths.
 
-    Breadth-first search from up to ``64 * words`` vertices at once: each vertex keeps one bit for every source that
-    has reached it. Storage grows with the vertices, not with their pairs, and a round is one join and one
-    aggregate of bits. Larger graphs take their sources in several blocks.
+    Vertices with the same neighbours are two steps apart and equally far from all others, so one of them stands for
+    all. Breadth-first search then starts from up to ``64 * words`` of these at once. A row holds one bit for each of
+    64 sources that have reached a vertex; a round is one join and one aggregate. Larger graphs take their sources in
+    several parts.
     """
     ids = vertices.select("id").distinct()
-    size = ids.count()
-    words = max(1, min(words, -(-size // 64)))
-    parts = max(1, math.ceil(size / (60 * words))) if size > 64 * words else 1
-    place = F.row_number().over(Window.partitionBy("part").orderBy("id")) - 1
-    sources = _cut(ids.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts))).withColumn("place", place).select(
-        "id", "part", F.floor(F.col("place") / (64 * words)).alias("block"), (F.col("place") % (64 * words)).alias("bit")))
-    adj = _sized(_cut(undirected(edges)))
-    seen, new, met = ([f"{kind}{w}" for w in range(words)] for kind in ("seen", "new", "met"))
+    links = undirected(edges)
+    for end in ("src", "dst"):
+        links = links.join(ids.withColumnRenamed("id", end), end, "left_semi")
+    links = _cut(links.select("src", "dst"))
+    alike = links.groupBy("src").agg(F.count(F.lit(1)).alias("degree"), F.bit_xor(F.xxhash64("dst")).alias("one"),
+                                     F.bit_xor(F.xxhash64(F.lit(1), "dst")).alias("two"))
+    groups = _cut(alike.groupBy("degree", "one", "two").agg(F.min("src").alias("id"), F.count(F.lit(1)).alias("members")))
+    size, twins = groups.agg(F.count(F.lit(1)), F.sum(F.col("members") * (F.col("members") - 1))).first()
+    if not size:
+        return 0, 0
+    adj = _sized(_cut(links.join(groups.select(F.col("id").alias("src")), "src", "left_semi").join(
+        groups.select(F.col("id").alias("dst"), "members"), "dst")))
+
+    parts = -(-size // (64 * words))
+    word = ["weight", "word"]  # the sources of a word stand for equally many vertices
+    place = F.row_number().over(Window.partitionBy("part", "members").orderBy("id")) - 1
+    sources = _cut(groups.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts))).withColumn("place", place).select(
+        "id", "members", "part", F.col("members").alias("weight"), F.floor(F.col("place") / 64).alias("word"),
+        F.expr("shiftleft(1L, cast(place % 64 as int))").alias("seen")))
     none = F.lit(0).cast("long")
-
-    pairs = total = 0
-    for part, block in sorted(map(tuple, sources.select("part", "block").distinct().collect())):
-        mine = (F.col("part") == part) & (F.col("block") == block)
-        own = [F.when(mine & (F.floor(F.col("bit") / 64) == w), F.expr("shiftleft(1L, cast(bit % 64 as int))")).otherwise(none)
-               for w in range(words)]
-        state = sources.select("id", *(c.alias(n) for c, n in zip(own, seen)), *(c.alias(n) for c, n in zip(own, new)))
+    pairs, total = twins, 2 * twins
+    for part in range(parts):
+        state = sources.where(F.col("part") == part).select("id", "members", *word, "seen", F.col("seen").alias("new"))
         for steps in count(1):
-            sent = state.where(" or ".join(f"{n} <> 0" for n in new)).join(adj, F.col("id") == F.col("src")).select(
-                F.col("dst").alias("id"), *(none.alias(s) for s in seen), *(F.col(n).alias(m) for n, m in zip(new, met)))
-            known = state.select("id", *seen, *(none.alias(m) for m in met))
-            merged = known.unionByName(sent).groupBy("id").agg(*(F.bit_or(c).alias(c) for c in (*seen, *met)))
-            after = _cut(merged.select(
-                "id", *(F.col(s).bitwiseOR(F.col(m)).alias(s) for s, m in zip(seen, met)),
-                *(F.col(m).bitwiseAND(F.bitwise_not(s)).alias(n) for s, m, n in zip(seen, met, new))))
-            reached = after.agg(F.sum(sum((F.bit_count(n) for n in new), F.lit(0)))).first()[0]
-            state = after
+            sent = state.where("new <> 0").select(F.col("id").alias("src"), *word, "new").join(adj, "src").select(
+                F.col("dst").alias("id"), "members", *word, none.alias("seen"), F.col("new").alias("met"))
+            merged = state.select("id", "members", *word, "seen", none.alias("met")).unionByName(sent).groupBy(
+                "id", "members", *word).agg(F.bit_or("seen").alias("seen"), F.bit_or("met").alias("met"))
+            state = _cut(merged.select("id", "members", *word, F.col("seen").bitwiseOR(F.col("met")).alias("seen"),
+                                       F.col("met").bitwiseAND(F.bitwise_not("seen")).alias("new")))
+            reached = state.agg(F.sum(F.bit_count("new") * F.col("members") * F.col("weight"))).first()[0]
             if not reached:
                 break
             pairs, total = pairs + reached, total + reached * steps

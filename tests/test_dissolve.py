@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 
 from waterlens import queries as Q
 from waterlens.functions import geometry as G
-from waterlens.operators.overlay import dissolve
+from waterlens.operators.overlay import dissolve, rings_to_polygons, trace_rings
 from waterlens.plans import geo as GEO
 
 
@@ -40,6 +41,8 @@ def box(x0, y0, x1, y1) -> str:
     ([f"({box(0, 0, 3, 1)})", f"({box(0, 2, 3, 3)})", f"({box(0, 0.5, 1, 2.5)})", f"({box(2, 0, 3, 3)})"], 1, 1, 8),  # closing a ring
     ([f"({box(0, 0, 2, 2)})", f"({box(0, 0, 2, 2)})", f"({box(1, 1, 3, 3)})"], 1, 0, 7),          # a repeat and a crossing
     ([f"({box(0, 0, 9, 9)}, {box(1, 1, 8, 8)})", f"({box(3, 3, 5, 5)})"], 2, 1, 36),              # an island in a hole
+    (["((0 0, 4 4, 4 0, 0 4, 0 0))"], 2, 0, 8),                                                   # an outline that crosses itself
+    (["((0 0, 6 4, 6 0, 0 4, 0 0))", f"({box(4, -1, 5, 5)})", f"({box(1, -1, 2, 5)})"], 2, 0, 12 + 12 - 4),  # and others across it
 ])
 def test_small_shapes(spark, shapes, polygons, holes, size):
     rows = spark.createDataFrame([("g", k, f"POLYGON {s}") for k, s in enumerate(shapes)], "grp string, pid int, wkt string")
@@ -68,3 +71,12 @@ def test_basins_hold_the_points_of_their_members(spark, data_dir):
     sizes = spark.createDataFrame([(n, b.geom) for n, b in basins.items()], "name string, geom array<array<array<struct<x: double, y: double>>>>")
     for name, km2 in sizes.select("name", G.area_km2("geom")).collect():
         assert abs(km2 - union[name]) <= 1e-3 * union[name]
+
+
+def test_outline_survives_a_missing_piece():
+    """A piece that rounding has dropped must not take the outline and its hole with it."""
+    ring = [(0, 0), (9, 0), (9, 5), (9, 5.0001), (9, 9), (0, 9), (0, 0)]
+    hole = [(1, 1), (1, 2), (2, 2), (2, 1), (1, 1)]
+    pieces = np.array([(*a, *b) for r in (ring, hole) for a, b in zip(r, r[1:])], dtype=float)
+    polygon, = rings_to_polygons(trace_rings(np.delete(pieces, 2, 0)))
+    assert [len(r) for r in polygon] == [7, 5]

@@ -27,3 +27,12 @@ def test_forecast_beats_last_value_on_held_out_weeks(spark, data_dir):
          .first())
     assert r.n > 20
     assert r.mae < r.naive_mae
+
+
+def test_constant_level_is_forecast_to_stay(spark):
+    """The readings are made up for the test."""
+    rows = [("piezo", "AAA", "level", dt.datetime(2024, 12, day), 7.5) for day in range(1, 29)]
+    measures = spark.createDataFrame(rows, "theme string, station_code string, parameter string, ts timestamp, value double")
+    located = spark.createDataFrame([("piezo", "AAA", 2.0, 45.0)], "source string, station_id string, longitude double, latitude double")
+    got = ST.level_forecast(measures, located).collect()
+    assert [(r.week, r.forecast_level) for r in sorted(got, key=lambda r: r.week)] == [(k, 7.5) for k in range(1, 5)]

@@ -76,3 +76,13 @@ def test_bucketed_tables_join_without_shuffle(spark, root, store, tmp_path):
         assert "Exchange" not in plan(shares)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("name", ["piezo", "measures"])
+def test_loads_do_not_sort_input_files(store, name):
+    """Sorting whole files before the shuffle spills on large feeds; gathered parts are small."""
+    feeds = [store.feeds[feed] for feed in MEASUREMENT_FEEDS]
+    load = LOADS[name](feeds[0]).silver if name in LOADS else M.canonical_measures(*feeds)
+    shuffles = load._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")
+    assert len(shuffles) == (3 if name == "piezo" else 2)
+    assert "WindowGroupLimit" not in shuffles[-1] and "Sort" not in shuffles[-1]

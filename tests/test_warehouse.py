@@ -78,11 +78,13 @@ def test_bucketed_tables_join_without_shuffle(spark, root, store, tmp_path):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-@pytest.mark.parametrize("name", ["piezo", "measures"])
-def test_loads_do_not_sort_input_files(store, name):
+def test_loads_do_not_sort_input_files(spark):
     """Sorting whole files before the shuffle spills on large feeds; gathered parts are small."""
-    feeds = [store.feeds[feed] for feed in MEASUREMENT_FEEDS]
-    load = LOADS[name](feeds[0]).silver if name in LOADS else M.canonical_measures(*feeds)
-    shuffles = load._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")
-    assert len(shuffles) == (3 if name == "piezo" else 2)
-    assert "WindowGroupLimit" not in shuffles[-1] and "Sort" not in shuffles[-1]
+    level = spark.createDataFrame(
+        [("AAA", f"2024-12-{day}", None, 1.0, None, None, dt.date(2024, 12, 31), "chroniques", 1, day) for day in range(10, 30)],
+        "code_bss string, date_mesure string, timestamp_mesure long, niveau_eau_ngf double, mode_obtention string, "
+        "qualification string, landed_day date, endpoint string, page int, pos int")
+    for load, shuffles in ((LOADS["piezo"](level).silver, 2), (M.canonical_measures(level, None, None, None), 1)):
+        parts = load._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")
+        assert len(parts) == shuffles + 1 and "Sort" not in parts[-1] and "WindowGroupLimit" not in parts[-1]
+        assert load.count() == 20

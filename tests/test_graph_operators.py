@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from waterlens.operators import graph as GR
+from waterlens.plans.graphs import graph_metrics
 
 
 def _union_find(nodes, edges):
@@ -81,3 +82,12 @@ def test_path_lengths_need_few_columns(spark, monkeypatch):
     e = spark.createDataFrame(edges, "src string, dst string")
     v = spark.createDataFrame([(x,) for edge in edges for x in edge], "id string")
     assert GR.path_length_totals(v, e) == (2200, 2200) and max(widths) < 10
+
+
+def test_graph_metrics_do_not_join_the_lists_again(spark):
+    v = spark.createDataFrame([("Unit", "1"), ("Parameter", "1"), ("Parameter", "2"), ("Unit", "2")], "label string, code string")
+    e = spark.createDataFrame([("Parameter", "1", "Unit", "1"), ("Parameter", "2", "Unit", "1")],
+                              "src_label string, src_code string, dst_label string, dst_code string")
+    got = graph_metrics(v, e)
+    assert "src_label" not in got._jdf.queryExecution().optimizedPlan().toString()
+    assert tuple(got.first()) == (4, 2, 2 / 6, 0.0, 2, 8 / 6)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from waterlens.functions.codes import trim_all
 from waterlens.operators import graph as GR
+from waterlens.session import shared_dir
 
 # Code lists that become thesaurus vertices, with their vertex label.
 THESAURUS_LABELS = {"parametres": "Parameter", "unites": "Unit", "methodes": "Method",
@@ -60,10 +61,14 @@ def _vertex_id(label, code):
 
 def graph_metrics(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Size, density, transitivity, components and mean shortest-path length of the
-    simple undirected graph."""
-    vid = vertices.select(_vertex_id(F.col("label"), F.col("code")).alias("id")).distinct()
+    simple undirected graph.
+
+    Vertices and edges are stored first, so that no metric plans and joins the lists again.
+    """
+    shared_dir(vertices.sparkSession)
+    vid = vertices.select(_vertex_id(F.col("label"), F.col("code")).alias("id")).distinct().checkpoint()
     e = GR.undirected(edges.select(_vertex_id(F.col("src_label"), F.col("src_code")).alias("src"),
-                                   _vertex_id(F.col("dst_label"), F.col("dst_code")).alias("dst")))
+                                   _vertex_id(F.col("dst_label"), F.col("dst_code")).alias("dst"))).checkpoint()
     und = e.filter(F.col("src") < F.col("dst"))
     deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("d"))
     parts = [

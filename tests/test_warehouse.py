@@ -9,6 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from waterlens.functions.codes import normalize_code, trim_all
 from waterlens.plans import measures as M
 from waterlens.plans import timeseries as T
 from waterlens.plans.warehouse import LOADS, SilverStore
@@ -88,3 +89,29 @@ def test_loads_do_not_sort_input_files(spark):
         parts = load._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")
         assert len(parts) == shuffles + 1 and "Sort" not in parts[-1] and "WindowGroupLimit" not in parts[-1]
         assert load.count() == 20
+
+
+def test_loads_read_codes_and_times_once(spark, store):
+    """A filter on a parsed column would parse every record twice."""
+    level = store.feeds.level_records
+    for load in (LOADS["piezo"](level).silver, M.canonical_measures(level, None, None, None)):
+        steps = load._jdf.queryExecution().executedPlan().toString().splitlines()
+        assert sum("RLIKE" in step for step in steps) == 1
+        assert not any("RLIKE" in step for step in steps if "Filter" in step)
+
+
+def test_stored_rows_are_sorted_once(store):
+    """Merged rows are in the order of the stored table already."""
+    level = store.feeds.level_records
+    silver = LOADS["piezo"](level).silver.sortWithinPartitions("day", "station_id", "timestamp")
+    measures = M.merge_by_day(M.delivered_measures(level, None, None, None)).sortWithinPartitions("day", *M.MEASURE_KEY)
+    for rows_to_store, sorts in ((silver, 2), (measures, 1)):
+        assert len(re.findall(r"\bSort \[", rows_to_store._jdf.queryExecution().executedPlan().toString())) == sorts
+
+
+def test_codes_with_and_without_outer_space(spark):
+    """The codes are made up for the test."""
+    codes = ["AB1/X", "ab1", " AB1 ", "AB\n", "ABC\n", "A B", " AB", "AB", "", None, "ßa", "A\x1cB\x1c", "x`{~"]
+    got = spark.createDataFrame([(c,) for c in codes], "c string").select(normalize_code("c"), trim_all("c")).collect()
+    assert [r[0] for r in got] == ["AB1/X", "AB1", "AB1", None, "ABC", "A B", None, None, None, None, "SSA", "A\x1cB", "X`{~"]
+    assert [r[1] for r in got] == ["AB1/X", "ab1", "AB1", "AB", "ABC", "A B", "AB", "AB", "", None, "ßa", "A\x1cB", "x`{~"]

@@ -74,3 +74,12 @@ def test_invalid_bodies_and_layer_reports_are_stored(spark, tmp_path):
         "rivers": (1, True, "success"), "wells": (0, False, "success")}
     assert spark.read.parquet(f"file://{tmp_path}/layer_report").count() == 2
     assert [r.layer for r in spark.read.parquet(f"file://{tmp_path}/layers").collect()] == ["rivers"]
+
+
+def test_landed_records_are_stored_compressed(spark, tmp_path):
+    """The reading is made up for the test."""
+    kept = spark.sql("SELECT 'piezo' AS api, 'chroniques' AS endpoint, DATE '2024-12-31' AS landed_day, 'AAA' AS code_bss")
+    B.write_bronze(kept, f"file://{tmp_path}")
+    stored = spark.read.json(f"file://{tmp_path}")
+    assert [name.endswith(".json.gz") for name in stored.inputFiles()] == [True]
+    assert B.read_bronze(spark, f"file://{tmp_path}", "level_records", kept.select("code_bss", "landed_day").schema).first().code_bss == "AAA"

@@ -9,6 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from waterlens import queries as Q
 from waterlens.functions.codes import normalize_code, trim_all
 from waterlens.plans import measures as M
 from waterlens.plans import timeseries as T
@@ -115,3 +116,18 @@ def test_codes_with_and_without_outer_space(spark):
     got = spark.createDataFrame([(c,) for c in codes], "c string").select(normalize_code("c"), trim_all("c")).collect()
     assert [r[0] for r in got] == ["AB1/X", "AB1", "AB1", None, "ABC", "A B", None, None, None, None, "SSA", "A\x1cB", "X`{~"]
     assert [r[1] for r in got] == ["AB1/X", "ab1", "AB1", "AB", "ABC", "A B", "AB", "AB", "", None, "ßa", "A\x1cB", "x`{~"]
+
+
+def test_only_the_sources_asked_for_are_loaded(spark, tmp_path):
+    """Stations and readings are made up for the test; no other feed has landed."""
+    day = dt.date(2024, 12, 31)
+    spark.createDataFrame(
+        [("AAA", "2024-12-31T20:00:00Z", None, 1.0, None, None, day, "chroniques", 1, 1)],
+        "code_bss string, date_mesure string, timestamp_mesure long, niveau_eau_ngf double, mode_obtention string, "
+        "qualification string, landed_day date, endpoint string, page int, pos int").write.parquet(f"{tmp_path}/level_records.parquet")
+    spark.createDataFrame(
+        [("piezo", code, None, 2.0, 45.0, None, None, None, None, None, dt.datetime(2024, 1, 1), day) for code in ("AAA", "BBB")],
+        "source string, station_code string, station_name string, longitude double, latitude double, altitude double, water_course string, "
+        "aquifer_name string, manager string, depth_m double, date_maj timestamp, landed_day date").write.parquet(f"{tmp_path}/stations.parquet")
+    got = Q.station_freshness(spark, str(tmp_path), sources=("piezo",)).collect()
+    assert [(r.station_id, r.hours_since, r.stale) for r in got] == [("AAA", 4.0, False), ("BBB", None, True)]

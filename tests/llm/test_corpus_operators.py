@@ -17,7 +17,7 @@ from waterlens.llm.decontamination import common_subsequence, find_leaks, word_p
 from waterlens.llm.hamming_search import nearest_vectors
 from waterlens.llm.language import identify_languages
 from waterlens.llm.mixing import cheapest_flow, mix_sources, quotas
-from waterlens.llm.ngram_join import near_duplicates
+from waterlens.llm.ngram_join import _marked, near_duplicates
 from waterlens.llm.private_data import KINDS, find_patterns, find_private_data
 from waterlens.llm.quality import score_quality
 from waterlens.llm.repeats import remove_repeats
@@ -52,6 +52,15 @@ def test_components_of_chain_and_star(spark):
     assert got == {k: 0 for k in range(41)} | {k: 100 for k in range(100, 130)}
 
 
+def test_needed_texts_are_found_without_shuffling_texts(spark):
+    docs = spark.range(2000).selectExpr("id as doc_id", "repeat(cast(id as string), 9) as text")
+    found = _marked(docs, docs.where("doc_id % 40 = 0").selectExpr("doc_id"))
+    ids = {row.doc_id for row in found.collect()}
+    assert set(range(0, 2000, 40)) <= ids and len(ids) < 60
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
 @pytest.mark.parametrize("words, percent", [(3, 90), (5, 80)])
 def test_near_duplicates_equal_brute_force(spark, words, percent):
     base = sentences(1, 30)

@@ -30,6 +30,8 @@ from waterlens.llm.text import mix, shingle_sets, text_pieces
 SLOT_BITS = 20
 #: Ranges of the hash (as a power of two) that tell unlike sets apart before their tokens are compared.
 SET_BITS = 13
+#: Documents whose texts are needed are marked in a table of so many bits (as a power of two) for any corpus.
+MARK_BITS = 24
 #: A shingle is frequent when its slot is met in more than this share of the documents.
 FREQUENT_SHARE = 0.002
 #: Words below this share of all words (as a power of two) count as rare.
@@ -74,25 +76,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         met.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     spreads = stored(spreads, "spreads")
 
-    def tokens_of(pairs: DataFrame) -> DataFrame:
-        """The sets of all documents in the pairs (a, b), whole and as bits."""
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        return docs.join(ids, "doc_id", "left_semi").mapInArrow(
-            lambda batches: _tokens(batches, words), "doc_id long, bits binary, tokens binary").dropDuplicates(["doc_id"])
+    def texts_of(pairs: DataFrame) -> DataFrame:
+        """The texts of all documents in the pairs (a, b), each with its set as bits; a few other documents may be there too."""
+        return _marked(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))).mapInArrow(
+            lambda batches: _with_bits(batches, words), "doc_id long, bits binary, text string").dropDuplicates(["doc_id"])
 
-    def possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    def possible(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         """The pairs whose bits allow the similarity."""
-        return _joined(pairs, sets, "bits").mapInArrow(lambda batches: _may_reach(batches, percent), "a long, b long")
+        return _joined(pairs, texts, "bits").mapInArrow(lambda batches: _may_reach(batches, percent), "a long, b long")
 
-    def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         """The pairs that reach the similarity."""
-        pairs = _joined(pairs, sets, "tokens").mapInArrow(lambda batches: _reach(batches, percent), "a long, b long")
+        pairs = _joined(pairs, texts, "text").mapInArrow(lambda batches: _reach(batches, words, percent), "a long, b long")
         return stored(pairs, "links")
 
     with_hub = met.where("doc_id != hub").where(_may_link("", "hub_", percent))
     pairs = stored(with_hub.select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct(), "candidates")
-    with briefly_stored(tokens_of(pairs), "tokens") as tokens:
-        links = linked(possible(pairs, tokens), tokens)
+    with briefly_stored(texts_of(pairs), "texts") as texts:
+        links = linked(possible(pairs, texts), texts)
     groups = stored(connected_components(links), "groups")
 
     # Documents that share a key have both indexed every single token that sorts before it. Those of them that met no
@@ -108,18 +109,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     # One link joins two groups. The other pairs of the same two groups are only verified where the first one fails.
     pairs = stored(apart.distinct(), "candidates")
-    with briefly_stored(tokens_of(pairs), "tokens") as tokens:
-        between = possible(pairs, tokens)
+    with briefly_stored(texts_of(pairs), "texts") as texts:
+        between = possible(pairs, texts)
         for side in "ab":
             group = groups.select(F.col("vertex").alias(side), F.col("component").alias(f"group_{side}"))
             between = between.join(group, side, "left").withColumn(f"group_{side}", F.coalesce(f"group_{side}", side))
         low, high = F.least("group_a", "group_b"), F.greatest("group_a", "group_b")
         between = stored(between.select("a", "b", low.alias("low"), high.alias("high")), "between")
         first = between.groupBy("low", "high").agg(F.min(F.struct("a", "b")).alias("pair")).select("pair.*", "low", "high")
-        more = linked(first.select("a", "b"), tokens)
+        more = linked(first.select("a", "b"), texts)
         joined = first.join(more, ["a", "b"]).select("low", "high")
         rest = between.join(joined, ["low", "high"], "left_anti").join(first, ["a", "b"], "left_anti")
-        more = more.union(linked(rest.select("a", "b"), tokens))
+        more = more.union(linked(rest.select("a", "b"), texts))
 
     groups = connected_components(links.union(more))
     classes = classes.join(groups, F.col("leader") == F.col("vertex"), "left").select(
@@ -128,6 +129,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``ids``, and a few more: ids are compared by a hash.
+
+    The marks are small enough to be sent to every task, so no text is shuffled to find out whether it is needed.
+    """
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - MARK_BITS)
+    mark = F.expr("shiftleft(1L, cast(place & 63 as int))")
+    marks = ids.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("range")).agg(F.bit_or(mark).alias("marks"))
+    placed = docs.withColumn("place", place).withColumn("range", F.shiftright("place", 6))
+    return placed.join(F.broadcast(marks), "range").where(F.col("marks").bitwiseAND(mark) != 0).select(docs.columns)
+
+
 def _joined(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     """Add ``column`` of both documents of each pair."""
     for side in "ab":
@@ -175,18 +188,22 @@ def _apart(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
 
 
-def _reach(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+def _reach(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Keep pairs whose sets reach the similarity."""
     for batch in batches:
         keep = []
-        for x, y in zip(batch.column("tokens_a"), batch.column("tokens_b")):
-            both = np.frombuffer(x.as_buffer().to_pybytes() + y.as_buffer().to_pybytes(), np.uint64)
-            both = np.sort(both)
+        for x, y in zip(_sets(batch.column("text_a"), words), _sets(batch.column("text_b"), words)):
+            both = np.sort(np.concatenate((x, y)))
             shared = int(np.count_nonzero(both[1:] == both[:-1]))
             keep.append(100 * shared >= percent * (len(both) - shared))
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
+    for _, offsets, data in text_pieces(texts):
+        yield from shingle_sets(data, offsets, words)
+
+
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of one partition by key, the rows whose key several documents have, each with the key's hub.
 
@@ -275,17 +292,15 @@ class RareFirst:
         return self.frequent[_slot(joined)].astype(np.uint64) << np.uint64(63) | rank << np.uint64(58) | joined >> np.uint64(6)
 
 
-def _tokens(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """Every set as its hashes, and as its size with one bit for each range of the hash that it meets."""
+def _with_bits(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """Every text with its set as bits: the size, then one bit for each range of the hash that it meets."""
     for batch in batches:
-        for first, offsets, data in text_pieces(batch.column("text")):
-            sets, bits = shingle_sets(data, offsets, words), []
-            for tokens in sets:
-                met = np.zeros(1 << SET_BITS, bool)
-                met[tokens >> np.uint64(64 - SET_BITS)] = True
-                bits.append(np.int64(len(tokens)).tobytes() + np.packbits(met).tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, len(sets)), pa.array(bits, pa.binary()),
-                                              pa.array([s.tobytes() for s in sets], pa.binary())], ["doc_id", "bits", "tokens"])
+        bits = []
+        for tokens in _sets(batch.column("text"), words):
+            met = np.zeros(1 << SET_BITS, bool)
+            met[tokens >> np.uint64(64 - SET_BITS)] = True
+            bits.append(np.int64(len(tokens)).tobytes() + np.packbits(met).tobytes())
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bits, pa.binary()), batch.column("text")], ["doc_id", "bits", "text"])
 
 
 def _index(batches: Iterator[pa.RecordBatch], words: int, percent: int, order: RareFirst) -> Iterator[pa.RecordBatch]:

@@ -31,3 +31,16 @@ def test_station_summary_hashes_its_measures(spark):
     assert rows == {("hydro", "A"): (DAY + dt.timedelta(days=1), 3.0, 2.0, 1, 2), ("hydro", "B"): (None, None, None, 1, 1),
                     ("piezo", "A"): (DAY, 4.0, None, 0, 1)}
     assert "ObjectHashAggregate" not in _plan(got) and "collect_set" not in _plan(got)
+
+
+def test_summary_by_source_does_not_gather_a_source_in_one_task(spark):
+    summary = spark.createDataFrame([("hydro", "A", "W", 1, 2, 0), ("hydro", "B", "W", 1, 1, 0)],
+                                    "source string, station_id string, aquifer_id string, neighbours long, properties long, similar long")
+    summary = summary.withColumns({c: F.lit(None) for c in ("last_ts", "last_value", "trend_7d")})
+    got = ST.station_summary_by_source(_measures(spark), summary)
+    rows = {(r.station_id, r.parameter): (r.measures, r.last_value, r.unit, r.trend_7d) for r in got.collect()}
+    assert rows == {("A", "flow"): (2, 3.0, "l/s", 2.0), ("A", "height"): (1, 9.0, "m", None), ("B", "flow"): (0, None, None, None),
+                    ("B", "height"): (1, 5.0, "m", None)}
+    plan = _plan(ST.station_summary_by_source(_measures(spark), summary))
+    semi = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert semi and all("BroadcastHashJoin" in line for line in semi)

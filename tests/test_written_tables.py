@@ -83,3 +83,22 @@ def test_landed_records_are_stored_compressed(spark, tmp_path):
     stored = spark.read.json(f"file://{tmp_path}")
     assert [name.endswith(".json.gz") for name in stored.inputFiles()] == [True]
     assert B.read_bronze(spark, f"file://{tmp_path}", "level_records", kept.select("code_bss", "landed_day").schema).first().code_bss == "AAA"
+
+
+def test_bodies_are_judged_once(spark, tmp_path):
+    """The bodies are made up for the test."""
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    pages = spark.createDataFrame([("a", ' {"count": null, "data": [1, null]}', False), ("b", '{"data": {}}', False), ("c", '{"x": 1}', True),
+                                   ("d", "3", True), ("e", '{"count": 1, "data": null}', False), ("f", None, False)],
+                                  "page_id string, body string, code_list boolean")
+    judged = D.validate_envelopes(pages.mapInPandas(count, pages.schema), f"file://{tmp_path}/bodies")
+    assert {tuple(r) for r in judged.collect()} == {
+        ("a", "ok", None, 2), ("b", "invalid", "no_data_list", None), ("c", "ok", None, 1), ("d", "invalid", "not_object", None),
+        ("e", "invalid", "no_data_list", None), ("f", "invalid", "not_json", None)}
+    assert read.value == 6

@@ -76,3 +76,24 @@ def test_late_corrections_and_repeated_merges(spark, tmp_path):
     assert (day.n, day.mean_value, day.first_value, day.last_value) == (2, 2.25, 2.5, 2.0)
     assert close(day.slope_per_day, -2.0) and close(day.sd, 0.5 / math.sqrt(2))
     assert found["day", 7, 1].sd is None and found["day", 7, 1].slope_per_day is None
+
+
+def test_a_merge_leaves_stored_measures_as_they_are(spark, tmp_path):
+    """The readings are made up for the test."""
+    def landing(day: int, value: float):
+        return spark.sql(f"SELECT 'piezo' AS theme, 'A' AS station_code, 'level' AS parameter, TIMESTAMP '2024-01-05 03:00:00' AS ts, "
+                         f"{value}D AS value, DATE '2024-12-0{day}' AS landed_day, 1 AS page, 0 AS pos, 'e' AS __endpoint")
+
+    def files():
+        return {p: p.stat().st_mtime_ns for p in tmp_path.glob("measures/**/*.parquet")}
+
+    rollups = SeriesRollups(spark, f"file://{tmp_path}")
+    rollups.merge(landing(1, 9.0))
+    first = files()
+    rollups.merge(landing(2, 2.5))
+    both = files()
+    assert first and first.items() < both.items()
+    rollups.merge(landing(1, 9.0))
+    assert files() == both
+    assert {(r.grain, r.n, r.mean_value, r.min_value, r.max_value, r.last_value) for r in rollups.table().collect()} == {
+        (grain, 1, 2.5, 2.5, 2.5, 2.5) for grain in ("day", "month", "year")}

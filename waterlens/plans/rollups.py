@@ -1,22 +1,23 @@
 """Daily, monthly and yearly statistics of every measured series, kept up to date landing by landing.
 
-A day's statistics are counts, means and central moments, which add up to those of a month or a year. A landing changes
-the months that it holds measures of, however old they are: their measures are merged, their days worked out anew, and
-the months and years above them put together from stored parts. Nothing else is read or written.
+Delivered measures are stored as they land and never rewritten. A landing changes the months that it holds measures of,
+however old they are: the latest deliveries of those months give their days and months anew in one shuffle, and the years
+above them are put together from stored months. Nothing else is read or written. Of a period with a single measure, only
+that measure is stored.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waterlens.operators.dedup import keep_latest
-from waterlens.operators.storage import write_partitions
+from waterlens.operators.storage import is_complete
 from waterlens.plans import measures as M
 from waterlens.plans.timeseries import SERIES
-from waterlens.session import job_dir
 
 MEASURE_KEY = [*SERIES, "ts"]
 #: What the statistics of a period are made of; times are days since the epoch.
@@ -35,14 +36,17 @@ def landed_measures(level: DataFrame, flow: DataFrame, temp: DataFrame, lab: Dat
     return rows.where(usable).select(*MEASURE_KEY, "value", "landed_day", "page", "pos", "__endpoint")
 
 
-def day_parts(measures: DataFrame) -> DataFrame:
-    """Statistics of every series and UTC day."""
+def period_parts(measures: DataFrame) -> DataFrame:
+    """Statistics of every series, UTC day and calendar month; ``part`` is the month that a period lies in."""
     x, n = F.unix_micros("ts") / 8.64e10, F.count(F.lit(1))
-    reading = F.struct("ts", "value")
-    return measures.groupBy(*SERIES, F.to_date("ts").alias("period_start")).agg(
+    periods = F.array(F.struct(F.lit("day").alias("grain"), F.to_date("ts").alias("period_start")),
+                      F.struct(F.lit("month").alias("grain"), F.col("month").alias("period_start")))
+    return measures.select("*", F.inline(periods)).groupBy("month", *SERIES, "grain", "period_start").agg(
         n.alias("n"), F.avg(x).alias("mean_ts"), F.avg("value").alias("mean_value"), (F.var_pop(x) * n).alias("var_ts"),
         (F.var_pop("value") * n).alias("var_value"), (F.covar_pop(x, "value") * n).alias("cov"),
-        F.min("value").alias("min_value"), F.max("value").alias("max_value"), F.min(reading).alias("first"), F.max(reading).alias("last"))
+        F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+        F.struct(F.min("ts").alias("ts"), F.min_by("value", "ts").alias("value")).alias("first"),
+        F.struct(F.max("ts").alias("ts"), F.max_by("value", "ts").alias("value")).alias("last")).withColumnRenamed("month", "part")
 
 
 def _add(a: Column, b: Column) -> Column:
@@ -81,29 +85,30 @@ class SeriesRollups:
     def merge(self, landed: DataFrame) -> None:
         """Take in landed measures (see ``landed_measures``). A repeated or interrupted merge ends in the same state."""
         landed = landed.withColumn("month", F.trunc("ts", "month"))
-        months = [r[0] for r in landed.select("month").distinct().collect()]
-        if not months:
+        content = landed.groupBy("month").agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*landed.columns))).collect()
+        if not content:
             return
-        kind = landed.schema
-        held = self._read(self._measures, kind).where(F.col("month").isin(months))
-        merged = keep_latest(landed.unionByName(held), MEASURE_KEY, ("__endpoint",))
-        staged = f"{job_dir(self.spark, 'rollups')}/measures"
-        merged.write.partitionBy("month").parquet(staged)
-        write_partitions(self._read(staged, kind), self._measures, ["month"], MEASURE_KEY)
-
-        days = day_parts(self._read(staged, kind)).withColumns({"grain": F.lit("day"), "part": F.trunc("period_start", "month")})
-        write_partitions(days, self._parts, ["grain", "part"], SERIES)
-        self._add_up("day", "month", months)
-        self._add_up("month", "year", sorted({m.replace(month=1) for m in months}))
-
-    def _add_up(self, lower: str, upper: str, parts: list[dt.date]) -> None:
-        start = F.trunc("period_start", upper)
-        rows = self.parts(lower).where(F.trunc("part", upper).isin(parts)).withColumn("start", start)
-        whole = combined(rows, "start").withColumnRenamed("start", "period_start")
-        whole = whole.withColumns({"grain": F.lit(upper), "part": F.col("period_start")})
-        staged = f"{job_dir(self.spark, 'rollups')}/{upper}"
-        whole.write.parquet(staged)
-        write_partitions(self.spark.read.schema(whole.schema).parquet(staged), self._parts, ["grain", "part"], SERIES)
+        months = sorted(r[0] for r in content)
+        # named by its content, so that a repeated merge finds its measures stored
+        batch = f"{self._measures}/batch={hashlib.sha256(repr(sorted(map(tuple, content))).encode()).hexdigest()[:16]}"
+        if not is_complete(self.spark, batch):
+            landed.write.mode("overwrite").partitionBy("month").parquet(batch)
+
+        delivered = self._read(self._measures, landed.schema).where(F.col("month").isin(months)).select(*landed.columns)
+        # a series' month stays together, so what follows needs no other shuffle, and few tasks write to the same month
+        gathered = delivered.repartitionByRange("month", *SERIES)
+        self._write(period_parts(keep_latest(gathered, ["month", *MEASURE_KEY], ("__endpoint",))))
+
+        start, years = F.trunc("period_start", "year"), sorted({m.replace(month=1) for m in months})
+        held = self.parts("month").where(F.trunc("part", "year").isin(years)).withColumn("start", start)
+        whole = combined(held, "start").withColumnRenamed("start", "period_start")
+        self._write(whole.withColumns({"grain": F.lit("year"), "part": F.col("period_start")}))
+
+    def _write(self, parts: DataFrame) -> None:
+        """Replace the stored periods of the grains and parts present; tasks write what they hold."""
+        parts = parts.withColumns({c: F.when(F.col("n") > 1, F.col(c)) for c in PARTS if c not in ("n", "first")})
+        (parts.sortWithinPartitions("grain", "part", *SERIES).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("grain", "part").parquet(self._parts))
 
     def _read(self, path: str, schema) -> DataFrame:
         folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -113,11 +118,17 @@ class SeriesRollups:
 
     def parts(self, grain: str) -> DataFrame:
         """The stored statistics of one grain, as they add up."""
-        return self._read(self._parts, self.spark.createDataFrame([], STATE).schema).where(F.col("grain") == grain)
+        return self._all_parts().where(F.col("grain") == grain)
+
+    def _all_parts(self) -> DataFrame:
+        rows, value = self._read(self._parts, self.spark.createDataFrame([], STATE).schema), F.col("first.value")
+        single = {"mean_ts": F.unix_micros("first.ts") / 8.64e10, "last": F.col("first")} | dict.fromkeys(
+            ("mean_value", "min_value", "max_value"), value) | dict.fromkeys(("var_ts", "var_value", "cov"), F.lit(0.0))
+        return rows.withColumns({c: F.when(F.col("n") > 1, F.col(c)).otherwise(v) for c, v in single.items()})
 
     def table(self) -> DataFrame:
         """One row per series, grain ('day', 'month', 'year') and period."""
-        rows = self._read(self._parts, self.spark.createDataFrame([], STATE).schema)
+        rows = self._all_parts()
         sd = F.when(F.col("n") > 1, F.sqrt(F.col("var_value") / (F.greatest(F.col("n"), F.lit(2)) - 1)))
         return rows.withColumns({"sd": sd, "slope_per_day": slope(), "first_value": F.col("first.value"),
                                  "last_value": F.col("last.value")}).select(*ROLLUP_COLUMNS)
